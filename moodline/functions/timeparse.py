@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _GRAMMAR = (
     r"^(\d{4}-\d{2}-\d{2})"  # 1: date
     r"(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?"  # 2: time, 3: fraction
-    r"(Z|[+-]\d{2}:\d{2})?$"  # 4: zone
+    r"(Z|[+-]\d{2}:\d{2})?\z"  # 4: zone
 )
 
 

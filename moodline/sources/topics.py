@@ -19,7 +19,7 @@ RAW_POST_SCHEMA = "text STRING, created_at STRING"
 # Fields of a scored-post message, in encoding order.
 SCORED_FIELDS = ["text", "ts", "polarity_v", "polarity", "subjectivity_v", "subjectivity"]
 
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def message_text(value: Column) -> Column:
