@@ -235,11 +235,15 @@ def score(
     scale = rules.scale
     text = F.coalesce(F.col(text_col), F.lit(""))
     if lexicon.inline and not force_join:
-        out = df.withColumn(_TOK, token_array(text)).withColumn(
-            _SUMS, score_column_sums(F.col(_TOK), lexicon, rules)
-        )
-        out = _with_labels(out, F.col(f"{_SUMS}.n"), F.col(f"{_SUMS}.p"), F.col(f"{_SUMS}.s"), scale)
-        return out.drop(_TOK, _SUMS)
+        from moodline.operators.fence import evaluate_once
+
+        # Tokenise once, then score once: the token array is referenced by
+        # every lookup, and later filters on labels must not re-run scoring.
+        cols = list(df.columns)
+        tokenised = evaluate_once(df, cols, [token_array(text).alias(_TOK)])
+        summed = evaluate_once(tokenised, cols, [score_column_sums(F.col(_TOK), lexicon, rules).alias(_SUMS)])
+        out = _with_labels(summed, F.col(f"{_SUMS}.n"), F.col(f"{_SUMS}.p"), F.col(f"{_SUMS}.s"), scale)
+        return out.drop(_SUMS)
     if not key_cols:
         raise ValueError("scoring with a large lexicon needs key columns that identify rows")
     return _score_by_join(df, text, lexicon, key_cols, rules)

@@ -16,6 +16,7 @@ from moodline import config
 from moodline.functions.scoring import Lexicon, score
 from moodline.functions.text import clean_text
 from moodline.functions.timeparse import parse_event_time
+from moodline.operators.fence import evaluate_once
 from moodline.sources.topics import decode_raw_posts
 
 SCORED_COLUMNS = ["text", "ts", "polarity_v", "polarity", "subjectivity_v", "subjectivity"]
@@ -38,12 +39,15 @@ def with_event_time(posts: DataFrame, clock: str | None = None, source_col: str
 
 
 def clean_posts(posts: DataFrame) -> DataFrame:
-    """Drop NULL text, clean the rest, drop texts that clean to ''."""
-    return (
-        posts.where(F.col("text").isNotNull())
-        .withColumn("text", clean_text(F.col("text")))
-        .where(F.col("text") != "")
+    """Drop NULL text, clean the rest, drop texts that clean to ''.
+
+    Each text is cleaned once; the emptiness test reuses the cleaned value.
+    """
+    others = [c for c in posts.columns if c != "text"]
+    cleaned = evaluate_once(
+        posts, others, [clean_text(F.col("text")).alias("text")], where=lambda p: p["text"] != F.lit("")
     )
+    return cleaned.select(*posts.columns)
 
 
 def score_posts(posts: DataFrame, lexicon: Lexicon, key_cols: list[str] | None = None) -> DataFrame:

@@ -62,11 +62,8 @@ def _langs_state(record: Column) -> Column:
     )
 
 
-def decoded_fields(line: Column) -> list[Column]:
-    """The decoded feed-event fields of a landed line, as aliased columns."""
-    env = object_fields(F.try_parse_json(line), ENVELOPE_FIELDS)
-    commit = object_fields(env["commit"], COMMIT_FIELDS)
-    record = object_fields(commit["record"], RECORD_FIELDS)
+def decoded_fields(env: Column, commit: Column, record: Column) -> list[Column]:
+    """The decoded feed-event fields, as aliased columns, from the three object levels."""
     return [
         env.isNotNull().alias("parsed"),
         json_string(env["did"]).alias("did"),
@@ -118,5 +115,12 @@ def decode_feed(df: DataFrame, line_col: str = "line") -> DataFrame:
     from moodline.operators.fence import evaluate_once
 
     passthrough = [c for c in df.columns]
-    staged = evaluate_once(df, passthrough, decoded_fields(F.col(line_col)))
+    # One level per step, each behind the fence: the line is parsed once and
+    # every object level is cast once, however many fields read it.
+    staged = evaluate_once(df, passthrough, [object_fields(F.try_parse_json(F.col(line_col)), ENVELOPE_FIELDS).alias("__env")])
+    staged = evaluate_once(staged, passthrough + ["__env"], [object_fields(F.col("__env.commit"), COMMIT_FIELDS).alias("__commit")])
+    staged = evaluate_once(
+        staged, passthrough + ["__env", "__commit"], [object_fields(F.col("__commit.record"), RECORD_FIELDS).alias("__record")]
+    )
+    staged = evaluate_once(staged, passthrough, decoded_fields(F.col("__env"), F.col("__commit"), F.col("__record")))
     return _finish(staged, passthrough)

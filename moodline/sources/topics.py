@@ -33,14 +33,12 @@ def decode_raw_posts(df: DataFrame) -> DataFrame:
     The key is discarded. A value that is empty, invalid or not a JSON
     object gives NULL text and created_at; nothing is dropped.
     """
+    from moodline.operators.fence import evaluate_once
+
+    keys = ["msg_partition", "msg_offset", "published_at"]
     post = F.from_json(message_text(F.col("msg_value")), RAW_POST_SCHEMA)
-    return df.select(
-        "msg_partition",
-        "msg_offset",
-        "published_at",
-        post["text"].alias("text"),
-        post["created_at"].alias("created_at"),
-    )
+    parsed = evaluate_once(df, keys, [post.alias("__post")])
+    return parsed.select(*keys, F.col("__post.text").alias("text"), F.col("__post.created_at").alias("created_at"))
 
 
 def decode_scored_messages(df: DataFrame) -> DataFrame:
@@ -56,8 +54,11 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
     raw = F.col("msg_value").cast("string")
     utf8_ok = F.coalesce(F.is_valid_utf8(raw), F.lit(False))
     parsed = F.when(utf8_ok, F.try_parse_json(raw))
-    staged = df.withColumn("__utf8_ok", utf8_ok).withColumn("__v", parsed)
-    staged = staged.withColumn("__obj", object_fields(F.col("__v"), SCORED_FIELDS))
+    from moodline.operators.fence import evaluate_once
+
+    cols = list(df.columns)
+    staged = evaluate_once(df, cols, [utf8_ok.alias("__utf8_ok"), parsed.alias("__v")])
+    staged = evaluate_once(staged, cols + ["__utf8_ok", "__v"], [object_fields(F.col("__v"), SCORED_FIELDS).alias("__obj")])
     obj = F.col("__obj")
 
     def state(name: str) -> Column:
@@ -76,8 +77,7 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
         v = obj[name]
         return F.coalesce(json_number(v), json_text(v).try_cast("double"))
 
-    return staged.select(
-        *df.columns,
+    return evaluate_once(staged, cols, [
         F.col("__utf8_ok").alias("utf8_ok"),
         F.col("__v").isNotNull().alias("json_ok"),
         obj.isNotNull().alias("is_object"),
@@ -91,4 +91,4 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
         numeric("polarity_v").alias("polarity_num"),
         state("subjectivity_v").alias("subjectivity_state"),
         numeric("subjectivity_v").alias("subjectivity_num"),
-    )
+    ])
