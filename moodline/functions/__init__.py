@@ -4,13 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from built-in Spark
 functions, so it runs inside whole-stage code generation on the executors.
 """
 
-from moodline.functions.jsonval import (
-    json_number,
-    json_string,
-    json_text,
-    json_type,
-    object_fields,
-)
+from moodline.functions.jsonval import json_number, json_string, json_text, object_fields
 from moodline.functions.text import clean_text, preview, tokens
 from moodline.functions.timeparse import parse_event_time
 from moodline.functions.timeutil import floor_time, utc_day
@@ -21,7 +15,6 @@ __all__ = [
     "json_number",
     "json_string",
     "json_text",
-    "json_type",
     "object_fields",
     "parse_event_time",
     "preview",

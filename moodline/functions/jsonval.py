@@ -7,7 +7,10 @@ is it a string or a number, and what is its JSON text.
 
 A field read through :func:`object_fields` is SQL ``NULL`` when the key is
 absent and a VARIANT holding JSON ``null`` when the key is present with a
-null value; ``json_*`` helpers keep that distinction.
+null value; the helpers keep that distinction.
+
+Helpers take the SQL text of a VARIANT expression (such as ``__obj.text``)
+and return SQL text, so a whole decoded record is one expression per field.
 """
 
 from __future__ import annotations
@@ -15,57 +18,57 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prefixes of ``schema_of_variant`` for JSON numbers.
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def object_fields(value: Column, fields: list[str]) -> Column:
-    """Cast a VARIANT to a struct of VARIANT fields, or NULL if not an object.
+# schema_of_variant names of JSON numbers.
+NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def object_fields_sql(value: str, fields: list[str]) -> str:
+    """A VARIANT cast to a struct of VARIANT fields, or NULL if it is not an object.
 
     Keys are matched exactly (case-sensitive); absent keys give SQL NULL.
     """
     spec = ", ".join(f"`{name}`: variant" for name in fields)
-    return F.try_variant_get(value, "$", f"struct<{spec}>")
+    return f"try_variant_get({value}, '$', 'struct<{spec}>')"
 
 
-def json_type(value: Column) -> Column:
-    """Spark's schema name of a VARIANT value, e.g. STRING, BIGINT, OBJECT<...>."""
-    return F.schema_of_variant(value)
+def object_fields(value: Column, fields: list[str]) -> Column:
+    spec = ", ".join(f"`{name}`: variant" for name in fields)
+    return F.try_variant_get(value, "$", f"struct<{spec}>")
 
 
-def is_json_null(value: Column) -> Column:
-    """True when the value is present and is JSON ``null``."""
-    return value.isNotNull() & F.is_variant_null(value)
+def is_json_null(v: str) -> str:
+    """True when the value is present and is JSON null."""
+    return f"({v} IS NOT NULL AND is_variant_null({v}))"
 
 
-def json_string(value: Column) -> Column:
+def json_string(v: str) -> str:
     """The value when it is a JSON string, else NULL (numbers are not strings)."""
-    return F.when(json_type(value) == "STRING", F.variant_get(value, "$", "string"))
+    return f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') END"
 
 
-def json_text(value: Column) -> Column:
+def json_text(v: str) -> str:
     """A JSON string's value, or the JSON text of any other non-null value."""
     return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(json_type(value) == "STRING", F.variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
+        f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN CAST(NULL AS STRING) "
+        f"WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') "
+        f"ELSE to_json({v}) END"
     )
 
 
-def is_json_number(value: Column) -> Column:
-    kind = json_type(value)
-    test = F.lit(False)
-    for prefix in _NUMBER_TYPES:
-        test = test | kind.startswith(prefix)
-    return value.isNotNull() & test
+def is_json_number(v: str) -> str:
+    return f"({v} IS NOT NULL AND schema_of_variant({v}) RLIKE '{NUMBER_TYPES}')"
 
 
-def json_number(value: Column) -> Column:
+def json_number(v: str) -> str:
     """The value of a JSON number as DOUBLE, else NULL (numeric strings stay NULL)."""
-    return F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
+    return f"CASE WHEN {is_json_number(v)} THEN try_variant_get({v}, '$', 'double') END"
 
 
-def is_string_array(value: Column) -> Column:
+def is_string_array(v: str) -> str:
     """True for a JSON array whose elements are strings (or that is empty)."""
-    kind = json_type(value)
-    return kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return f"(schema_of_variant({v}) IN ('ARRAY<STRING>', 'ARRAY<VOID>'))"

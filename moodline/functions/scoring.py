@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline import config
+from moodline.functions.jsonval import sql_literal
 from moodline.functions.text import tokens as token_array
 
 _MICRO = 1_000_000
@@ -72,46 +73,26 @@ class ScoringRules:
 DEFAULT_RULES = ScoringRules()
 
 
-def _clamp(x: Column, low: int, high: int) -> Column:
-    return F.least(F.greatest(x, F.lit(low)), F.lit(high))
-
-
-def _div(a: Column, b: Column) -> Column:
-    """Integer division, truncating towards zero (exact when b divides a)."""
-    return F.call_function("div", a, b)
-
-
-def hit_units(
-    p_milli: Column,
-    s_milli: Column,
-    prev: Column,
-    prev2: Column,
-    rules: ScoringRules = DEFAULT_RULES,
-) -> tuple[Column, Column]:
-    """Polarity and subjectivity units of one hit given its two predecessors."""
+def hit_units_sql(p_milli: str, s_milli: str, prev: str, prev2: str, rules: ScoringRules = DEFAULT_RULES) -> tuple[str, str]:
+    """SQL for the polarity and subjectivity units of one hit given its two predecessors."""
     scale, base = rules.scale, rules.base_factor
     ifac, nfac = rules._ifac, rules._nfac
-    intensified = F.coalesce(prev == F.lit(rules.intensifier), F.lit(False))
-    negators = list(rules.negators)
-    negated = F.coalesce(prev.isin(negators), F.lit(False)) | (
-        intensified & F.coalesce(prev2.isin(negators), F.lit(False))
-    )
-    p = p_milli.cast("long")
-    s = s_milli.cast("long")
-    # base is a multiple of the intensifier's denominator, so this is exact.
+    # base is a multiple of the intensifier's denominator, so boosting is exact.
     boost = base * ifac.numerator // ifac.denominator
-    p1 = F.when(intensified, _clamp(p * F.lit(boost), -scale, scale)).otherwise(p * F.lit(base))
-    s1 = F.when(intensified, _clamp(s * F.lit(boost), 0, scale)).otherwise(s * F.lit(base))
-    p2 = F.when(negated, _div(p1 * F.lit(nfac.numerator), F.lit(nfac.denominator))).otherwise(p1)
+    negators = ", ".join(sql_literal(w) for w in rules.negators)
+    intensified = f"coalesce({prev} = {sql_literal(rules.intensifier)}, false)"
+    negated = f"(coalesce({prev} IN ({negators}), false) OR ({intensified} AND coalesce({prev2} IN ({negators}), false)))"
+    p, s_ = f"CAST({p_milli} AS BIGINT)", f"CAST({s_milli} AS BIGINT)"
+    p1 = f"(CASE WHEN {intensified} THEN least(greatest({p} * {boost}, {-scale}), {scale}) ELSE {p} * {base} END)"
+    s1 = f"(CASE WHEN {intensified} THEN least(greatest({s_} * {boost}, 0), {scale}) ELSE {s_} * {base} END)"
+    p2 = f"(CASE WHEN {negated} THEN ({p1} * {nfac.numerator}) div {nfac.denominator} ELSE {p1} END)"
     return p2, s1
 
 
-def mean_score(total: Column, hits: Column, scale: int) -> Column:
-    """round_half_away(total / (hits * scale), 6 decimals) as DOUBLE; 0.0 without hits."""
-    num = F.abs(total) * F.lit(2 * _MICRO) + hits * F.lit(scale)
-    den = hits * F.lit(2 * scale)
-    micros = F.signum(total).cast("long") * _div(num, den)
-    return F.when(hits == 0, F.lit(0.0)).otherwise(micros.cast("double") / F.lit(float(_MICRO)))
+def mean_score_sql(total: str, hits: str, scale: int) -> str:
+    """SQL: round_half_away(total / (hits * scale), 6 decimals) as DOUBLE; 0.0 without hits."""
+    micros = f"CAST(signum({total}) AS BIGINT) * ((abs({total}) * {2 * _MICRO} + {hits} * {scale}) div ({hits} * {2 * scale}))"
+    return f"CASE WHEN {hits} = 0 THEN 0.0D ELSE ({micros}) / {float(_MICRO)}D END"
 
 
 def polarity_label(score: Column) -> Column:
@@ -160,60 +141,61 @@ class Lexicon:
     def inline(self) -> bool:
         return self.entries is not None
 
-    def literal_map(self) -> Column:
-        """The lexicon as a literal MAP<STRING, STRUCT<p INT, s INT>>."""
+    def literal_map_sql(self) -> str:
+        """SQL text of the lexicon as a literal MAP<STRING, STRUCT<p INT, s INT>>."""
         assert self.entries is not None
+        if not self.entries:
+            return "map_from_arrays(cast(array() as array<string>), cast(array() as array<struct<p:int,s:int>>))"
         items = sorted(self.entries.items())
-        keys = F.array(*[F.lit(w) for w, _ in items]) if items else F.array().cast("array<string>")
-        vals = (
-            F.array(*[F.struct(F.lit(p).alias("p"), F.lit(s).alias("s")) for _, (p, s) in items])
-            if items
-            else F.array().cast("array<struct<p:int,s:int>>")
-        )
-        return F.map_from_arrays(keys, vals)
+        keys = ", ".join(sql_literal(w) for w, _ in items)
+        vals = ", ".join(f"named_struct('p', {int(p)}, 's', {int(s)})" for _, (p, s) in items)
+        return f"map_from_arrays(array({keys}), array({vals}))"
+
+    def literal_map(self) -> Column:
+        """The lexicon as a literal MAP<STRING, STRUCT<p INT, s INT>>.
+
+        It is written as one SQL expression so that a lexicon of thousands
+        of words costs one parse on the driver, not a call per word.
+        """
+        assert self.entries is not None
+        if not self.entries:
+            return F.expr("map_from_arrays(cast(array() as array<string>), cast(array() as array<struct<p:int,s:int>>))")
+        return F.expr(self.literal_map_sql())
 
     def words(self) -> Column:
         """Lexicon words as a literal ARRAY<STRING> (inline lexicons only)."""
         assert self.entries is not None
-        return F.array(*[F.lit(w) for w in sorted(self.entries)]).cast("array<string>")
+        if not self.entries:
+            return F.expr("cast(array() as array<string>)")
+        return F.expr("array(" + ", ".join(sql_literal(w) for w in sorted(self.entries)) + ")")
 
 
 _TOK = "__tokens"
 _SUMS = "__sums"
 
 
-def score_column_sums(tok: Column, lexicon: Lexicon, rules: ScoringRules = DEFAULT_RULES) -> Column:
+def score_column_sums(tok: str, lexicon: Lexicon, rules: ScoringRules = DEFAULT_RULES) -> Column:
     """STRUCT<n, p, s>: hit count and polarity/subjectivity unit sums of a token array.
 
-    ``tok`` must be a column reference (not the tokenising expression), so
-    that the array is computed once per row and not once per lookup.
+    ``tok`` names a column holding the token array, so that the array is
+    computed once per row and not once per lookup.
     """
-    lex = lexicon.literal_map()
-
-    def per_token(t: Column, i: Column) -> Column:
-        hit = F.try_element_at(lex, t)
-        p, s = hit_units(hit["p"], hit["s"], F.get(tok, i - 1), F.get(tok, i - 2), rules)
-        return F.struct(hit.isNotNull().alias("hit"), p.alias("p"), s.alias("s"))
-
-    init = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("s"))
-
-    def merge(acc: Column, x: Column) -> Column:
-        return F.when(
-            x["hit"],
-            F.struct(
-                (acc["n"] + F.lit(1)).alias("n"),
-                (acc["p"] + x["p"]).alias("p"),
-                (acc["s"] + x["s"]).alias("s"),
-            ),
-        ).otherwise(acc)
-
-    return F.aggregate(F.transform(tok, per_token), init, merge)
+    p, s = hit_units_sql("x.h.p", "x.h.s", "x.prev", "x.prev2", rules)
+    per_token = (
+        f"transform({tok}, (t, i) -> named_struct('h', try_element_at({lexicon.literal_map_sql()}, t), "
+        f"'prev', get({tok}, i - 1), 'prev2', get({tok}, i - 2)))"
+    )
+    return F.expr(
+        f"aggregate({per_token}, named_struct('n', 0L, 'p', 0L, 's', 0L), "
+        f"(acc, x) -> CASE WHEN x.h IS NULL THEN acc "
+        f"ELSE named_struct('n', acc.n + 1, 'p', acc.p + {p}, 's', acc.s + {s}) END)"
+    )
 
 
-def _with_labels(df: DataFrame, n: Column, p: Column, s: Column, scale: int) -> DataFrame:
+def _with_labels(df: DataFrame, n: str, p: str, s: str, scale: int) -> DataFrame:
     return (
-        df.withColumn("polarity_v", mean_score(p, n, scale))
-        .withColumn("subjectivity_v", mean_score(s, n, scale))
+        df.withColumn("polarity_v", F.expr(mean_score_sql(p, n, scale)))
+        .withColumn("subjectivity_v", F.expr(mean_score_sql(s, n, scale)))
         .withColumn("polarity", polarity_label(F.col("polarity_v")))
         .withColumn("subjectivity", subjectivity_label(F.col("subjectivity_v")))
     )
@@ -240,9 +222,9 @@ def score(
         # Tokenise once, then score once: the token array is referenced by
         # every lookup, and later filters on labels must not re-run scoring.
         cols = list(df.columns)
-        tokenised = evaluate_once(df, cols, [token_array(text).alias(_TOK)])
-        summed = evaluate_once(tokenised, cols, [score_column_sums(F.col(_TOK), lexicon, rules).alias(_SUMS)])
-        out = _with_labels(summed, F.col(f"{_SUMS}.n"), F.col(f"{_SUMS}.p"), F.col(f"{_SUMS}.s"), scale)
+        tokenised = evaluate_once(df, cols, {_TOK: token_array(text)})
+        summed = evaluate_once(tokenised, cols, {_SUMS: score_column_sums(_TOK, lexicon, rules)})
+        out = _with_labels(summed, f"{_SUMS}.n", f"{_SUMS}.p", f"{_SUMS}.s", scale)
         return out.drop(_SUMS)
     if not key_cols:
         raise ValueError("scoring with a large lexicon needs key columns that identify rows")
@@ -264,15 +246,12 @@ def _score_by_join(
         .select(*key_cols, F.col("x.t").alias("word"), F.col("x.prev").alias("prev"), F.col("x.prev2").alias("prev2"))
     )
     hits = join_small(exploded, lexicon.frame, on="word")
-    p, s = hit_units(F.col("polarity"), F.col("subjectivity"), F.col("prev"), F.col("prev2"), rules)
+    p, s = hit_units_sql("polarity", "subjectivity", "prev", "prev2", rules)
     sums = hits.groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(p).alias("__p"), F.sum(s).alias("__s")
+        F.count(F.lit(1)).alias("__n"), F.sum(F.expr(p)).alias("__p"), F.sum(F.expr(s)).alias("__s")
     )
     out = df.join(sums, on=key_cols, how="left")
-    n = F.coalesce(F.col("__n"), F.lit(0).cast("long"))
-    out = _with_labels(
-        out, n, F.coalesce(F.col("__p"), F.lit(0).cast("long")), F.coalesce(F.col("__s"), F.lit(0).cast("long")), rules.scale
-    )
+    out = _with_labels(out, "coalesce(__n, 0L)", "coalesce(__p, 0L)", "coalesce(__s, 0L)", rules.scale)
     return out.drop("__n", "__p", "__s")
 
 

@@ -5,8 +5,8 @@ followed by ``T`` or one space and ``HH:mm:ss`` with an optional fraction of
 1 to 9 digits, then optionally ``Z`` or an offset ``+hh:mm`` / ``-hh:mm``.
 No zone means UTC and a bare date means its midnight UTC. Fractions beyond
 microseconds are cut off. Anything else -- words, epoch digits, month 13,
-leading blanks -- is NULL, never an error, so a bad time string cannot fail
-a job running with ANSI mode on.
+leading blanks, a trailing line break -- is NULL, never an error, so a bad
+time string cannot fail a job running with ANSI mode on.
 
 Spark's own string-to-timestamp cast is more lenient (it trims blanks and
 accepts one-digit months), so the text is first checked against the grammar
@@ -19,25 +19,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_GRAMMAR = (
+from moodline.functions.jsonval import sql_literal
+
+GRAMMAR = (
     r"^(\d{4}-\d{2}-\d{2})"  # 1: date
     r"(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?"  # 2: time, 3: fraction
     r"(Z|[+-]\d{2}:\d{2})?\z"  # 4: zone
 )
 
 
-def parse_event_time(text: Column) -> Column:
-    """TIMESTAMP of a strict ISO-8601 string, or NULL when it does not parse."""
-    ok = text.rlike(_GRAMMAR)
-    date = F.regexp_extract(text, _GRAMMAR, 1)
-    clock = F.regexp_extract(text, _GRAMMAR, 2)
-    fraction = F.regexp_extract(text, _GRAMMAR, 3)
-    zone = F.regexp_extract(text, _GRAMMAR, 4)
+def parse_event_time_sql(text: str) -> str:
+    """SQL for the TIMESTAMP of a strict ISO-8601 string expression, or NULL."""
+    g = sql_literal(GRAMMAR)
+
+    def part(i: int) -> str:
+        return f"regexp_extract({text}, {g}, {i})"
+
+    canonical = (
+        f"concat({part(1)}, 'T', CASE WHEN {part(2)} = '' THEN '00:00:00' ELSE {part(2)} END, "
+        f"substring({part(3)}, 1, 7), CASE WHEN {part(4)} = '' THEN 'Z' ELSE {part(4)} END)"
+    )
+    return f"CASE WHEN {text} RLIKE {g} THEN try_to_timestamp({canonical}) END"
+
+
+def parse_event_time(text: Column | str) -> Column:
+    """TIMESTAMP of a strict ISO-8601 string (a column name or Column), or NULL."""
+    if isinstance(text, str):
+        return F.expr(parse_event_time_sql(f"`{text}`"))
+    ok = text.rlike(GRAMMAR)
+    parts = [F.regexp_extract(text, GRAMMAR, i) for i in range(1, 5)]
     canonical = F.concat(
-        date,
+        parts[0],
         F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.substring(fraction, 1, 7),  # '.' and at most six digits
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        F.when(parts[1] == "", F.lit("00:00:00")).otherwise(parts[1]),
+        F.substring(parts[2], 1, 7),
+        F.when(parts[3] == "", F.lit("Z")).otherwise(parts[3]),
     )
     return F.when(ok, F.try_to_timestamp(canonical))

@@ -24,20 +24,18 @@ from pyspark.sql import functions as F
 def evaluate_once(
     df: DataFrame,
     passthrough: list[str],
-    fields: list[Column],
+    fields: dict[str, Column],
     where: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """``passthrough`` columns plus the named ``fields``, each evaluated once per row.
+    """``passthrough`` columns plus ``fields`` (name -> expression), each evaluated once per row.
 
-    ``fields`` must be aliased columns. They are computed in one projection,
-    where sub-expressions they share (such as one parsed document) are
-    computed once, and then passed through an ``inline`` that filters can
-    not cross. ``where`` receives the packed struct and returns the keep
-    condition over its fields.
+    The fields are computed in one projection, where sub-expressions they
+    share are computed once, and then passed through an ``inline`` that
+    filters can not cross. ``where`` receives the packed struct and returns
+    the keep condition over its fields.
     """
-    computed = df.select(*passthrough, *fields)
-    names = [c for c in computed.columns if c not in passthrough]
-    packed = F.array(F.struct(*[F.col(n) for n in names]))
+    computed = df.select(*passthrough, *[expr.alias(name) for name, expr in fields.items()])
+    packed = F.array(F.struct(*[F.col(name) for name in fields]))
     if where is not None:
         packed = F.filter(packed, where)
     return computed.select(*passthrough, F.inline(packed))

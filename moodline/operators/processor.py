@@ -32,7 +32,7 @@ def clock_column(clock: str | None) -> Column:
 
 def with_event_time(posts: DataFrame, clock: str | None = None, source_col: str = "created_at") -> DataFrame:
     """Add ``ts`` (parsed event time, else the clock) and ``ts_imputed``."""
-    parsed = parse_event_time(F.col(source_col))
+    parsed = parse_event_time(source_col)
     return posts.withColumn("ts_imputed", parsed.isNull()).withColumn(
         "ts", F.coalesce(parsed, clock_column(clock))
     )
@@ -45,7 +45,7 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     """
     others = [c for c in posts.columns if c != "text"]
     cleaned = evaluate_once(
-        posts, others, [clean_text(F.col("text")).alias("text")], where=lambda p: p["text"] != F.lit("")
+        posts, others, {"text": clean_text(F.col("text"))}, where=lambda p: p["text"] != F.lit("")
     )
     return cleaned.select(*posts.columns)
 

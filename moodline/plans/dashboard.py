@@ -16,6 +16,11 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.points(spark, tables_dir)
 
 
+def _points_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points for jobs that tokenise every text: the scan is spread over all cores."""
+    return tables.spread(tables.points(spark, tables_dir))
+
+
 def sentiment_per_minute(spark: SparkSession, tables_dir: str, measurement: str = M, width: str = "1 minute") -> DataFrame:
     return ops.sentiment_per_window(_points(spark, tables_dir), measurement, width)
 
@@ -100,7 +105,7 @@ def volume_spikes(spark: SparkSession, tables_dir: str, measurement: str = M, fa
 
 
 def top_terms_by_label(spark: SparkSession, tables_dir: str, measurement: str = M, k: int = 20) -> DataFrame:
-    return ops.top_terms_by_label(_points(spark, tables_dir), measurement, k=k)
+    return ops.top_terms_by_label(_points_for_text(spark, tables_dir), measurement, k=k)
 
 
 def duplicate_posts(spark: SparkSession, tables_dir: str, measurement: str = M) -> DataFrame:
@@ -108,15 +113,15 @@ def duplicate_posts(spark: SparkSession, tables_dir: str, measurement: str = M)
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str, measurement: str = M) -> DataFrame:
-    return ops.lexicon_coverage(_points(spark, tables_dir), load_lexicon(spark, tables_dir), measurement)
+    return ops.lexicon_coverage(_points_for_text(spark, tables_dir), load_lexicon(spark, tables_dir), measurement)
 
 
 def lexicon_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.lexicon_hit_counts(_points(spark, tables_dir), load_lexicon(spark, tables_dir))
+    return ops.lexicon_hit_counts(_points_for_text(spark, tables_dir), load_lexicon(spark, tables_dir))
 
 
 def rescore_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.rescore_points(_points(spark, tables_dir), load_lexicon(spark, tables_dir))
+    return ops.rescore_points(_points_for_text(spark, tables_dir), load_lexicon(spark, tables_dir))
 
 
 def last_hour_summary(spark: SparkSession, tables_dir: str, now: str = config.DASHBOARD_NOW, measurement: str = M) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.jsonval import is_json_null, is_string_array, json_string, object_fields
+from moodline.functions.jsonval import is_json_null, is_string_array, json_string, object_fields_sql
 
 # Declared feed-event shape, one struct per object level.
 ENVELOPE_FIELDS = ["did", "kind", "commit"]
@@ -39,54 +39,51 @@ DECODED_COLUMNS = [
 ]
 
 
-def _text_state(record: Column) -> Column:
+def _text_state(r: str) -> str:
     """'absent', 'string' or 'other' for record.text of an object record."""
-    value = record["text"]
+    v = f"{r}.text"
     return (
-        F.when(record.isNull(), F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit("absent"))
-        .when(json_string(value).isNotNull(), F.lit("string"))
-        .otherwise(F.lit("other"))
+        f"CASE WHEN {r} IS NULL THEN CAST(NULL AS STRING) WHEN {v} IS NULL THEN 'absent' "
+        f"WHEN schema_of_variant({v}) = 'STRING' THEN 'string' ELSE 'other' END"
     )
 
 
-def _langs_state(record: Column) -> Column:
+def _langs_state(r: str) -> str:
     """'absent', 'null', 'array' (of strings) or 'other' for record.langs."""
-    value = record["langs"]
+    v = f"{r}.langs"
     return (
-        F.when(record.isNull(), F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit("absent"))
-        .when(is_json_null(value), F.lit("null"))
-        .when(F.coalesce(is_string_array(value), F.lit(False)), F.lit("array"))
-        .otherwise(F.lit("other"))
+        f"CASE WHEN {r} IS NULL THEN CAST(NULL AS STRING) WHEN {v} IS NULL THEN 'absent' "
+        f"WHEN {is_json_null(v)} THEN 'null' WHEN coalesce({is_string_array(v)}, false) THEN 'array' "
+        f"ELSE 'other' END"
     )
 
 
-def decoded_fields(env: Column, commit: Column, record: Column) -> list[Column]:
-    """The decoded feed-event fields, as aliased columns, from the three object levels."""
-    return [
-        env.isNotNull().alias("parsed"),
-        json_string(env["did"]).alias("did"),
-        json_string(env["kind"]).alias("kind"),
-        json_string(commit["operation"]).alias("operation"),
-        json_string(commit["collection"]).alias("collection"),
-        record.isNotNull().alias("record_is_object"),
-        _text_state(record).alias("text_state"),
-        record["text"].alias("text_v"),
-        _langs_state(record).alias("langs_state"),
-        record["langs"].alias("langs_v"),
-        json_string(record["createdAt"]).alias("created_at"),
-    ]
+def decoded_fields(env: str, commit: str, record: str) -> dict[str, Column]:
+    """The decoded feed-event fields from the three object levels (SQL references)."""
+    sql = {
+        "parsed": f"{env} IS NOT NULL",
+        "did": json_string(f"{env}.did"),
+        "kind": json_string(f"{env}.kind"),
+        "operation": json_string(f"{commit}.operation"),
+        "collection": json_string(f"{commit}.collection"),
+        "record_is_object": f"{record} IS NOT NULL",
+        "text_state": _text_state(record),
+        "text_v": f"{record}.text",
+        "langs_state": _langs_state(record),
+        "langs_v": f"{record}.langs",
+        "created_at": json_string(f"{record}.createdAt"),
+    }
+    return {name: F.expr(text) for name, text in sql.items()}
 
 
 def _finish(staged: DataFrame, passthrough: list[str]) -> DataFrame:
-    text = (
-        F.when(F.col("text_state") == "string", json_string(F.col("text_v")))
-        .when(F.col("text_state") == "absent", F.lit(""))
+    text = F.expr(
+        "CASE WHEN text_state = 'string' THEN variant_get(text_v, '$', 'string') "
+        "WHEN text_state = 'absent' THEN '' END"
     )
-    langs = (
-        F.when(F.col("langs_state") == "array", F.try_variant_get(F.col("langs_v"), "$", "array<string>"))
-        .when(F.col("langs_state") == "absent", F.array().cast("array<string>"))
+    langs = F.expr(
+        "CASE WHEN langs_state = 'array' THEN try_variant_get(langs_v, '$', 'array<string>') "
+        "WHEN langs_state = 'absent' THEN CAST(array() AS array<string>) END"
     )
     return staged.select(
         *passthrough,
@@ -117,10 +114,10 @@ def decode_feed(df: DataFrame, line_col: str = "line") -> DataFrame:
     passthrough = [c for c in df.columns]
     # One level per step, each behind the fence: the line is parsed once and
     # every object level is cast once, however many fields read it.
-    staged = evaluate_once(df, passthrough, [object_fields(F.try_parse_json(F.col(line_col)), ENVELOPE_FIELDS).alias("__env")])
-    staged = evaluate_once(staged, passthrough + ["__env"], [object_fields(F.col("__env.commit"), COMMIT_FIELDS).alias("__commit")])
+    staged = evaluate_once(df, passthrough, {"__env": F.expr(object_fields_sql(f"try_parse_json(`{line_col}`)", ENVELOPE_FIELDS))})
+    staged = evaluate_once(staged, passthrough + ["__env"], {"__commit": F.expr(object_fields_sql("__env.commit", COMMIT_FIELDS))})
     staged = evaluate_once(
-        staged, passthrough + ["__env", "__commit"], [object_fields(F.col("__commit.record"), RECORD_FIELDS).alias("__record")]
+        staged, passthrough + ["__env", "__commit"], {"__record": F.expr(object_fields_sql("__commit.record", RECORD_FIELDS))}
     )
-    staged = evaluate_once(staged, passthrough, decoded_fields(F.col("__env"), F.col("__commit"), F.col("__record")))
+    staged = evaluate_once(staged, passthrough, decoded_fields("__env", "__commit", "__record"))
     return _finish(staged, passthrough)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.jsonval import is_json_null, is_json_number, json_number, json_text, object_fields
+from moodline.functions.jsonval import sql_literal, is_json_null, is_json_number, json_number, json_text, object_fields_sql
 
 # Fixed schema of a raw-post message. Fields are read as strings: a JSON
 # string gives its value, any other non-null JSON value its JSON text.
@@ -37,7 +37,7 @@ def decode_raw_posts(df: DataFrame) -> DataFrame:
 
     keys = ["msg_partition", "msg_offset", "published_at"]
     post = F.from_json(message_text(F.col("msg_value")), RAW_POST_SCHEMA)
-    parsed = evaluate_once(df, keys, [post.alias("__post")])
+    parsed = evaluate_once(df, keys, {"__post": post})
     return parsed.select(*keys, F.col("__post.text").alias("text"), F.col("__post.created_at").alias("created_at"))
 
 
@@ -51,44 +51,45 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
     its ``*_state``: 'absent', 'null', 'number', 'numeric_text' or 'other',
     with ``*_num`` its numeric reading.
     """
-    raw = F.col("msg_value").cast("string")
-    utf8_ok = F.coalesce(F.is_valid_utf8(raw), F.lit(False))
-    parsed = F.when(utf8_ok, F.try_parse_json(raw))
     from moodline.operators.fence import evaluate_once
 
     cols = list(df.columns)
-    staged = evaluate_once(df, cols, [utf8_ok.alias("__utf8_ok"), parsed.alias("__v")])
-    staged = evaluate_once(staged, cols + ["__utf8_ok", "__v"], [object_fields(F.col("__v"), SCORED_FIELDS).alias("__obj")])
-    obj = F.col("__obj")
-
-    def state(name: str) -> Column:
-        v = obj[name]
-        as_text = json_text(v)
+    staged = evaluate_once(
+        df,
+        cols,
+        {
+            "__utf8_ok": F.expr("coalesce(is_valid_utf8(CAST(msg_value AS STRING)), false)"),
+            "__v": F.expr("CASE WHEN is_valid_utf8(CAST(msg_value AS STRING)) THEN try_parse_json(CAST(msg_value AS STRING)) END"),
+        },
+    )
+    staged = evaluate_once(staged, cols + ["__utf8_ok", "__v"], {"__obj": F.expr(object_fields_sql("__v", SCORED_FIELDS))})
+
+    def state(name: str) -> str:
+        v = f"__obj.{name}"
         return (
-            F.when(obj.isNull(), F.lit(None).cast("string"))
-            .when(v.isNull(), F.lit("absent"))
-            .when(is_json_null(v), F.lit("null"))
-            .when(is_json_number(v), F.lit("number"))
-            .when(F.schema_of_variant(v) == "STRING", F.when(as_text.rlike(_DECIMAL_TEXT), F.lit("numeric_text")).otherwise(F.lit("other")))
-            .otherwise(F.lit("other"))
+            f"CASE WHEN __obj IS NULL THEN CAST(NULL AS STRING) WHEN {v} IS NULL THEN 'absent' "
+            f"WHEN {is_json_null(v)} THEN 'null' WHEN {is_json_number(v)} THEN 'number' "
+            f"WHEN schema_of_variant({v}) = 'STRING' AND variant_get({v}, '$', 'string') RLIKE {sql_literal(_DECIMAL_TEXT)} "
+            f"THEN 'numeric_text' ELSE 'other' END"
         )
 
-    def numeric(name: str) -> Column:
-        v = obj[name]
-        return F.coalesce(json_number(v), json_text(v).try_cast("double"))
-
-    return evaluate_once(staged, cols, [
-        F.col("__utf8_ok").alias("utf8_ok"),
-        F.col("__v").isNotNull().alias("json_ok"),
-        obj.isNotNull().alias("is_object"),
-        json_text(obj["text"]).alias("text"),
-        json_text(obj["ts"]).alias("ts"),
-        json_number(obj["polarity_v"]).alias("polarity_v"),
-        json_text(obj["polarity"]).alias("polarity"),
-        json_number(obj["subjectivity_v"]).alias("subjectivity_v"),
-        json_text(obj["subjectivity"]).alias("subjectivity"),
-        state("polarity_v").alias("polarity_state"),
-        numeric("polarity_v").alias("polarity_num"),
-        state("subjectivity_v").alias("subjectivity_state"),
-        numeric("subjectivity_v").alias("subjectivity_num"),
-    ])
+    def numeric(name: str) -> str:
+        v = f"__obj.{name}"
+        return f"coalesce({json_number(v)}, try_cast({json_text(v)} AS DOUBLE))"
+
+    sql = {
+        "utf8_ok": "__utf8_ok",
+        "json_ok": "__v IS NOT NULL",
+        "is_object": "__obj IS NOT NULL",
+        "text": json_text("__obj.text"),
+        "ts": json_text("__obj.ts"),
+        "polarity_v": json_number("__obj.polarity_v"),
+        "polarity": json_text("__obj.polarity"),
+        "subjectivity_v": json_number("__obj.subjectivity_v"),
+        "subjectivity": json_text("__obj.subjectivity"),
+        "polarity_state": state("polarity_v"),
+        "polarity_num": numeric("polarity_v"),
+        "subjectivity_state": state("subjectivity_v"),
+        "subjectivity_num": numeric("subjectivity_v"),
+    }
+    return evaluate_once(staged, cols, {name: F.expr(text) for name, text in sql.items()})
