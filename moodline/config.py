@@ -41,7 +41,7 @@ DASHBOARD_NOW = "2026-12-26T00:00:00Z"
 
 # Lexicons up to this many words are compiled into the scoring expression;
 # larger ones are joined against exploded tokens instead.
-INLINE_LEXICON_MAX_WORDS = 20_000
+INLINE_LEXICON_MAX_WORDS = 50_000
 
 # Small dimension tables up to this many rows may be broadcast.
 BROADCAST_MAX_ROWS = 1_000_000

@@ -115,14 +115,19 @@ class Lexicon:
     """A scoring lexicon and the physical path used to apply it.
 
     ``Lexicon.load`` reads at most ``inline_max_words + 1`` rows: when the
-    lexicon fits, it is compiled into a literal map (its size is thereby
-    proven) and scoring stays a per-row expression; otherwise the lexicon
-    stays a DataFrame and scoring joins exploded tokens to it.
+    lexicon fits, it is compiled into the scoring expression (its size is
+    thereby proven) and scoring stays a per-row expression; otherwise the
+    lexicon stays a DataFrame and scoring joins exploded tokens to it.
+
+    An inline lexicon is an array of small literal maps indexed by Spark's
+    ``hash`` of the word, so a lookup costs one hash and about one string
+    comparison however many words the lexicon holds.
     """
 
-    def __init__(self, frame: DataFrame, entries: dict[str, tuple[int, int]] | None):
+    def __init__(self, frame: DataFrame, entries: dict[str, tuple[int, int]] | None, buckets: dict[str, int] | None = None):
         self.frame = frame
         self.entries = entries
+        self.buckets = buckets or {}
 
     @classmethod
     def load(cls, frame: DataFrame, inline_max_words: int = config.INLINE_LEXICON_MAX_WORDS) -> "Lexicon":
@@ -131,36 +136,47 @@ class Lexicon:
             F.col("polarity").cast("int").alias("polarity"),
             F.col("subjectivity").cast("int").alias("subjectivity"),
         ).where(F.col("word").isNotNull())
-        head = words.limit(inline_max_words + 1).collect()
-        if len(head) > inline_max_words:
+        # Size check first: at most inline_max_words + 1 rows reach the driver.
+        head = words.limit(inline_max_words + 1)
+        width = _bucket_count(inline_max_words)
+        rows = head.select("*", F.pmod(F.hash("word"), F.lit(width)).alias("bucket")).collect()
+        if len(rows) > inline_max_words:
             return cls(words, None)
-        entries = {r["word"]: (int(r["polarity"] or 0), int(r["subjectivity"] or 0)) for r in head}
-        return cls(words, entries)
+        width = _bucket_count(len(rows))
+        entries = {r["word"]: (int(r["polarity"] or 0), int(r["subjectivity"] or 0)) for r in rows}
+        # hash(word) mod a power of two is unchanged when reduced to a smaller power of two.
+        buckets = {r["word"]: int(r["bucket"]) % width for r in rows}
+        return cls(words, entries, buckets)
 
     @property
     def inline(self) -> bool:
         return self.entries is not None
 
+    @property
+    def width(self) -> int:
+        return _bucket_count(len(self.entries or {}))
+
+    def lookup_sql(self, token: str) -> str:
+        """SQL: STRUCT<p INT, s INT> of a token, or NULL when it is not a lexicon word."""
+        return f"try_element_at(try_element_at({self.literal_map_sql()}, pmod(hash({token}), {self.width}) + 1), {token})"
+
     def literal_map_sql(self) -> str:
-        """SQL text of the lexicon as a literal MAP<STRING, STRUCT<p INT, s INT>>."""
+        """SQL text of the lexicon as ARRAY<MAP<STRING, STRUCT<p INT, s INT>>>, one map per hash bucket."""
         assert self.entries is not None
-        if not self.entries:
-            return "map_from_arrays(cast(array() as array<string>), cast(array() as array<struct<p:int,s:int>>))"
-        items = sorted(self.entries.items())
-        keys = ", ".join(sql_literal(w) for w, _ in items)
-        vals = ", ".join(f"named_struct('p', {int(p)}, 's', {int(s)})" for _, (p, s) in items)
-        return f"map_from_arrays(array({keys}), array({vals}))"
-
-    def literal_map(self) -> Column:
-        """The lexicon as a literal MAP<STRING, STRUCT<p INT, s INT>>.
-
-        It is written as one SQL expression so that a lexicon of thousands
-        of words costs one parse on the driver, not a call per word.
-        """
-        assert self.entries is not None
-        if not self.entries:
-            return F.expr("map_from_arrays(cast(array() as array<string>), cast(array() as array<struct<p:int,s:int>>))")
-        return F.expr(self.literal_map_sql())
+        empty = "CAST(map() AS map<string, struct<p: int, s: int>>)"
+        groups: dict[int, list[str]] = {}
+        for word in sorted(self.entries):
+            groups.setdefault(self.buckets[word], []).append(word)
+        maps = []
+        for b in range(self.width):
+            ws = groups.get(b)
+            if not ws:
+                maps.append(empty)
+                continue
+            keys = ", ".join(sql_literal(w) for w in ws)
+            vals = ", ".join(f"named_struct('p', {self.entries[w][0]}, 's', {self.entries[w][1]})" for w in ws)
+            maps.append(f"map_from_arrays(array({keys}), array({vals}))")
+        return "array(" + ", ".join(maps) + ")"
 
     def words(self) -> Column:
         """Lexicon words as a literal ARRAY<STRING> (inline lexicons only)."""
@@ -170,6 +186,14 @@ class Lexicon:
         return F.expr("array(" + ", ".join(sql_literal(w) for w in sorted(self.entries)) + ")")
 
 
+def _bucket_count(words: int) -> int:
+    """Power of two at least the number of words (16 at least)."""
+    width = 16
+    while width < words:
+        width *= 2
+    return width
+
+
 _TOK = "__tokens"
 _SUMS = "__sums"
 
@@ -180,15 +204,15 @@ def score_column_sums(tok: str, lexicon: Lexicon, rules: ScoringRules = DEFAULT_
     ``tok`` names a column holding the token array, so that the array is
     computed once per row and not once per lookup.
     """
-    p, s = hit_units_sql("x.h.p", "x.h.s", "x.prev", "x.prev2", rules)
+    p, s = hit_units_sql("lex_hit.h.p", "lex_hit.h.s", "lex_hit.prev", "lex_hit.prev2", rules)
     per_token = (
-        f"transform({tok}, (t, i) -> named_struct('h', try_element_at({lexicon.literal_map_sql()}, t), "
-        f"'prev', get({tok}, i - 1), 'prev2', get({tok}, i - 2)))"
+        f"transform({tok}, (lex_tok, lex_pos) -> named_struct('h', {lexicon.lookup_sql('lex_tok')}, "
+        f"'prev', get({tok}, lex_pos - 1), 'prev2', get({tok}, lex_pos - 2)))"
     )
     return F.expr(
         f"aggregate({per_token}, named_struct('n', 0L, 'p', 0L, 's', 0L), "
-        f"(acc, x) -> CASE WHEN x.h IS NULL THEN acc "
-        f"ELSE named_struct('n', acc.n + 1, 'p', acc.p + {p}, 's', acc.s + {s}) END)"
+        f"(lex_acc, lex_hit) -> CASE WHEN lex_hit.h IS NULL THEN lex_acc "
+        f"ELSE named_struct('n', lex_acc.n + 1, 'p', lex_acc.p + {p}, 's', lex_acc.s + {s}) END)"
     )
 
 

@@ -101,10 +101,8 @@ def start_loader(
     measurement: str = config.MEASUREMENT,
     load_time: str | None = None,
 ) -> StreamingQuery:
-    """Scored-post log -> points, rejects, per-batch totals and offset ledger under ``base_dir``."""
-    sink = LoaderSink(
-        f"{base_dir}/points", f"{base_dir}/rejects", f"{base_dir}/ledger", f"{base_dir}/stats", measurement, load_time
-    )
+    """Scored-post log -> points, rejects and per-batch progress under ``base_dir``."""
+    sink = LoaderSink(f"{base_dir}/points", f"{base_dir}/rejects", f"{base_dir}/progress", measurement, load_time)
     writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
@@ -118,8 +116,8 @@ def read_loaded_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_loader_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Processed and failed totals summed over the per-batch reports."""
-    stats = spark.read.parquet(f"{base_dir}/stats")
+    """Processed and failed totals summed over the per-batch progress reports."""
+    stats = spark.read.parquet(f"{base_dir}/progress")
     return stats.agg(F.sum("processed").cast("long").alias("processed"), F.sum("failed").cast("long").alias("failed"))
 
 

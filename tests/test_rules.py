@@ -195,3 +195,24 @@ def test_loader_rules(spark, value, reason, fields):
         r = c[0]
         assert (r["polarity_cat"], r["subjectivity_cat"], r["polarity_val"], r["subjectivity_val"], r["text"]) == fields
         assert r["point_time"] == datetime(2027, 1, 1)
+
+
+def test_inline_and_join_scoring_agree_on_stored_texts(spark, small):
+    words = spark.read.parquet(f"{small}/sentiment_lexicon.parquet")
+    inline = Lexicon.load(words)
+    joined = Lexicon.load(words, inline_max_words=10)
+    assert inline.inline and not joined.inline
+    points = spark.read.parquet(f"{small}/sentiment_points.parquet").select("write_seq", "text")
+    a = score(points, "text", inline).select("write_seq", "polarity_v", "subjectivity_v", "polarity", "subjectivity")
+    b = score(points, "text", joined, key_cols=["write_seq"]).select("write_seq", "polarity_v", "subjectivity_v", "polarity", "subjectivity")
+    assert a.count() == b.count() == points.count()
+    assert a.exceptAll(b).count() == 0
+
+
+def test_hashed_lookup_finds_every_word_of_a_large_lexicon(spark):
+    # A made-up lexicon of 3,000 words built from a rule, larger than any bucket.
+    words = [(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}", (i % 2001) - 1000, i % 1001) for i in range(3000)]
+    lex = Lexicon.load(spark.createDataFrame(words, "word string, polarity int, subjectivity int"))
+    texts = spark.createDataFrame([(i, w) for i, (w, _, _) in enumerate(words)], "id long, text string")
+    got = {r["id"]: (r["polarity_v"], r["subjectivity_v"]) for r in score(texts, "text", lex).collect()}
+    assert got == {i: (p / 1000, s / 1000) for i, (_, p, s) in enumerate(words)}

@@ -67,7 +67,7 @@ def _msg(offset, value, partition=0):
 
 
 def test_loader_sink_is_idempotent_and_skips_redelivered_offsets(spark, scratch):
-    sink = LoaderSink(*(os.path.join(scratch, n) for n in ("points", "rejects", "ledger", "stats")), load_time="2027-01-01T00:00:00Z")
+    sink = LoaderSink(*(os.path.join(scratch, n) for n in ("points", "rejects", "progress")), load_time="2027-01-01T00:00:00Z")
     good = json.dumps({"text": "a", "ts": "2026-01-01T00:00:00.000Z", "polarity_v": 0.5, "polarity": "Positive", "subjectivity_v": 0.1, "subjectivity": "Objective"}).encode()
     first = spark.createDataFrame([_msg(0, good), _msg(1, good), _msg(1, good), _msg(2, b"{bad")], LOG_SCHEMA)
     second = spark.createDataFrame([_msg(2, b"{bad"), _msg(3, good)], LOG_SCHEMA)
@@ -78,7 +78,7 @@ def test_loader_sink_is_idempotent_and_skips_redelivered_offsets(spark, scratch)
     rej = spark.read.parquet(os.path.join(scratch, "rejects")).select("msg_offset", "reason").collect()
     assert sorted(r[0] for r in pts) == [0, 1, 3]
     assert [(r[0], r[1]) for r in rej] == [(2, "not_json")]
-    stats = spark.read.parquet(os.path.join(scratch, "stats")).agg(F.sum("processed"), F.sum("failed")).collect()[0]
+    stats = spark.read.parquet(os.path.join(scratch, "progress")).agg(F.sum("processed"), F.sum("failed")).collect()[0]
     assert tuple(stats) == (3, 1)
 
 
@@ -109,7 +109,7 @@ def test_processor_restart_neither_loses_nor_repeats(spark, scratch, small):
 
 def test_loader_equals_batch_on_messages_with_copies(spark, scratch, odd):
     scored = spark.read.parquet(f"{odd}/scored_topic.parquet")
-    sink = LoaderSink(*(os.path.join(scratch, n) for n in ("points", "rejects", "ledger", "stats")), load_time="2027-01-01T00:00:00Z")
+    sink = LoaderSink(*(os.path.join(scratch, n) for n in ("points", "rejects", "progress")), load_time="2027-01-01T00:00:00Z")
     rows = scored.orderBy("msg_partition", "msg_offset").collect()
     for b, i in enumerate(range(0, len(rows), 400)):
         sink(spark.createDataFrame(rows[i : i + 400], scored.schema), b)
