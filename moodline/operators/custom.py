@@ -10,16 +10,23 @@ labels follow the same thresholds as the built-in scorer.
 
 from __future__ import annotations
 
+import sys
+
 import re
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline import config
 from moodline.functions.scoring import DEFAULT_RULES, ScoringRules, polarity_label, subjectivity_label
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Model = Callable[[pd.Series], pd.DataFrame]
 
 
@@ -61,9 +68,12 @@ class LexiconModel:
         self.entries = entries
 
     @classmethod
-    def from_frame(cls, lexicon: DataFrame) -> "LexiconModel":
-        rows = lexicon.select("word", "polarity", "subjectivity").collect()
-        return cls({r["word"]: (int(r["polarity"]), int(r["subjectivity"])) for r in rows})
+    def from_frame(cls, lexicon: DataFrame, max_words: int = config.INLINE_LEXICON_MAX_WORDS) -> "LexiconModel":
+        """Load the lexicon into the model; it travels with every task, so its size is checked."""
+        rows = lexicon.select("word", "polarity", "subjectivity").limit(max_words + 1).collect()
+        if len(rows) > max_words:
+            raise ValueError(f"lexicon has more than {max_words} words; score it with the join path instead")
+        return cls({r["word"]: (int(r["polarity"]), int(r["subjectivity"])) for r in rows if r["word"] is not None})
 
     def score_one(self, text: str, rules: ScoringRules = DEFAULT_RULES) -> tuple[float, float]:
         toks = _TOKEN.findall(text.lower())

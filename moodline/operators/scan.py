@@ -18,13 +18,20 @@ range partitioning itself.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NONE = np.iinfo(np.int64).min
 
 
@@ -59,6 +66,19 @@ def _scan_partition(batches, value: str, out: str):
         yield res
 
 
+def _partition_max(batches):
+    """One row per range: its id and the greatest value in it."""
+    best, rid = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        rid = int(pdf["__range"].iloc[0])
+        top = int(pdf["__v"].max())
+        best = top if best is None else max(best, top)
+    if rid is not None:
+        yield pd.DataFrame({"__range": [rid], "__max": [best]}, dtype="int64").astype({"__range": "int32"})
+
+
 def running_max_before(
     df: DataFrame,
     order: list[str],
@@ -73,7 +93,9 @@ def running_max_before(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     micros = df.withColumn("__v", F.unix_micros(F.col(value)))
     ranged = _ranged(micros, order, n)
-    maxima = ranged.groupBy("__range").agg(F.max("__v").alias("__max"))
+    # The maxima read every column of the ranged rows, like the scan below,
+    # so both branches share one range shuffle (Spark reuses the exchange).
+    maxima = ranged.mapInPandas(_partition_max, "__range INT, __max BIGINT")
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select("__range", F.max("__max").over(before).alias("__carry"))
     # One row per range partition: the broadcast is bounded by the partition count.

@@ -15,7 +15,9 @@ POINT_OUTPUT = ["measurement", "point_time", "polarity_cat", "subjectivity_cat",
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.spread(tables.scored_topic(spark, tables_dir))
+    # The loader first collapses redelivered copies by message identity; that
+    # shuffle already spreads the messages over all cores.
+    return tables.scored_topic(spark, tables_dir)
 
 
 def scored_topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
