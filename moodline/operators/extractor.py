@@ -151,3 +151,23 @@ def encode_raw_post(posts: DataFrame) -> DataFrame:
     value = F.to_json(F.struct("text", "created_at"), {"ignoreNullFields": "false"})
     keep = [c for c in posts.columns if c not in ("text", "created_at")]
     return posts.select(*keep, F.lit(None).cast("binary").alias("key"), F.encode(value, "UTF-8").alias("value"))
+
+
+def author_activity(
+    lines: DataFrame,
+    keyword: str = config.KEYWORD,
+    language: str = config.LANGUAGE,
+    collection: str = config.POST_COLLECTION,
+) -> DataFrame:
+    """Per author (did): landed lines, distinct lines, and posts the extractor kept.
+
+    A line repeated verbatim counts in ``lines`` each time but once in
+    ``distinct_lines``; an author whose lines are mostly repeats is replaying
+    or posting automated updates. Lines without a string did are left out.
+    """
+    decoded = decode_feed(lines.select("line")).where(F.col("did").isNotNull())
+    return decoded.groupBy("did").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("line").alias("distinct_lines"),
+        F.count_if(keep_condition(keyword, language, collection)).alias("kept_posts"),
+    )

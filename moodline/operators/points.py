@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from moodline import config
 from moodline.functions.scoring import Lexicon, polarity_label, score, subjectivity_label
-from moodline.functions.text import tokens
+from moodline.functions.jsonval import sql_literal
+from moodline.functions.text import TOKEN_PATTERN, tokens
 from moodline.functions.timeutil import utc_day
 from moodline.operators.joins import join_small
 from moodline.operators.topk import top_k_per_group
 from moodline.sources.tables import POINT_COLUMNS
 
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+_TOKENS_SQL = f"regexp_extract_all(lower(coalesce(text, '')), {sql_literal(TOKEN_PATTERN)}, 0)"
 
 
 def parse_instant(value: str) -> datetime:
@@ -202,13 +204,24 @@ def post_search(points: DataFrame, terms: list[str], polarity: str | None = None
     return out.where(_term_filter(F.col("text"), terms))
 
 
+POINT_IDENTITY = ["measurement", "polarity_cat", "subjectivity_cat", "point_time"]
+
+
 def point_upsert(points: DataFrame) -> DataFrame:
-    """One row per (measurement, tags, point_time): the one with the highest write_seq."""
-    identity = ["measurement", "polarity_cat", "subjectivity_cat", "point_time"]
-    latest = points.groupBy(*identity).agg(F.max_by(F.struct(*POINT_COLUMNS), F.col("write_seq")).alias("p"))
+    """One row per (measurement, tags, point_time): the one with the highest write_seq.
+
+    NULL tags are equal to each other, as grouping keys; a hot identity is
+    reduced on each executor before the shuffle (max_by is partial).
+    """
+    latest = points.groupBy(*POINT_IDENTITY).agg(F.max_by(F.struct(*POINT_COLUMNS), F.col("write_seq")).alias("p"))
     return latest.select(*[F.col(f"p.{c}").alias(c) for c in POINT_COLUMNS])
 
 
+def merge_points(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge new writes into a points table by identity: a later write replaces an earlier one."""
+    return point_upsert(existing.select(*POINT_COLUMNS).unionByName(incoming.select(*POINT_COLUMNS)))
+
+
 def expected_labels(points: DataFrame) -> DataFrame:
     return points.withColumn("expected_polarity", polarity_label(F.col("polarity_val"))).withColumn(
         "expected_subjectivity", subjectivity_label(F.col("subjectivity_val"))
@@ -316,9 +329,18 @@ def lexicon_coverage(points: DataFrame, lexicon: Lexicon, measurement: str) -> D
 
 
 def lexicon_hits_per_point(points: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(write_seq, word, hits): lexicon words found in each point's text."""
-    exploded = points.select("write_seq", F.explode(tokens(F.col("text"))).alias("word"))
-    matched = join_small(exploded, lexicon.frame.select("word"), on="word")
+    """(write_seq, word, hits): lexicon words found in each point's text.
+
+    With an inline lexicon only the hits are exploded (most tokens are not
+    lexicon words); otherwise every token is exploded and joined to the
+    lexicon, broadcast when its size allows.
+    """
+    if lexicon.inline:
+        hits = F.expr(f"filter({_TOKENS_SQL}, w -> {lexicon.lookup_sql('w')} IS NOT NULL)")
+        matched = points.select("write_seq", F.explode(hits).alias("word"))
+    else:
+        exploded = points.select("write_seq", F.explode(tokens(F.col("text"))).alias("word"))
+        matched = join_small(exploded, lexicon.frame.select("word"), on="word")
     return matched.groupBy("write_seq", "word").agg(F.count(F.lit(1)).alias("hits"))
 
 

@@ -36,6 +36,11 @@ def feed_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extractor.feed_language_mix(tables.spread(tables.feed_lines(spark, tables_dir)))
 
 
+def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, distinct lines and kept posts per feed author, to spot floods and replays."""
+    return extractor.author_activity(tables.spread(tables.feed_lines(spark, tables_dir)))
+
+
 def text_preview(spark: SparkSession, tables_dir: str, length: int = 40) -> DataFrame:
     """The progress preview printed for each post the extractor sends."""
     return extractor.text_previews(extract_feed_posts(spark, tables_dir), length)

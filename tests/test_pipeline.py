@@ -239,3 +239,17 @@ def test_arrival_lag_quantiles_within_rank_error(spark, tables_dir):
             exact = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(lags) if abs(v - got[day][col]) < 1e-6]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + 1e-9, (day, col)
+
+
+def test_author_activity(spark, tables_dir):
+    got = {r["did"]: (r["lines"], r["distinct_lines"], r["kept_posts"]) for r in extractor.author_activity(spark, tables_dir).collect()}
+    want: dict[str, list] = {}
+    for r in ref.rows(tables_dir, "feed_lines"):
+        e = ref.feed_event(r["line"])
+        if e is None or e["did"] is None:
+            continue
+        slot = want.setdefault(e["did"], [0, set(), 0])
+        slot[0] += 1
+        slot[1].add(r["line"])
+        slot[2] += ref.drop_reason(r["line"]) == "kept"
+    assert got == {k: (v[0], len(v[1]), v[2]) for k, v in want.items()}

@@ -216,3 +216,12 @@ def test_hashed_lookup_finds_every_word_of_a_large_lexicon(spark):
     texts = spark.createDataFrame([(i, w) for i, (w, _, _) in enumerate(words)], "id long, text string")
     got = {r["id"]: (r["polarity_v"], r["subjectivity_v"]) for r in score(texts, "text", lex).collect()}
     assert got == {i: (p / 1000, s / 1000) for i, (_, p, s) in enumerate(words)}
+
+
+def test_lexicon_hits_keep_apostrophe_tokens(spark):
+    from moodline.operators.points import lexicon_hit_counts
+
+    lex = Lexicon.load(spark.createDataFrame([("don't", -100, 100), ("good", 600, 500)], "word string, polarity int, subjectivity int"))
+    pts = spark.createDataFrame([(1, "Don't stop, good GOOD"), (2, "dont good")], "write_seq long, text string")
+    got = {r["word"]: (r["hits"], r["points"]) for r in lexicon_hit_counts(pts, lex).collect()}
+    assert got == {"don't": (1, 1), "good": (3, 2)}
