@@ -77,6 +77,21 @@ def keep_condition(
     )
 
 
+def may_be_kept(line: Column, keyword: str = config.KEYWORD, collection: str = config.POST_COLLECTION) -> Column:
+    """A cheap test on the raw line that every kept line passes.
+
+    JSON can write a letter of the text or of the collection name only as
+    itself or as a ``\\u`` escape. So a line whose text mentions the keyword
+    contains the lower-cased keyword in its lower-cased raw form, or some
+    ``\\u`` escape; likewise for the collection name. Lines failing this
+    test are skipped before the (far costlier) JSON parse.
+    """
+    escaped = F.contains(line, F.lit("\\u"))
+    return escaped | (
+        F.contains(F.lower(line), F.lit(keyword.lower())) & F.contains(line, F.lit(collection))
+    )
+
+
 FEED_SCAN_COLUMNS = ["line_id", "received_at", "parsed", "did", "kind", "operation", "collection", "created_at", "text", "langs"]
 
 
@@ -97,7 +112,8 @@ def extract_posts(
     than the raw line pass through untouched.
     """
     passthrough = [c for c in lines.columns if c not in ("line", "received_at")]
-    decoded = decode_feed(lines)
+    candidates = lines.where(may_be_kept(F.col("line"), keyword, collection))
+    decoded = decode_feed(candidates)
     kept = decoded.where(keep_condition(keyword, language, collection))
     return kept.select(*passthrough, "text", "created_at")
 

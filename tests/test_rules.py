@@ -225,3 +225,14 @@ def test_lexicon_hits_keep_apostrophe_tokens(spark):
     pts = spark.createDataFrame([(1, "Don't stop, good GOOD"), (2, "dont good")], "write_seq long, text string")
     got = {r["word"]: (r["hits"], r["points"]) for r in lexicon_hit_counts(pts, lex).collect()}
     assert got == {"don't": (1, 1), "good": (3, 2)}
+
+
+def test_escaped_keyword_and_collection_are_still_found(spark):
+    # Made-up events whose keyword or collection name is written with JSON escapes.
+    lines = [
+        '{"kind":"commit","commit":{"operation":"create","collection":"app.bsky.feed.post","record":{"text":"\\u004eBA tonight","langs":["en"]}}}',
+        '{"kind":"commit","commit":{"operation":"create","collection":"app.bsky.feed.p\\u006fst","record":{"text":"nba","langs":["en"]}}}',
+        '{"kind":"commit","commit":{"operation":"create","collection":"app.bsky.feed.post","record":{"text":"tennis","langs":["en"]}}}',
+    ]
+    kept = {r["line_id"]: r["text"] for r in extractor.extract_posts(_feed(spark, lines)).collect()}
+    assert kept == {0: "NBA tonight", 1: "nba"}
