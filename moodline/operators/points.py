@@ -54,10 +54,19 @@ def of_series(points: DataFrame, measurement: str | None) -> DataFrame:
 
 
 def in_lookback(points: DataFrame, now: str, lookback: str) -> DataFrame:
-    """Points with now - lookback <= point_time < now (literal bounds reach the scan)."""
+    """Points with now - lookback <= point_time < now (literal bounds reach the scan).
+
+    On a point store partitioned by UTC ``day`` the matching days are also
+    selected explicitly, so only their folders are listed and read.
+    """
     end = parse_instant(now)
     start = end - parse_duration(lookback)
-    return points.where((F.col("point_time") >= F.lit(start)) & (F.col("point_time") < F.lit(end)))
+    out = points
+    if "day" in points.columns:
+        first = start.astimezone(timezone.utc).date()
+        last = (end - timedelta(microseconds=1)).astimezone(timezone.utc).date()
+        out = out.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
+    return out.where((F.col("point_time") >= F.lit(start)) & (F.col("point_time") < F.lit(end)))
 
 
 def recent_points(points: DataFrame, now: str, lookback: str = "1 hour") -> DataFrame:

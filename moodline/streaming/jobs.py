@@ -322,3 +322,36 @@ class WatermarkDropCounter(StreamingQueryListener):
         with self._lock:
             per = self.batches.get(query_id, {})
             return len(per), sum(v[0] for v in per.values()), sum(v[1] for v in per.values())
+
+
+def run_pipeline(
+    messages: DataFrame,
+    lexicon: Lexicon,
+    checkpoint: str,
+    output: str = "files",
+    path: str | None = None,
+    kafka_servers: str | None = None,
+    kafka_topic: str | None = None,
+    trigger: dict | None = None,
+    clock: str | None = None,
+) -> StreamingQuery:
+    """The processor end to end: read, parse, clean, score, encode, write.
+
+    ``output`` picks the sink: "files" (scored folder at ``path``), "kafka"
+    (topic ``kafka_topic``) or "console" (print each micro-batch).
+    """
+    from moodline.streaming.sinks import to_console, to_kafka
+
+    if output == "files":
+        if path is None:
+            raise ValueError("the files output needs a path")
+        return start_processor(messages, lexicon, path, checkpoint, trigger, clock)
+    scored = processor.process_raw_posts(messages, lexicon, clock)
+    encoded = processor.encode_scored(scored).withColumn("key", F.lit(None).cast("binary"))
+    if output == "kafka":
+        if not (kafka_servers and kafka_topic):
+            raise ValueError("the kafka output needs servers and a topic")
+        return to_kafka(encoded, kafka_servers, kafka_topic, checkpoint, trigger)
+    if output == "console":
+        return to_console(encoded.select(F.col("value").cast("string").alias("value")))
+    raise ValueError(f"unknown output {output!r}")

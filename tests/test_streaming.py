@@ -117,3 +117,18 @@ def test_loader_equals_batch_on_messages_with_copies(spark, scratch, odd):
     want = loader.load_points(scored, load_time="2027-01-01T00:00:00Z")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_lookback_prunes_day_partitions_of_the_point_store(spark, scratch, small):
+    from moodline.functions.timeutil import utc_day
+    from moodline.operators.points import recent_points
+
+    store = os.path.join(scratch, "points")
+    pts = spark.read.parquet(f"{small}/sentiment_points.parquet")
+    pts.withColumn("day", utc_day(F.col("point_time"))).write.partitionBy("day").parquet(store)
+    stored = spark.read.parquet(store)
+    got = recent_points(stored, "2026-12-26T00:00:00Z", "1 hour")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    want = recent_points(pts, "2026-12-26T00:00:00Z", "1 hour")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
