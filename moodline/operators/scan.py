@@ -66,19 +66,6 @@ def _scan_partition(batches, value: str, out: str):
         yield res
 
 
-def _partition_max(batches):
-    """One row per range: its id and the greatest value in it."""
-    best, rid = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        rid = int(pdf["__range"].iloc[0])
-        top = int(pdf["__v"].max())
-        best = top if best is None else max(best, top)
-    if rid is not None:
-        yield pd.DataFrame({"__range": [rid], "__max": [best]}, dtype="int64").astype({"__range": "int32"})
-
-
 def running_max_before(
     df: DataFrame,
     order: list[str],
@@ -94,8 +81,13 @@ def running_max_before(
     micros = df.withColumn("__v", F.unix_micros(F.col(value)))
     ranged = _ranged(micros, order, n)
     # The maxima read every column of the ranged rows, like the scan below,
-    # so both branches share one range shuffle (Spark reuses the exchange).
-    maxima = ranged.mapInPandas(_partition_max, "__range INT, __max BIGINT")
+    # so column pruning leaves both branches identical and Spark runs the
+    # range shuffle once and reuses it. The value leads the struct, so the
+    # greatest struct carries the greatest value.
+    rest = [c for c in ranged.columns if c not in ("__v", "__range")]
+    maxima = ranged.groupBy("__range").agg(F.max(F.struct("__v", *rest)).alias("__m")).select(
+        "__range", F.col("__m.__v").alias("__max")
+    )
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select("__range", F.max("__max").over(before).alias("__carry"))
     # One row per range partition: the broadcast is bounded by the partition count.
