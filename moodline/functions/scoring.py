@@ -277,8 +277,3 @@ def _score_by_join(
     out = df.join(sums, on=key_cols, how="left")
     out = _with_labels(out, "coalesce(__n, 0L)", "coalesce(__p, 0L)", "coalesce(__s, 0L)", rules.scale)
     return out.drop("__n", "__p", "__s")
-
-
-def has_lexicon_hit(tok: Column, lexicon: Lexicon) -> Column:
-    """True when some token of the array is a lexicon word (inline lexicons)."""
-    return F.arrays_overlap(F.array_distinct(tok), lexicon.words()) == F.lit(True)

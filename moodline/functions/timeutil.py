@@ -13,12 +13,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def floor_time(ts: Column, micros: int) -> Column:
-    """Start of the epoch-aligned bucket of ``micros`` microseconds holding ``ts``."""
-    us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(micros)))
-
-
 def truncate_to_millis(ts: Column) -> Column:
     """Cut a timestamp down to whole milliseconds (towards the past)."""
     return F.timestamp_millis(F.floor(F.unix_micros(ts) / F.lit(1000)).cast("long"))

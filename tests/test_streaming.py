@@ -132,3 +132,28 @@ def test_lookback_prunes_day_partitions_of_the_point_store(spark, scratch, small
     assert "PartitionFilters: [isnotnull(day" in plan
     want = recent_points(pts, "2026-12-26T00:00:00Z", "1 hour")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_merge_points_lets_the_later_write_win(spark):
+    from moodline.operators.points import merge_points
+
+    t = datetime(2026, 1, 1, 12)
+    old = spark.createDataFrame([_point(1, t), (2, t, "feed_post", t, None, "Objective", 0.0, 0.0, "a")], POINT_SCHEMA)
+    new = spark.createDataFrame([(3, t, "feed_post", t, "Positive", "Objective", 0.9, 0.2, "b"), (4, t, "feed_post", t, None, "Objective", 0.0, 0.1, "c")], POINT_SCHEMA)
+    merged = {r["write_seq"]: r["text"] for r in merge_points(old, new).collect()}
+    assert merged == {3: "b", 4: "c"}
+
+
+def test_pipeline_runner_writes_scored_files(spark, scratch, small):
+    raw = spark.read.parquet(f"{small}/raw_topic.parquet")
+    landing = os.path.join(scratch, "raw")
+    raw.write.parquet(landing)
+    lexicon = Lexicon.load(spark.read.parquet(f"{small}/sentiment_lexicon.parquet"))
+    out = os.path.join(scratch, "scored")
+    q = jobs.run_pipeline(
+        sources.log_stream(spark, landing), lexicon, os.path.join(scratch, "ckpt"), "files", out,
+        trigger={"availableNow": True}, clock="2027-01-01T00:00:00Z",
+    )
+    q.awaitTermination()
+    values = spark.read.parquet(out).select(F.col("value").cast("string")).collect()
+    assert values and all(json.loads(v[0]).keys() <= {"text", "ts", "polarity_v", "polarity", "subjectivity_v", "subjectivity"} for v in values)
