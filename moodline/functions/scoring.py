@@ -20,9 +20,10 @@ reliable, which floating-point averages are not.
 
 Two physical paths compute the same numbers:
 
-* ``inline``: the lexicon is compiled into a literal map and every post is
-  scored by higher-order array functions -- no shuffle, no Python, and the
-  same expression works on batch and streaming DataFrames;
+* ``inline``: the lexicon is compiled into literal maps, bucketed by the
+  hash of the word, and every post is scored by higher-order array
+  functions -- no shuffle, no Python, constant-time lookups, and the same
+  expression works on batch and streaming DataFrames;
 * ``join``: tokens are exploded with their two predecessors, joined to the
   lexicon and summed per post key -- for lexicons too large to inline.
 """
