@@ -13,7 +13,8 @@ def plan_text(df) -> str:
 
 def test_processor_is_one_narrow_jvm_stage(spark, small):
     plan = plan_text(processor.score_raw_topic(spark, small))
-    assert "Exchange" not in plan.replace("RoundRobinPartitioning", "") or "RoundRobinPartitioning" in plan
+    # The only exchange spreads a one-task scan over the cores; nothing else shuffles.
+    assert plan.count("Exchange") == plan.count("RoundRobinPartitioning")
     assert "EvalPython" not in plan
     # The message is parsed once per row, not once per use of its fields.
     assert len(re.findall(r"from_json\(", plan)) <= 2
