@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from datetime import timezone
@@ -253,3 +254,86 @@ def test_author_activity(spark, tables_dir):
         slot[1].add(r["line"])
         slot[2] += ref.drop_reason(r["line"]) == "kept"
     assert got == {k: (v[0], len(v[1]), v[2]) for k, v in want.items()}
+
+
+def test_scored_topic_scan(spark, tables_dir):
+    got = {(r["msg_partition"], r["msg_offset"]): r for r in loader.scored_topic_scan(spark, tables_dir).collect()}
+    seen = {(m["msg_partition"], m["msg_offset"]): m["msg_value"] for m in ref.rows(tables_dir, "scored_topic")}
+    assert set(got) == set(seen)
+    for key, value in seen.items():
+        g = got[key]
+        obj = None
+        if value is not None:
+            try:
+                parsed = json.loads(value.decode("utf-8"))
+                obj = parsed if isinstance(parsed, dict) else None
+            except (UnicodeDecodeError, ValueError):
+                obj = None
+        assert g["is_object"] == (obj is not None), key
+        obj = obj or {}
+        for field in ("text", "ts", "polarity", "subjectivity"):
+            assert g[field] == ref.json_text(obj.get(field)), (key, field)
+        for field in ("polarity_v", "subjectivity_v"):
+            v = obj.get(field)
+            want = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+            assert g[field] == want, (key, field)
+
+
+def test_feed_sentiment_per_minute(spark, tables_dir):
+    lexicon = ref.lexicon_of(tables_dir)
+    windows: dict = {}
+    for r in ref.rows(tables_dir, "feed_lines"):
+        if ref.drop_reason(r["line"]) != "kept":
+            continue
+        e = ref.feed_event(r["line"])
+        cleaned = ref.clean(e["text"])
+        if cleaned == "":
+            continue
+        p, s = ref.score(cleaned, lexicon)
+        ts = ref.parse_time(e["created_at"]) or ref.CLOCK
+        start = ts.replace(second=0, microsecond=0)
+        windows.setdefault(start, []).append((p, s))
+    got = {_utc(r["window_start"]): (r["posts"], r["avg_polarity"], r["avg_subjectivity"]) for r in loader.feed_sentiment_per_minute(spark, tables_dir).collect()}
+    assert set(got) == set(windows)
+    for start, scores in windows.items():
+        n, ap, asub = got[start]
+        assert n == len(scores)
+        assert ap == pytest.approx(sum(p for p, _ in scores) / n, abs=1e-12)
+        assert asub == pytest.approx(sum(s for _, s in scores) / n, abs=1e-12)
+
+
+def test_rescore_points(spark, tables_dir):
+    from moodline.plans import dashboard
+
+    lexicon = ref.lexicon_of(tables_dir)
+    want = {}
+    for r in ref.rows(tables_dir, "sentiment_points"):
+        p, s = ref.score(r["text"] or "", lexicon)
+        lp, ls = ref.polarity_label(p), ref.subjectivity_label(s)
+        if lp != r["polarity_cat"] or ls != r["subjectivity_cat"]:
+            want[r["write_seq"]] = (lp, ls, p, s)
+    got = {r["write_seq"]: (r["new_polarity"], r["new_subjectivity"], r["new_polarity_v"], r["new_subjectivity_v"]) for r in dashboard.rescore_points(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_approximate_daily_figures_stay_within_their_bounds(spark, tables_dir):
+    from moodline.plans import dashboard
+
+    per_day: dict = {}
+    for r in ref.rows(tables_dir, "sentiment_points"):
+        if r["measurement"] != "feed_post":
+            continue
+        per_day.setdefault(r["point_time"].astimezone(timezone.utc).date(), []).append(r)
+    distinct = {r["day"]: r for r in dashboard.approx_distinct_texts(spark, tables_dir).collect()}
+    quantiles = {r["day"]: r for r in dashboard.approx_polarity_quantiles(spark, tables_dir).collect()}
+    assert set(distinct) == set(per_day) == set(quantiles)
+    for day, pts in per_day.items():
+        exact = len({p["text"] for p in pts})
+        assert distinct[day]["posts"] == len(pts) == quantiles[day]["posts"]
+        assert abs(distinct[day]["distinct_texts"] - exact) <= 0.05 * exact
+        values = sorted(p["polarity_val"] for p in pts)
+        n = len(values)
+        for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
+            target = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == quantiles[day][col]]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (day, col)
