@@ -61,7 +61,7 @@ class LexiconModel:
 
     It follows the same rules as the built-in expression scorer and serves
     to check that a model plugged in through ``score_with_model`` reproduces
-    the contract of scores and labels.
+    the rules of scores and labels.
     """
 
     def __init__(self, entries: dict[str, tuple[int, int]]):

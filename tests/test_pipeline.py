@@ -10,7 +10,7 @@ from datetime import timezone
 import pytest
 
 from moodline.plans import extractor, loader, processor, rawlog
-from tests import reference as ref
+from tests import expected as ref
 
 
 def _utc(ts):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from moodline.functions.scoring import Lexicon, score
 from moodline.operators import loader
-from tests import reference as ref
+from tests import expected as ref
 
 WORDS = {"great": (800, 750), "good": (600, 500), "bad": (-600, 500), "awful": (-1000, 1000), "meh": (0, 1000), "ok": (1, 3)}
 VOCAB = list(WORDS) + ["very", "not", "no", "never", "game", "Great", "VERY", "don't", "x"]
