@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline import config
-from moodline.functions.text import preview
+from moodline.functions.text import preview, tokens
 from moodline.sources.feed import decode_feed
 
 DROP_REASONS = [
@@ -187,3 +187,36 @@ def author_activity(
         F.count_distinct("line").alias("distinct_lines"),
         F.count_if(keep_condition(keyword, language, collection)).alias("kept_posts"),
     )
+
+
+def keyword_matches(
+    lines: DataFrame,
+    keyword: str = config.KEYWORD,
+    language: str = config.LANGUAGE,
+    collection: str = config.POST_COLLECTION,
+) -> DataFrame:
+    """How the keyword occurs in the posts the extractor keeps.
+
+    The extractor matches the keyword as a case-insensitive substring, which
+    also admits it inside longer words ('unbalanced') and inside URLs. Each
+    kept post gets the first kind that applies: 'hashtag' (#keyword as a
+    whole tag), 'word' (a token equal to the keyword), 'url' (inside an
+    http link), else 'inside_word'. One row per kind: match_kind, posts.
+    """
+    kw = keyword.lower()
+    text = F.lower(F.col("text"))
+    tag = F.regexp_like(text, F.lit(f"(^|[^a-z0-9_])#{_regex_quote(kw)}($|[^a-z0-9_])"))
+    word = F.array_contains(tokens(F.col("text")), F.lit(kw))
+    url = F.regexp_like(text, F.lit(f"http\\S*{_regex_quote(kw)}"))
+    kind = (
+        F.when(tag, F.lit("hashtag"))
+        .when(word, F.lit("word"))
+        .when(url, F.lit("url"))
+        .otherwise(F.lit("inside_word"))
+    )
+    posts = extract_posts(lines, keyword, language, collection)
+    return posts.groupBy(kind.alias("match_kind")).agg(F.count(F.lit(1)).alias("posts"))
+
+
+def _regex_quote(value: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in value)

@@ -41,6 +41,11 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extractor.author_activity(tables.spread(tables.feed_lines(spark, tables_dir)))
 
 
+def keyword_matches(spark: SparkSession, tables_dir: str, keyword: str = config.KEYWORD) -> DataFrame:
+    """Kept posts by how the keyword occurs: hashtag, whole word, inside a URL or inside a word."""
+    return extractor.keyword_matches(tables.spread(tables.feed_lines(spark, tables_dir)), keyword)
+
+
 def text_preview(spark: SparkSession, tables_dir: str, length: int = 40) -> DataFrame:
     """The progress preview printed for each post the extractor sends."""
     return extractor.text_previews(extract_feed_posts(spark, tables_dir), length)

@@ -337,3 +337,23 @@ def test_approximate_daily_figures_stay_within_their_bounds(spark, tables_dir):
             target = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == quantiles[day][col]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (day, col)
+
+
+def test_keyword_matches(spark, tables_dir):
+    import re
+
+    want: Counter = Counter()
+    for r in ref.rows(tables_dir, "feed_lines"):
+        if ref.drop_reason(r["line"]) != "kept":
+            continue
+        text = ref.feed_event(r["line"])["text"].lower()
+        if re.search(r"(^|[^a-z0-9_])#nba($|[^a-z0-9_])", text):
+            want["hashtag"] += 1
+        elif "nba" in ref.tokens(text):
+            want["word"] += 1
+        elif re.search(r"http[^ \t\n\x0b\f\r]*nba", text):
+            want["url"] += 1
+        else:
+            want["inside_word"] += 1
+    got = {r["match_kind"]: r["posts"] for r in extractor.keyword_matches(spark, tables_dir).collect()}
+    assert got == dict(want)
