@@ -12,7 +12,12 @@ def shared_dir(spark: SparkSession) -> str:
     streaming jobs keep their checkpoints and outputs below it, so that a
     lost executor or a restarted driver finds them again.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path.rstrip("/")

@@ -51,8 +51,13 @@ def spread(df: DataFrame) -> DataFrame:
     redistributing its rows lets the per-row work that follows (JSON
     decoding, scoring) use every core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect) keep the scan as it is.
+        return df
+    if scan_tasks < cores:
         return df.repartition(cores)
     return df
 
