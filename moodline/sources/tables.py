@@ -86,3 +86,19 @@ def points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LEXICON)
+
+
+def landed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Feed events landed as JSON-lines text files, one event per line.
+
+    Each row carries the raw ``line``, the file it came from and the file's
+    modification time as ``received_at``; every extractor operator takes
+    this shape as it takes the ``feed_lines`` table.
+    """
+    from pyspark.sql import functions as F
+
+    return spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )

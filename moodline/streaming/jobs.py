@@ -295,12 +295,17 @@ def start_late_count_window(
 
 
 class WatermarkDropCounter(StreamingQueryListener):
-    """Sums, per query, the input rows and the rows stateful operators dropped
-    as later than the watermark, once per micro-batch."""
+    """Running totals, per query, of micro-batches, input rows and rows that
+    stateful operators dropped as later than the watermark.
+
+    Only totals and the last batch id are kept, so memory stays constant on
+    a stream that runs for months; a progress event of a batch already
+    counted is ignored.
+    """
 
     def __init__(self):
         self._lock = threading.Lock()
-        self.batches: dict[str, dict[int, tuple[int, int]]] = {}
+        self._totals: dict[str, tuple[int, int, int, int]] = {}
 
     def onQueryStarted(self, event):
         pass
@@ -308,8 +313,11 @@ class WatermarkDropCounter(StreamingQueryListener):
     def onQueryProgress(self, event):
         p = event.progress
         dropped = sum(int(op.numRowsDroppedByWatermark) for op in p.stateOperators)
+        key = str(p.id)
         with self._lock:
-            self.batches.setdefault(str(p.id), {})[int(p.batchId)] = (int(p.numInputRows), dropped)
+            last, batches, rows, drops = self._totals.get(key, (-1, 0, 0, 0))
+            if int(p.batchId) > last:
+                self._totals[key] = (int(p.batchId), batches + 1, rows + int(p.numInputRows), drops + dropped)
 
     def onQueryIdle(self, event):
         pass
@@ -320,8 +328,8 @@ class WatermarkDropCounter(StreamingQueryListener):
     def totals(self, query_id: str) -> tuple[int, int, int]:
         """(micro-batches, input rows, dropped rows) seen for one query."""
         with self._lock:
-            per = self.batches.get(query_id, {})
-            return len(per), sum(v[0] for v in per.values()), sum(v[1] for v in per.values())
+            _, batches, rows, drops = self._totals.get(query_id, (-1, 0, 0, 0))
+            return batches, rows, drops
 
 
 def run_pipeline(

@@ -20,6 +20,18 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return landed_stream(spark, path, FEED_LINES, files_per_batch)
 
 
+def text_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """New JSON-lines text files of feed events, one event per line (see ``tables.landed_text``)."""
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
 def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed message-log files (raw or scored posts share one schema)."""
     return landed_stream(spark, path, RAW_TOPIC, files_per_batch)

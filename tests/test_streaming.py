@@ -173,3 +173,23 @@ def test_batch_loader_rerun_leaves_the_tables_unchanged(spark, scratch, odd):
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
     stats = read_loader_stats(spark, out).collect()[0]
     assert (stats["processed"], stats["failed"]) == (want.count(), read_loaded_rejects(spark, out).count())
+
+
+def test_json_lines_text_feed_batch_and_stream(spark, scratch, small):
+    from moodline.operators import extractor
+    from moodline.sources import tables
+
+    folder = os.path.join(scratch, "feed_text")
+    os.makedirs(folder)
+    lines = [r["line"] for r in spark.read.parquet(f"{small}/feed_lines.parquet").orderBy("line_id").collect()]
+    with open(os.path.join(folder, "part-0.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(line.replace("\n", " ") for line in lines) + "\n")
+    batch = extractor.extract_posts(tables.landed_text(spark, folder))
+    assert batch.columns == ["source_file", "text", "created_at"]
+    want = extractor.extract_posts(spark.read.parquet(f"{small}/feed_lines.parquet")).select("text", "created_at")
+    assert batch.select("text", "created_at").exceptAll(want).count() == 0
+    assert want.exceptAll(batch.select("text", "created_at")).count() == 0
+    out = os.path.join(scratch, "raw_posts")
+    q = jobs.start_extractor(sources.text_feed_stream(spark, folder), out, os.path.join(scratch, "ckpt"), {"availableNow": True})
+    q.awaitTermination()
+    assert spark.read.parquet(out).count() == want.count()
