@@ -37,3 +37,14 @@ def test_series_filter_and_pruning_reach_the_scan(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "EqualTo(measurement,feed_post)" in scan
     assert "ReadSchema: struct<measurement:string,polarity_cat:string>" in scan
+
+
+def test_command_line_writes_a_job_result(spark, small, scratch):
+    import os
+
+    from moodline.__main__ import available_jobs, main
+
+    assert {"sentiment_per_minute", "late_arrivals", "run_loader", "feed_scan"} <= set(available_jobs())
+    out = os.path.join(scratch, "counts")
+    main(["category_counts", "--tables", small, "--out", out])
+    assert spark.read.parquet(out).count() == dashboard.category_counts(spark, small).count()
