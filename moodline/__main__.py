@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     result = fn(spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

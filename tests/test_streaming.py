@@ -159,14 +159,17 @@ def test_pipeline_runner_writes_scored_files(spark, scratch, small):
     assert values and all(json.loads(v[0]).keys() <= {"text", "ts", "polarity_v", "polarity", "subjectivity_v", "subjectivity"} for v in values)
 
 
-def test_batch_loader_rerun_leaves_the_tables_unchanged(spark, scratch, odd):
+def test_batch_loader_refuses_to_load_twice_into_one_folder(spark, scratch, odd):
     from moodline.plans import jobs as batch_jobs
     from moodline.streaming.jobs import read_loaded_points, read_loaded_rejects, read_loader_stats
 
+    import pytest
+
     out = os.path.join(scratch, "store")
     batch_jobs.run_loader(spark, odd, out, load_time="2027-01-01T00:00:00Z")
     first = read_loaded_points(spark, out).collect()
-    batch_jobs.run_loader(spark, odd, out, load_time="2027-01-01T00:00:00Z")
+    with pytest.raises(FileExistsError):
+        batch_jobs.run_loader(spark, odd, out, load_time="2027-01-01T00:00:00Z")
     again = read_loaded_points(spark, out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
     want = loader.load_points(spark.read.parquet(f"{odd}/scored_topic.parquet"), load_time="2027-01-01T00:00:00Z")
