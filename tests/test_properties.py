@@ -61,3 +61,42 @@ def test_every_message_is_a_point_or_a_reject(spark, batch):
         assert classified[i] == ref.loader_row(value)[0], value
     stats = loader.load_stats(df).collect()[0]
     assert stats["processed"] + stats["failed"] == len(batch)
+
+
+def _two(lo, hi):
+    return st.integers(lo, hi).map(lambda v: f"{v:02d}")
+
+
+time_strings = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone: f"{y}-{mo}-{d}{sep}{h}:{mi}:{s}{frac}{zone}" if sep else f"{y}-{mo}-{d}{zone}",
+    st.integers(1000, 9999).map(str),
+    _two(0, 13),
+    _two(0, 32),
+    st.sampled_from(["T", " ", "", "t", "  "]),
+    _two(0, 24),
+    _two(0, 60),
+    _two(0, 60),
+    st.one_of(st.just(""), st.integers(1, 10).flatmap(lambda n: st.text("0123456789", min_size=n, max_size=n).map(lambda t: "." + t))),
+    st.sampled_from(["", "Z", "+02:00", "-08:00", "+14:00", "+5:30", "z", "UTC", "+0200"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(time_strings, min_size=1, max_size=60))
+def test_event_time_grammar_matches_plain_parser(spark, batch):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from moodline.functions.timeparse import parse_event_time
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "id long, s string")
+    got = {r["id"]: r["us"] for r in df.select("id", F.unix_micros(parse_event_time("s")).alias("us")).collect()}
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    for i, text in enumerate(batch):
+        want = ref.parse_time(text)
+        want_us = None
+        if want is not None:
+            delta = want - epoch
+            want_us = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+        assert got[i] == want_us, text
