@@ -236,3 +236,22 @@ def test_escaped_keyword_and_collection_are_still_found(spark):
     ]
     kept = {r["line_id"]: r["text"] for r in extractor.extract_posts(_feed(spark, lines)).collect()}
     assert kept == {0: "NBA tonight", 1: "nba"}
+
+
+def test_empty_lexicon_scores_every_post_neutral(spark):
+    lex = Lexicon.load(spark.createDataFrame([], "word string, polarity int, subjectivity int"))
+    df = spark.createDataFrame([(1, "great game"), (2, "")], "id long, text string")
+    got = {r["id"]: (r["polarity_v"], r["subjectivity_v"], r["polarity"], r["subjectivity"]) for r in score(df, "text", lex).collect()}
+    assert got == {1: (0.0, 0.0, "Neutral", "Objective"), 2: (0.0, 0.0, "Neutral", "Objective")}
+
+
+def test_lexicon_usage_jobs_agree_on_both_lexicon_paths(spark, small):
+    from moodline.operators.points import lexicon_coverage, lexicon_hit_counts
+
+    words = spark.read.parquet(f"{small}/sentiment_lexicon.parquet")
+    points = spark.read.parquet(f"{small}/sentiment_points.parquet")
+    inline, joined = Lexicon.load(words), Lexicon.load(words, inline_max_words=10)
+    for job in (lambda lex: lexicon_hit_counts(points, lex), lambda lex: lexicon_coverage(points, lex, "feed_post")):
+        a, b = job(inline), job(joined)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0
