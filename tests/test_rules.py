@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodline.functions.scoring import Lexicon, score
-from moodline.functions.text import clean_text
 from moodline.functions.timeparse import parse_event_time
 from moodline.operators import extractor, loader, processor
 
