@@ -79,9 +79,13 @@ def start_processor(
     """Raw-post log -> scored posts with their encoded message in ``out_dir``.
 
     The watermark of 10 seconds on ``ts`` is set; nothing stateful follows,
-    so it drops no row.
+    so it drops no row. Each micro-batch reports, in the query progress,
+    ``processor_in.messages`` and ``processor_out.posts`` (messages read,
+    posts kept).
     """
+    messages = messages.observe("processor_in", F.count(F.lit(1)).alias("messages"))
     scored = processor.process_raw_posts(messages, lexicon, clock)
+    scored = scored.observe("processor_out", F.count(F.lit(1)).alias("posts"))
     encoded = processor.encode_scored(scored, keep=scored.columns)
     return _start(_file_sink(encoded, out_dir, checkpoint), trigger)
 
@@ -101,7 +105,12 @@ def start_loader(
     measurement: str = config.MEASUREMENT,
     load_time: str | None = None,
 ) -> StreamingQuery:
-    """Scored-post log -> points, rejects and per-batch progress under ``base_dir``."""
+    """Scored-post log -> points, rejects and per-batch progress under ``base_dir``.
+
+    Each micro-batch reports ``loader_in.messages`` in the query progress;
+    the exact processed and failed totals are in the progress table.
+    """
+    messages = messages.observe("loader_in", F.count(F.lit(1)).alias("messages"))
     sink = LoaderSink(f"{base_dir}/points", f"{base_dir}/rejects", f"{base_dir}/progress", measurement, load_time)
     writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

@@ -196,3 +196,19 @@ def test_json_lines_text_feed_batch_and_stream(spark, scratch, small):
     q = jobs.start_extractor(sources.text_feed_stream(spark, folder), out, os.path.join(scratch, "ckpt"), {"availableNow": True})
     q.awaitTermination()
     assert spark.read.parquet(out).count() == want.count()
+
+
+def test_processor_reports_observed_counts_per_micro_batch(spark, scratch, small):
+    raw = spark.read.parquet(f"{small}/raw_topic.parquet")
+    landing = os.path.join(scratch, "raw")
+    raw.write.parquet(landing)
+    lexicon = Lexicon.load(spark.read.parquet(f"{small}/sentiment_lexicon.parquet"))
+    q = jobs.start_processor(
+        sources.log_stream(spark, landing), lexicon, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
+        {"availableNow": True}, "2027-01-01T00:00:00Z",
+    )
+    q.awaitTermination()
+    observed = [p["observedMetrics"] for p in q.recentProgress if p["numInputRows"] > 0]
+    assert sum(int(o["processor_in"]["messages"]) for o in observed) == raw.count()
+    kept = jobs.read_scored(spark, os.path.join(scratch, "out")).count()
+    assert sum(int(o["processor_out"]["posts"]) for o in observed) == kept
