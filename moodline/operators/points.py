@@ -154,7 +154,9 @@ def score_histogram(points: DataFrame, measurement: str, width: str = "0.1") ->
     """
     exact = F.col("polarity_val").cast("string").try_cast("decimal(38,18)")
     step = F.lit(width).cast("decimal(10,4)")
-    low = (F.floor(exact / step) * step).cast("double")
+    # Magnitudes beyond DECIMAL(38,18) (1e20 and up) are binned in double precision.
+    rough = F.floor(F.col("polarity_val") / F.lit(float(width))) * F.lit(float(width))
+    low = F.coalesce((F.floor(exact / step) * step).cast("double"), rough)
     return of_series(points, measurement).groupBy(low.alias("bin_low")).agg(F.count(F.lit(1)).alias("points"))
 
 

@@ -232,7 +232,8 @@ SELECT 'all', NULL, NULL, count(*) {_SERIES}
 """
 
 SCORE_HISTOGRAM_SQL = f"""
-SELECT CAST(floor(CAST(CAST(polarity_val AS VARCHAR) AS DECIMAL(38, 18)) * 10) / 10 AS DOUBLE) AS bin_low,
+SELECT coalesce(CAST(floor(TRY_CAST(CAST(polarity_val AS VARCHAR) AS DECIMAL(38, 18)) * 10) / 10 AS DOUBLE),
+                floor(polarity_val / 0.1) * 0.1) AS bin_low,
        count(*) AS points
 {_SERIES} GROUP BY 1
 """

@@ -254,3 +254,18 @@ def test_lexicon_usage_jobs_agree_on_both_lexicon_paths(spark, small):
         a, b = job(inline), job(joined)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0
+
+
+def test_histogram_bins_by_shortest_decimal_text(spark):
+    from moodline.operators.points import score_histogram
+
+    t = datetime(2026, 1, 1)
+    values = [-0.3, -0.25, 0.3, 0.35, 1.0, 1.5, 0.10000000149011612, -0.0, 3e25]
+    pts = spark.createDataFrame(
+        [(i, t, "feed_post", t, "Neutral", "Objective", v, 0.0, "") for i, v in enumerate(values)],
+        "write_seq long, loaded_at timestamp, measurement string, point_time timestamp, polarity_cat string, "
+        "subjectivity_cat string, polarity_val double, subjectivity_val double, text string",
+    )
+    got = {r["bin_low"]: r["points"] for r in score_histogram(pts, "feed_post").collect()}
+    assert got[-0.3] == 2 and got[0.3] == 2 and got[1.0] == 1 and got[1.5] == 1 and got[0.1] == 1 and got[0.0] == 1
+    assert sum(got.values()) == len(values) and None not in got
