@@ -91,14 +91,16 @@ def processor_drop_counts(messages: DataFrame, clock: str | None = None) -> Data
     """One row: messages, null_text, empty_after_clean, kept, imputed_time."""
     decoded = decode_raw_posts(messages)
     timed = with_event_time(decoded, clock)
-    cleaned = clean_text(F.col("text"))
-    is_null = F.col("text").isNull()
-    is_empty = ~is_null & (cleaned == "")
-    is_kept = ~is_null & (cleaned != "")
-    return timed.agg(
+    # Each text is cleaned once to decide its fate.
+    fate = F.when(F.col("text").isNull(), F.lit("null_text")).when(
+        clean_text(F.col("text")) == "", F.lit("empty_after_clean")
+    ).otherwise(F.lit("kept"))
+    flagged = evaluate_once(timed, ["ts_imputed"], {"fate": fate})
+    is_kept = F.col("fate") == "kept"
+    return flagged.agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(is_null).alias("null_text"),
-        F.count_if(is_empty).alias("empty_after_clean"),
+        F.count_if(F.col("fate") == "null_text").alias("null_text"),
+        F.count_if(F.col("fate") == "empty_after_clean").alias("empty_after_clean"),
         F.count_if(is_kept).alias("kept"),
         F.count_if(is_kept & F.col("ts_imputed")).alias("imputed_time"),
     )
