@@ -196,15 +196,14 @@ def volume_spikes(points: DataFrame, measurement: str, factor: float = 3.0, mini
 
 
 def _term_filter(text: Column, terms: list[str]) -> Column:
-    toks = tokens(text)
+    wanted = sorted({t.lower() for t in terms})
     cond = F.lit(True)
-    for term in terms:
-        t = term.lower()
-        # A token match implies a substring match; the cheap test runs first.
-        cond = cond & F.contains(F.lower(text), F.lit(t))
-    for term in terms:
-        cond = cond & F.array_contains(toks, F.lit(term.lower()))
-    return cond
+    for term in wanted:
+        # A token match implies a substring match; this cheap test runs first.
+        cond = cond & F.contains(F.lower(text), F.lit(term))
+    # Every term is among the tokens; the text is tokenised once for all terms.
+    missing = F.array_except(F.array(*[F.lit(t) for t in wanted]), tokens(text))
+    return cond & (F.size(missing) == 0)
 
 
 def post_search(points: DataFrame, terms: list[str], polarity: str | None = None) -> DataFrame:
