@@ -201,6 +201,8 @@ def _term_filter(text: Column, terms: list[str]) -> Column:
     for term in wanted:
         # A token match implies a substring match; this cheap test runs first.
         cond = cond & F.contains(F.lower(text), F.lit(term))
+    if not wanted:
+        return cond
     # Every term is among the tokens; the text is tokenised once for all terms.
     missing = F.array_except(F.array(*[F.lit(t) for t in wanted]), tokens(text))
     return cond & (F.size(missing) == 0)
