@@ -47,7 +47,7 @@ class Weights:
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
-    other_tag: float = -0.5
+    other_tag: float = -0.1
     outside: float = -1.0
     asides: frozenset[str] = frozenset()
 
@@ -121,8 +121,8 @@ def learn(pages: DataFrame, max_pages: int = 20_000, seed: int = 0) -> Weights:
     tag's weight is the logarithm of how much rarer it is, per word, inside
     articles than outside, from -2 to 0. Class names that hold words only
     outside of articles become asides. Of more than ``max_pages`` pages a
-    seeded random sample of about that size is used. Without labelled pages
-    every tag has the same weight.
+    seeded random sample of about that size is used. What is known to be an
+    aside takes no part; tags that never occur elsewhere have the same weight.
     """
     share = min(1.0, max_pages / max(pages.count(), 1))
     place = F.pmod(shuffled(seed, "page_id"), F.lit(1_000_000))
@@ -131,7 +131,7 @@ def learn(pages: DataFrame, max_pages: int = 20_000, seed: int = 0) -> Weights:
         counts: Counter[tuple[str, str, bool]] = Counter()
         for batch in batches:
             for html in batch.column(0):
-                found = list(elements(html.as_py()))
+                found = [x for x in elements(html.as_py()) if not x[2]]
                 if any(article for _, _, _, article, _ in found):
                     for tag, text, _, article, names in found:
                         words = len(text.split())

@@ -74,7 +74,8 @@ def as_strings(grams: np.ndarray) -> np.ndarray:
 
 def as_grams(strings: list[str]) -> np.ndarray:
     """Strings of equal length as rows of code points."""
-    return np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(strings), -1)
+    codes = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return codes.reshape(len(strings), len(strings[0]) if strings else 0)
 
 
 class GramTable:

@@ -132,6 +132,8 @@ def search(
     vec_id are one vector; other columns are ignored.
     """
     whole, width = whole_vectors(vectors.where("vec_id is not null").dropDuplicates(["vec_id"]), scale)
+    if not width:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     index, radii, pivots = annuli(whole, width, n_pivots, least_rows, seed)
     shared = shipped(vectors, (radii, pivots))
 
