@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .frames import shipped
 
 #: Pre-tokens of an encoder that are remembered between texts; beyond it, it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 #: Unicode white space, as the inside of a character set.
 SPACES = r"\t-\r \x85\xa0  -     　"
