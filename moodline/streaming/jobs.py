@@ -21,7 +21,7 @@ from moodline.operators import extractor, processor
 from moodline.operators.points import of_series
 from moodline.plans.loader import score_feed, scored_to_points
 from moodline.sources.topics import decode_raw_posts
-from moodline.streaming.sinks import ChangelogSink, LoaderSink, SnapshotSink, apply_changelog, latest_snapshot
+from moodline.streaming.sinks import ChangelogSink, LoaderSink, SnapshotSink, apply_changelog, latest_snapshot, read_or_empty
 
 RAW_POST_READ_SCHEMA = "text STRING, created_at STRING"
 POINT_COLUMNS_BY_KEY = ["measurement", "point_time", "polarity_cat", "subjectivity_cat", "polarity_val", "subjectivity_val", "text"]
@@ -121,7 +121,8 @@ def read_loaded_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_loaded_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir}/rejects").select("msg_partition", "msg_offset", "reason")
+    schema = "msg_partition INT, msg_offset BIGINT, reason STRING"
+    return read_or_empty(spark, f"{base_dir}/rejects", schema).select("msg_partition", "msg_offset", "reason")
 
 
 def read_loader_stats(spark: SparkSession, base_dir: str) -> DataFrame:
