@@ -15,7 +15,7 @@ and return SQL text, so a whole decoded record is one expression per field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 def sql_literal(value: str) -> str:
@@ -27,6 +27,24 @@ def sql_literal(value: str) -> str:
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
+def parse_whole_json(text: str) -> dict[str, str]:
+    """Two steps, as SQL by column name, that turn a whole text into a VARIANT or NULL.
+
+    The parser stops after the first value and would accept text behind it.
+    The text is therefore parsed as the first of two array elements: only if
+    it is exactly one JSON value does the closing mark come second.
+    """
+    return {
+        "__pair": f"try_variant_get(try_parse_json(concat('[', {text}, ',\"#end\"]')), '$', 'array<variant>')",
+        "__json": "CASE WHEN size(__pair) = 2 AND try_variant_get(__pair[1], '$', 'string') = '#end' THEN __pair[0] END",
+    }
+
+
+def keep_last_of_repeated_keys(df: DataFrame) -> None:
+    """Let JSON objects repeat a key, the last value counting, as JSON parsers commonly do."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def object_fields_sql(value: str, fields: list[str]) -> str:
     """A VARIANT cast to a struct of VARIANT fields, or NULL if it is not an object.
 
@@ -70,5 +88,13 @@ def json_number(v: str) -> str:
 
 
 def is_string_array(v: str) -> str:
-    """True for a JSON array whose elements are strings (or that is empty)."""
-    return f"(schema_of_variant({v}) IN ('ARRAY<STRING>', 'ARRAY<VOID>'))"
+    """True for a JSON array whose elements are all strings (or that is empty)."""
+    return f"forall(try_variant_get({v}, '$', 'array<variant>'), x -> schema_of_variant(x) = 'STRING')"
+
+
+def string_elements(v: str) -> str:
+    """The strings of a JSON array, whatever else it holds; NULL for any other value."""
+    return (
+        f"transform(filter(try_variant_get({v}, '$', 'array<variant>'), x -> schema_of_variant(x) = 'STRING'), "
+        "x -> variant_get(x, '$', 'string'))"
+    )

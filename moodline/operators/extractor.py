@@ -55,7 +55,7 @@ def drop_reason(
         .when(~F.col("record_is_object"), F.lit("no_record"))
         .when(F.col("text_state") == "other", F.lit("bad_text"))
         .when(~_mentions(F.col("text"), keyword), F.lit("no_keyword"))
-        .when(~_declares(F.col("langs"), language), F.lit("not_english"))
+        .when(~_declares(F.col("declared"), language), F.lit("not_english"))
         .otherwise(F.lit("kept"))
     )
 
@@ -73,20 +73,21 @@ def keep_condition(
         & (F.col("collection") == collection)
         & (F.col("text_state") == "string")
         & _mentions(F.col("text"), keyword)
-        & _declares(F.col("langs"), language)
+        & _declares(F.col("declared"), language)
     )
 
 
 def may_be_kept(line: Column, keyword: str = config.KEYWORD, collection: str = config.POST_COLLECTION) -> Column:
     """A cheap test on the raw line that every kept line passes.
 
-    JSON can write a letter of the text or of the collection name only as
-    itself or as a ``\\u`` escape. So a line whose text mentions the keyword
-    contains the lower-cased keyword in its lower-cased raw form, or some
-    ``\\u`` escape; likewise for the collection name. Lines failing this
-    test are skipped before the (far costlier) JSON parse.
+    JSON can write a character of the text or of the collection name only as
+    itself or as an escape, which begins with a backslash. So a line whose
+    text mentions the keyword contains the lower-cased keyword in its
+    lower-cased raw form, or some backslash; likewise for the collection
+    name. Lines failing this test are skipped before the (far costlier) JSON
+    parse.
     """
-    escaped = F.contains(line, F.lit("\\u"))
+    escaped = F.contains(line, F.lit("\\"))
     return escaped | (
         F.contains(F.lower(line), F.lit(keyword.lower())) & F.contains(line, F.lit(collection))
     )
@@ -138,7 +139,7 @@ def feed_language_mix(
     collection: str = config.POST_COLLECTION,
 ) -> DataFrame:
     """Declared languages of posts that pass every check but the language one."""
-    decoded = decode_feed(lines.select("line"))
+    decoded = decode_feed(lines.select("line").where(may_be_kept(F.col("line"), keyword, collection)))
     reason = drop_reason(keyword, language, collection)
     candidates = decoded.withColumn("reason", reason).where(F.col("reason").isin("kept", "not_english"))
     langs_text = (

@@ -16,7 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.jsonval import is_json_null, is_string_array, json_string, object_fields_sql
+from moodline.functions.jsonval import (
+    is_json_null,
+    is_string_array,
+    json_string,
+    keep_last_of_repeated_keys,
+    object_fields_sql,
+    parse_whole_json,
+    string_elements,
+)
 
 # Declared feed-event shape, one struct per object level.
 ENVELOPE_FIELDS = ["did", "kind", "commit"]
@@ -35,6 +43,7 @@ DECODED_COLUMNS = [
     "text",
     "langs_state",
     "langs",
+    "declared",
     "created_at",
 ]
 
@@ -71,6 +80,7 @@ def decoded_fields(env: str, commit: str, record: str) -> dict[str, Column]:
         "text_v": f"{record}.text",
         "langs_state": _langs_state(record),
         "langs_v": f"{record}.langs",
+        "declared": string_elements(f"{record}.langs"),
         "created_at": json_string(f"{record}.createdAt"),
     }
     return {name: F.expr(text) for name, text in sql.items()}
@@ -97,6 +107,7 @@ def _finish(staged: DataFrame, passthrough: list[str]) -> DataFrame:
         text.alias("text"),
         "langs_state",
         langs.alias("langs"),
+        "declared",
         "created_at",
     )
 
@@ -106,7 +117,8 @@ def decode_feed(df: DataFrame, line_col: str = "line") -> DataFrame:
 
     ``text`` is record.text when it is a JSON string, '' when the key is
     absent and NULL otherwise; ``langs`` is the array when it holds strings,
-    [] when absent and NULL otherwise. Values are kept exactly. Each line is
+    [] when absent and NULL otherwise; ``declared`` holds the strings of any
+    array. Values are kept exactly. Each line is
     parsed once, however many fields later steps test.
     """
     from moodline.operators.fence import evaluate_once
@@ -114,7 +126,10 @@ def decode_feed(df: DataFrame, line_col: str = "line") -> DataFrame:
     passthrough = [c for c in df.columns]
     # One level per step, each behind the fence: the line is parsed once and
     # every object level is cast once, however many fields read it.
-    staged = evaluate_once(df, passthrough, {"__env": F.expr(object_fields_sql(f"try_parse_json(`{line_col}`)", ENVELOPE_FIELDS))})
+    keep_last_of_repeated_keys(df)
+    pair, whole = parse_whole_json(f"`{line_col}`").values()
+    staged = evaluate_once(df, passthrough, {"__pair": F.expr(pair)})
+    staged = evaluate_once(staged, passthrough, {"__env": F.expr(object_fields_sql(f"({whole})", ENVELOPE_FIELDS))})
     staged = evaluate_once(staged, passthrough + ["__env"], {"__commit": F.expr(object_fields_sql("__env.commit", COMMIT_FIELDS))})
     staged = evaluate_once(
         staged, passthrough + ["__env", "__commit"], {"__record": F.expr(object_fields_sql("__commit.record", RECORD_FIELDS))}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.jsonval import sql_literal, is_json_null, is_json_number, json_number, json_text, object_fields_sql
+from moodline.functions.jsonval import sql_literal, is_json_null, is_json_number, json_number, json_text, keep_last_of_repeated_keys, object_fields_sql, parse_whole_json
 
 # Fixed schema of a raw-post message. Fields are read as strings: a JSON
 # string gives its value, any other non-null JSON value its JSON text.
@@ -36,8 +36,12 @@ def decode_raw_posts(df: DataFrame) -> DataFrame:
     from moodline.operators.fence import evaluate_once
 
     keys = ["msg_partition", "msg_offset", "published_at"]
-    post = F.from_json(message_text(F.col("msg_value")), RAW_POST_SCHEMA)
-    parsed = evaluate_once(df, keys, {"__post": post})
+    keep_last_of_repeated_keys(df)
+    pair, whole = parse_whole_json("__text").values()
+    staged = evaluate_once(df, keys, {"__text": message_text(F.col("msg_value"))})
+    staged = evaluate_once(staged, keys + ["__text"], {"__pair": F.expr(pair)})
+    post = F.when(F.expr(f"({whole}) IS NOT NULL"), F.from_json("__text", RAW_POST_SCHEMA))
+    parsed = evaluate_once(staged, keys, {"__post": post})
     return parsed.select(*keys, F.col("__post.text").alias("text"), F.col("__post.created_at").alias("created_at"))
 
 
@@ -54,14 +58,17 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
     from moodline.operators.fence import evaluate_once
 
     cols = list(df.columns)
+    keep_last_of_repeated_keys(df)
+    pair, whole = parse_whole_json("CAST(msg_value AS STRING)").values()
     staged = evaluate_once(
         df,
         cols,
         {
             "__utf8_ok": F.expr("coalesce(is_valid_utf8(CAST(msg_value AS STRING)), false)"),
-            "__v": F.expr("CASE WHEN is_valid_utf8(CAST(msg_value AS STRING)) THEN try_parse_json(CAST(msg_value AS STRING)) END"),
+            "__pair": F.expr(f"CASE WHEN is_valid_utf8(CAST(msg_value AS STRING)) THEN {pair} END"),
         },
     )
+    staged = evaluate_once(staged, cols + ["__utf8_ok"], {"__v": F.expr(whole)})
     staged = evaluate_once(staged, cols + ["__utf8_ok", "__v"], {"__obj": F.expr(object_fields_sql("__v", SCORED_FIELDS))})
 
     def state(name: str) -> str:
