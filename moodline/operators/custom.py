@@ -4,8 +4,9 @@ A model is any Python callable that maps a pandas Series of texts to a
 pandas DataFrame with ``polarity_v`` (in [-1, 1]) and ``subjectivity_v``
 (in [0, 1]) -- a pretrained transformer, a rules engine, or the lexicon
 model below. It runs in a vectorised pandas UDF (Arrow batches, not rows);
-a batch that fails, and any NaN or missing score, becomes 0.0, and the
-labels follow the same thresholds as the built-in scorer.
+if a batch fails, its texts are scored one by one, and only those that fail
+get 0.0, as do NaN and missing scores. The labels follow the same thresholds
+as the built-in scorer.
 """
 
 from __future__ import annotations
@@ -33,15 +34,19 @@ Model = Callable[[pd.Series], pd.DataFrame]
 def score_with_model(df: DataFrame, text_col: str, model: Model) -> DataFrame:
     """Add polarity_v, polarity, subjectivity_v, subjectivity from a custom model."""
 
-    @F.pandas_udf("polarity_v double, subjectivity_v double")
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def score(texts: pd.Series) -> pd.DataFrame:
         try:
-            out = model(texts.fillna(""))
-            out = out[["polarity_v", "subjectivity_v"]].astype("float64")
+            out = model(texts)[["polarity_v", "subjectivity_v"]].astype("float64")
             out.index = texts.index
+            return out
         except Exception:
-            out = pd.DataFrame({"polarity_v": 0.0, "subjectivity_v": 0.0}, index=texts.index)
-        return out.fillna(0.0)
+            if len(texts) > 1:
+                return pd.concat([score(texts.iloc[i : i + 1]) for i in range(len(texts))])
+            return pd.DataFrame({"polarity_v": 0.0, "subjectivity_v": 0.0}, index=texts.index)
+
+    @F.pandas_udf("polarity_v double, subjectivity_v double")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        return score(texts.fillna("")).fillna(0.0)
 
     scored = df.withColumn("__s", run(F.col(text_col)))
     return (

@@ -149,14 +149,19 @@ def label_crosstab(points: DataFrame, measurement: str) -> DataFrame:
 def score_histogram(points: DataFrame, measurement: str, width: str = "0.1") -> DataFrame:
     """Points per polarity bin [k * width, (k + 1) * width).
 
-    A value is binned by its shortest decimal text, so 0.3 lands in bin 0.3
-    even though the double is slightly below three tenths.
+    A bin's border is the double nearest to the decimal multiple, so 0.3
+    lands in bin 0.3. From 2^52 on a double is a whole number and its own
+    border for widths that divide 1.
     """
-    exact = F.col("polarity_val").cast("string").try_cast("decimal(38,18)")
-    step = F.lit(width).cast("decimal(10,4)")
-    # Magnitudes beyond DECIMAL(38,18) (1e20 and up) are binned in double precision.
-    rough = F.floor(F.col("polarity_val") / F.lit(float(width))) * F.lit(float(width))
-    low = F.coalesce((F.floor(exact / step) * step).cast("double"), rough)
+    value = F.col("polarity_val")
+
+    def border(k):
+        return (k.cast("decimal(20,0)") * F.lit(width).cast("decimal(10,4)")).cast("double")
+
+    near = F.floor(value / F.lit(float(width)))
+    # The division may round across a border; the neighbours settle it.
+    k = F.when(border(near + 1) <= value, near + 1).when(border(near) > value, near - 1).otherwise(near)
+    low = F.when(F.abs(value) >= F.lit(float(2**52)), value).otherwise(border(k))
     return of_series(points, measurement).groupBy(low.alias("bin_low")).agg(F.count(F.lit(1)).alias("points"))
 
 
