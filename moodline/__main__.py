@@ -14,10 +14,10 @@ import argparse
 import inspect
 import os
 
-from moodline.plans import dashboard, extractor, jobs, loader, processor, rawlog
+from moodline.plans import dashboard, extractor, jobs, loader, processor, rawlog, store
 from moodline.session import local_session
 
-MODULES = (extractor, processor, loader, dashboard, rawlog)
+MODULES = (extractor, processor, loader, dashboard, rawlog, store)
 
 
 def available_jobs() -> dict:

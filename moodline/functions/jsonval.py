@@ -87,6 +87,11 @@ def json_number(v: str) -> str:
     return f"CASE WHEN {is_json_number(v)} THEN try_variant_get({v}, '$', 'double') END"
 
 
+def json_integer(v: str) -> str:
+    """The value of a JSON number written as an integer, as BIGINT, else NULL."""
+    return f"CASE WHEN schema_of_variant({v}) = 'BIGINT' THEN variant_get({v}, '$', 'bigint') END"
+
+
 def is_string_array(v: str) -> str:
     """True for a JSON array whose elements are all strings (or that is empty)."""
     return f"forall(try_variant_get({v}, '$', 'array<variant>'), x -> schema_of_variant(x) = 'STRING')"

@@ -217,9 +217,10 @@ def score_column_sums(tok: str, lexicon: Lexicon, rules: ScoringRules = DEFAULT_
     )
 
 
-def _with_labels(df: DataFrame, n: str, p: str, s: str, scale: int) -> DataFrame:
+def _with_labels(df: DataFrame, n: str, p: str, s: str, scale: int, hits: str | None) -> DataFrame:
+    counted = df.withColumn(hits, F.expr(n)) if hits else df
     return (
-        df.withColumn("polarity_v", F.expr(mean_score_sql(p, n, scale)))
+        counted.withColumn("polarity_v", F.expr(mean_score_sql(p, n, scale)))
         .withColumn("subjectivity_v", F.expr(mean_score_sql(s, n, scale)))
         .withColumn("polarity", polarity_label(F.col("polarity_v")))
         .withColumn("subjectivity", subjectivity_label(F.col("subjectivity_v")))
@@ -233,9 +234,12 @@ def score(
     key_cols: list[str] | None = None,
     rules: ScoringRules = DEFAULT_RULES,
     force_join: bool = False,
+    hits: str | None = None,
 ) -> DataFrame:
     """Add polarity_v, polarity, subjectivity_v, subjectivity scored from ``text_col``.
 
+    ``hits`` names a further column for the number of lexicon words found.
+
     Scores are never NULL: a NULL text has no tokens and scores 0.0.
     ``key_cols`` must identify rows uniquely; it is needed by the join path.
     """
@@ -249,15 +253,15 @@ def score(
         cols = list(df.columns)
         tokenised = evaluate_once(df, cols, {_TOK: token_array(text)})
         summed = evaluate_once(tokenised, cols, {_SUMS: score_column_sums(_TOK, lexicon, rules)})
-        out = _with_labels(summed, f"{_SUMS}.n", f"{_SUMS}.p", f"{_SUMS}.s", scale)
+        out = _with_labels(summed, f"{_SUMS}.n", f"{_SUMS}.p", f"{_SUMS}.s", scale, hits)
         return out.drop(_SUMS)
     if not key_cols:
         raise ValueError("scoring with a large lexicon needs key columns that identify rows")
-    return _score_by_join(df, text, lexicon, key_cols, rules)
+    return _score_by_join(df, text, lexicon, key_cols, rules, hits)
 
 
 def _score_by_join(
-    df: DataFrame, text: Column, lexicon: Lexicon, key_cols: list[str], rules: ScoringRules
+    df: DataFrame, text: Column, lexicon: Lexicon, key_cols: list[str], rules: ScoringRules, hits_col: str | None
 ) -> DataFrame:
     from moodline.operators.joins import join_small
 
@@ -276,5 +280,5 @@ def _score_by_join(
         F.count(F.lit(1)).alias("__n"), F.sum(F.expr(p)).alias("__p"), F.sum(F.expr(s)).alias("__s")
     )
     out = df.join(sums, on=key_cols, how="left")
-    out = _with_labels(out, "coalesce(__n, 0L)", "coalesce(__p, 0L)", "coalesce(__s, 0L)", rules.scale)
+    out = _with_labels(out, "coalesce(__n, 0L)", "coalesce(__p, 0L)", "coalesce(__s, 0L)", rules.scale, hits_col)
     return out.drop("__n", "__p", "__s")

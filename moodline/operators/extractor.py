@@ -71,7 +71,14 @@ def keep_condition(
         & (F.col("kind") == "commit")
         & (F.col("operation") == "create")
         & (F.col("collection") == collection)
-        & (F.col("text_state") == "string")
+        & record_passes(keyword, language)
+    )
+
+
+def record_passes(keyword: str = config.KEYWORD, language: str = config.LANGUAGE) -> Column:
+    """True when the event's record has a string text that mentions the keyword, in the language."""
+    return (
+        F.coalesce(F.col("text_state") == "string", F.lit(False))
         & _mentions(F.col("text"), keyword)
         & _declares(F.col("declared"), language)
     )
@@ -119,6 +126,34 @@ def extract_posts(
     return kept.select(*passthrough, "text", "created_at")
 
 
+def standing_posts(
+    lines: DataFrame,
+    keyword: str = config.KEYWORD,
+    language: str = config.LANGUAGE,
+    collection: str = config.POST_COLLECTION,
+) -> DataFrame:
+    """Keyword posts that still stand at the end of the feed, in their latest wording.
+
+    The latest event of a post (greatest time_us, then line_id) decides: a
+    deleted post is gone, and one edited so that it fails the record checks
+    is left out. Events without an author, a record key or an integer time
+    are skipped. Texts that fail are not shuffled.
+    """
+    named = F.contains(F.col("line"), F.lit(collection)) | F.contains(F.col("line"), F.lit("\\"))
+    events = decode_feed(lines.select("line_id", "line").where(named)).where(
+        (F.col("kind") == "commit")
+        & (F.col("collection") == collection)
+        & F.col("operation").isin("create", "update", "delete")
+        & F.col("did").isNotNull()
+        & F.col("rkey").isNotNull()
+        & F.col("time_us").isNotNull()
+    )
+    stands = (F.col("operation") != "delete") & record_passes(keyword, language)
+    post = F.when(stands, F.struct("text", "created_at"))
+    latest = events.groupBy("did", "rkey").agg(F.max(F.struct("time_us", "line_id", post.alias("post"))).alias("last"))
+    return latest.where("last.post is not null").select("did", "rkey", "last.post.text", "last.post.created_at")
+
+
 def feed_drop_reasons(
     lines: DataFrame,
     keyword: str = config.KEYWORD,

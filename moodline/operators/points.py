@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline import config
-from moodline.functions.scoring import Lexicon, polarity_label, score, subjectivity_label
+from moodline.functions.scoring import DEFAULT_RULES, Lexicon, ScoringRules, polarity_label, score, subjectivity_label
 from moodline.functions.jsonval import sql_literal
 from moodline.functions.text import TOKEN_PATTERN, tokens
 from moodline.functions.timeutil import utc_day
@@ -403,3 +403,38 @@ def rescore_points(points: DataFrame, lexicon: Lexicon) -> DataFrame:
         "subjectivity_val",
         F.col("subjectivity_v").alias("new_subjectivity_v"),
     )
+
+
+def lexicon_diff(points: DataFrame, old: Lexicon, new: Lexicon, measurement: str) -> DataFrame:
+    """Per UTC day: points whose label would change from one lexicon to another, by kind and pair of labels."""
+    series = of_series(points, measurement).select("write_seq", utc_day(F.col("point_time")).alias("day"), "text")
+    before = score(series, "text", old, key_cols=["write_seq"]).select(
+        *series.columns, F.col("polarity").alias("old_polarity"), F.col("subjectivity").alias("old_subjectivity")
+    )
+    both = score(before, "text", new, key_cols=["write_seq"])
+    labels = [
+        F.struct(F.lit(kind).alias("label_kind"), F.col(f"old_{kind}").alias("old_label"), F.col(kind).alias("new_label"))
+        for kind in ("polarity", "subjectivity")
+    ]
+    changes = both.select("day", F.inline(F.array(*labels))).where("old_label != new_label")
+    return changes.groupBy("day", "label_kind", "old_label", "new_label").agg(F.count(F.lit(1)).alias("points"))
+
+
+def suggest_lexicon_words(
+    points: DataFrame, lexicon: Lexicon, measurement: str, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """Words the lexicon lacks, with the mood of the posts that use them.
+
+    Only posts with a lexicon word show a mood and count, once per word.
+    """
+    series = of_series(points, measurement).select("write_seq", "text")
+    moods = score(series, "text", lexicon, key_cols=["write_seq"], rules=rules, hits="hits").where("hits > 0")
+    words = moods.select("polarity_v", F.explode(F.array_distinct(tokens(F.col("text")))).alias("token"))
+    per_word = words.groupBy("token").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("polarity_v") > 0).alias("positive"),
+        F.count_if(F.col("polarity_v") < 0).alias("negative"),
+        F.avg("polarity_v").alias("avg_polarity"),
+    )
+    known = lexicon.frame.select(F.col("word").alias("token"))
+    return per_word.where(~F.col("token").isin(rules.intensifier, *rules.negators)).join(known, "token", "left_anti")

@@ -22,10 +22,12 @@ from moodline.sources.topics import decode_raw_posts
 SCORED_COLUMNS = ["text", "ts", "polarity_v", "polarity", "subjectivity_v", "subjectivity"]
 
 
-def clock_column(clock: str | None) -> Column:
-    """The processing time: a fixed ISO-8601 instant when given, else now."""
+def clock_column(clock: str | Column | None) -> Column:
+    """The processing time: a column or a fixed ISO-8601 instant when given, else now."""
     if clock is None:
         return F.current_timestamp()
+    if isinstance(clock, Column):
+        return clock
     parsed = parse_event_time(F.lit(clock))
     return parsed
 

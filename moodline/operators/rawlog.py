@@ -23,9 +23,7 @@ def late_arrivals(messages: DataFrame, delay_seconds: float = 10.0) -> DataFrame
     """Messages whose event time is more than ``delay`` behind the greatest
     event time of all messages before them in broker order.
 
-    Messages without a parseable time take no part. The running maximum is
-    a distributed prefix scan over the range-partitioned log, not a window
-    over one partition.
+    Messages without a parseable time take no part.
     """
     timed = with_event_time(decode_raw_posts(messages), clock=None)
     real = timed.where(~F.col("ts_imputed")).select(*BROKER_ORDER, "ts")

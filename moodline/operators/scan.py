@@ -1,100 +1,43 @@
-"""Distributed prefix scan: running maximum in a global order.
+"""Running maximum in a global order, without a window over the whole table.
 
-A running maximum over the whole log ordered by a key is naturally a
-window with no partition column, which Spark evaluates in one task. Here
-the log is range-partitioned on the order key instead (Spark samples the
-key, so partitions stay balanced even when one period is hot), each range
-is sorted, and:
+A window with no partition column runs in one task. Here the rows are split
+by the second of their leading timestamp, which the data defines, so the
+result does not depend on how Spark partitions or reuses a shuffle:
 
-1. the maximum of every range is computed -- one small row per range;
-2. each range receives the maximum of all ranges before it (a broadcast of
-   one row per range, its size bounded by the partition count);
-3. within each range a vectorised pass (numpy's ``maximum.accumulate``)
-   combines that carry with the running maximum of the rows before each row.
-
-No step holds more than one range of rows, and the only shuffle is the
-range partitioning itself.
+1. the maximum of every second is found by partial aggregation;
+2. each second receives the maximum of all seconds before it, first within
+   its day, then over the days (one row per day);
+3. a window within each second combines that with the rows before each row.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+SECONDS_PER_DAY = 86_400
 
-_NONE = np.iinfo(np.int64).min
 
+def running_max_before(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows strictly before each row in ``order``.
 
-def _ranged(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
-    return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).withColumn(
-        "__range", F.spark_partition_id()
+    ``order`` starts with a non-null TIMESTAMP and is unique per row; the
+    first row gets NULL.
+    """
+    rows = df.withColumn("__second", F.unix_seconds(order[0]))
+    seconds = rows.groupBy("__second").agg(F.max(value).alias("__max")).withColumn(
+        "__day", F.floor(F.col("__second") / SECONDS_PER_DAY)
     )
 
+    def earlier(window) -> Window:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
 
-def _scan_partition(batches, value: str, out: str):
-    """Running maximum of ``value`` strictly before each row of one sorted range."""
-    best = _NONE
-    first = True
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        if first:
-            carry = pdf["__carry"].iloc[0]
-            best = _NONE if pd.isna(carry) else int(carry)
-            first = False
-        us = pdf[value].to_numpy(dtype=np.int64)
-        before = np.empty_like(us)
-        before[0] = best
-        if len(us) > 1:
-            before[1:] = np.maximum.accumulate(us)[:-1]
-        before = np.maximum(before, best)
-        best = max(best, int(us.max()))
-        res = pdf.drop(columns=["__range", "__carry"])
-        column = pd.Series(before, index=pdf.index, dtype="Int64")
-        column[before == _NONE] = pd.NA
-        res[out] = column
-        yield res
-
-
-def running_max_before(
-    df: DataFrame,
-    order: list[str],
-    value: str,
-    out: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out``: the greatest ``value`` (a TIMESTAMP) among rows strictly
-    before each row in ``order`` (NULL for the first row). ``order`` must be
-    unique per row."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    micros = df.withColumn("__v", F.unix_micros(F.col(value)))
-    ranged = _ranged(micros, order, n)
-    # The maxima read every column of the ranged rows, like the scan below,
-    # so column pruning leaves both branches identical and Spark runs the
-    # range shuffle once and reuses it. The value leads the struct, so the
-    # greatest struct carries the greatest value.
-    rest = [c for c in ranged.columns if c not in ("__v", "__range")]
-    maxima = ranged.groupBy("__range").agg(F.max(F.struct("__v", *rest)).alias("__m")).select(
-        "__range", F.col("__m.__v").alias("__max")
+    days = seconds.groupBy("__day").agg(F.max("__max").alias("__day_max"))
+    days = days.select("__day", F.max("__day_max").over(earlier(Window.orderBy("__day"))).alias("__days_before"))
+    in_day = F.max("__max").over(earlier(Window.partitionBy("__day").orderBy("__second")))
+    carried = seconds.withColumn("__in_day", in_day).join(days, "__day").select(
+        "__second", F.greatest("__in_day", "__days_before").alias("__carry")
     )
-    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = maxima.select("__range", F.max("__max").over(before).alias("__carry"))
-    # One row per range partition: the broadcast is bounded by the partition count.
-    with_carry = ranged.join(F.broadcast(carry), on="__range", how="left")
-
-    keep = [f for f in with_carry.schema.fields if f.name not in ("__range", "__carry")]
-    schema = T.StructType(keep + [T.StructField("__out", T.LongType(), True)])
-    columns = [f.name for f in keep] + ["__range", "__carry"]
-    scanned = with_carry.select(*columns).mapInPandas(lambda it: _scan_partition(it, "__v", "__out"), schema)
-    return scanned.withColumn(out, F.timestamp_micros("__out")).drop("__v", "__out")
+    in_second = F.max(value).over(earlier(Window.partitionBy("__second").orderBy(*order)))
+    joined = rows.join(carried, "__second").withColumn("__in_second", in_second)
+    return joined.select(*df.columns, F.greatest("__in_second", "__carry").alias(out))

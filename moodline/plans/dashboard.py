@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline import config
+from moodline.functions.scoring import Lexicon
 from moodline.operators import points as ops
 from moodline.plans.processor import load_lexicon
 from moodline.sources import tables
@@ -124,6 +125,17 @@ def rescore_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rescore_points(_points_for_text(spark, tables_dir), load_lexicon(spark, tables_dir))
 
 
+def lexicon_diff(spark: SparkSession, tables_dir: str, measurement: str = M) -> DataFrame:
+    """Labels that would change with the next version of the lexicon, per day, before its rollout."""
+    new = Lexicon.load(tables.next_lexicon(spark, tables_dir))
+    return ops.lexicon_diff(_points_for_text(spark, tables_dir), load_lexicon(spark, tables_dir), new, measurement)
+
+
+def suggest_lexicon_words(spark: SparkSession, tables_dir: str, measurement: str = M) -> DataFrame:
+    """Slang and sports terms the lexicon lacks, with the mood of the posts that use them."""
+    return ops.suggest_lexicon_words(_points_for_text(spark, tables_dir), load_lexicon(spark, tables_dir), measurement)
+
+
 def last_hour_summary(spark: SparkSession, tables_dir: str, now: str = config.DASHBOARD_NOW, measurement: str = M) -> DataFrame:
     return ops.last_hour_summary(_points(spark, tables_dir), measurement, now, "1 hour")
 

@@ -36,6 +36,11 @@ def feed_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extractor.feed_language_mix(tables.spread(tables.feed_lines(spark, tables_dir)))
 
 
+def standing_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword posts that their authors have neither deleted nor reworded out of scope."""
+    return extractor.standing_posts(tables.spread(tables.feed_lines(spark, tables_dir)))
+
+
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, distinct lines and kept posts per feed author, to spot floods and replays."""
     return extractor.author_activity(tables.spread(tables.feed_lines(spark, tables_dir)))

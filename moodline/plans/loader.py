@@ -45,6 +45,11 @@ def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loader.load_stats(_scored(spark, tables_dir))
 
 
+def scored_log_replay_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from a scored message's landing to its stored point, per micro-batch, for sizing triggers."""
+    return loader.replay_latency(tables.spread(_scored(spark, tables_dir)), tables.load_batches(spark, tables_dir))
+
+
 def scored_to_points(scored: DataFrame, key_cols: list[str], measurement: str = config.MEASUREMENT) -> DataFrame:
     """Scored posts straight to points, as if they had crossed the scored log.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +26,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder below the shared folder.
+
+    Only a local session may go without a shared folder: it then gets a
+    temporary one, which serves as its checkpoint folder from then on.
+    """
+    try:
+        root = shared_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moodline-"))
+        root = shared_dir(spark)
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def local_session(app_name: str = "moodline", cores: int = 8) -> SparkSession:
     """A local session configured like the tests: UTC, AQE on, no web UI."""
     return (

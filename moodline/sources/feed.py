@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from moodline.functions.jsonval import (
     is_json_null,
     is_string_array,
+    json_integer,
     json_string,
     keep_last_of_repeated_keys,
     object_fields_sql,
@@ -27,8 +28,8 @@ from moodline.functions.jsonval import (
 )
 
 # Declared feed-event shape, one struct per object level.
-ENVELOPE_FIELDS = ["did", "kind", "commit"]
-COMMIT_FIELDS = ["operation", "collection", "record"]
+ENVELOPE_FIELDS = ["did", "kind", "time_us", "commit"]
+COMMIT_FIELDS = ["operation", "collection", "rkey", "record"]
 RECORD_FIELDS = ["text", "langs", "createdAt"]
 
 # Columns of a decoded feed event.
@@ -36,8 +37,10 @@ DECODED_COLUMNS = [
     "parsed",
     "did",
     "kind",
+    "time_us",
     "operation",
     "collection",
+    "rkey",
     "record_is_object",
     "text_state",
     "text",
@@ -73,8 +76,10 @@ def decoded_fields(env: str, commit: str, record: str) -> dict[str, Column]:
         "parsed": f"{env} IS NOT NULL",
         "did": json_string(f"{env}.did"),
         "kind": json_string(f"{env}.kind"),
+        "time_us": json_integer(f"{env}.time_us"),
         "operation": json_string(f"{commit}.operation"),
         "collection": json_string(f"{commit}.collection"),
+        "rkey": json_string(f"{commit}.rkey"),
         "record_is_object": f"{record} IS NOT NULL",
         "text_state": _text_state(record),
         "text_v": f"{record}.text",
@@ -100,8 +105,10 @@ def _finish(staged: DataFrame, passthrough: list[str]) -> DataFrame:
         "parsed",
         "did",
         "kind",
+        "time_us",
         "operation",
         "collection",
+        "rkey",
         "record_is_object",
         "text_state",
         text.alias("text"),

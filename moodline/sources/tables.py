@@ -1,4 +1,4 @@
-"""The five tables of the workload and their declared schemas.
+"""The tables of the workload and their declared schemas.
 
 ``tables_dir`` is a folder holding one Parquet dataset per table, named
 ``<table>.parquet``. Only the declared columns are selected, so Parquet
@@ -14,6 +14,8 @@ RAW_TOPIC = "raw_topic"
 SCORED_TOPIC = "scored_topic"
 POINTS = "sentiment_points"
 LEXICON = "sentiment_lexicon"
+NEXT_LEXICON = "sentiment_lexicon_next"
+LOAD_BATCHES = "load_batches"
 
 SCHEMAS = {
     FEED_LINES: "line_id BIGINT, received_at TIMESTAMP, line STRING",
@@ -24,6 +26,10 @@ SCHEMAS = {
         "polarity_cat STRING, subjectivity_cat STRING, polarity_val DOUBLE, subjectivity_val DOUBLE, text STRING"
     ),
     LEXICON: "word STRING, polarity INT, subjectivity INT",
+    NEXT_LEXICON: "word STRING, polarity INT, subjectivity INT",
+    LOAD_BATCHES: (
+        "write_id BIGINT, batch_id BIGINT, msg_partition INT, first_offset BIGINT, last_offset BIGINT, stored_at TIMESTAMP"
+    ),
 }
 
 POINT_COLUMNS = [
@@ -88,6 +94,14 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LEXICON)
 
 
+def next_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, NEXT_LEXICON)
+
+
+def load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, LOAD_BATCHES)
+
+
 def landed_text(spark: SparkSession, path: str) -> DataFrame:
     """Feed events landed as JSON-lines text files, one event per line.
 
