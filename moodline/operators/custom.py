@@ -73,11 +73,11 @@ class LexiconModel:
         self.entries = entries
 
     @classmethod
-    def from_frame(cls, lexicon: DataFrame, max_words: int = config.INLINE_LEXICON_MAX_WORDS) -> "LexiconModel":
+    def from_frame(cls, lexicon: DataFrame, max_words: int = config.BROADCAST_MAX_ROWS) -> "LexiconModel":
         """Load the lexicon into the model; it travels with every task, so its size is checked."""
         rows = lexicon.select("word", "polarity", "subjectivity").limit(max_words + 1).collect()
         if len(rows) > max_words:
-            raise ValueError(f"lexicon has more than {max_words} words; score it with the join path instead")
+            raise ValueError(f"lexicon has more than {max_words} words; use the built-in scorer instead")
         return cls({r["word"]: (int(r["polarity"]), int(r["subjectivity"])) for r in rows if r["word"] is not None})
 
     def score_one(self, text: str, rules: ScoringRules = DEFAULT_RULES) -> tuple[float, float]:

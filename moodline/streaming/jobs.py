@@ -9,6 +9,7 @@ Each ``read_*`` function reads what a query has committed so far.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from moodline.operators import extractor, processor
 from moodline.operators.points import of_series
 from moodline.plans.loader import score_feed, scored_to_points
 from moodline.sources.topics import decode_raw_posts
-from moodline.streaming.sinks import ChangelogSink, LoaderSink, SnapshotSink, apply_changelog, latest_snapshot, read_or_empty
+from moodline.streaming.sinks import ChangelogSink, LoaderSink, SnapshotSink, apply_changelog, latest_snapshot, read_or_empty, write_batch
 
 RAW_POST_READ_SCHEMA = "text STRING, created_at STRING"
 POINT_COLUMNS_BY_KEY = ["measurement", "point_time", "polarity_cat", "subjectivity_cat", "polarity_val", "subjectivity_val", "text"]
@@ -40,6 +41,29 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_cols: tuple[
     return writer.option("path", path)
 
 
+def _start_scoring(
+    source: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    lexicon: Lexicon,
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None,
+    partition_cols: tuple[str, ...] = (),
+) -> StreamingQuery:
+    """Write the scored rows that ``build`` makes of ``source``.
+
+    A lexicon too large for the scoring expression is joined instead, which
+    needs whole micro-batches; each then replaces an earlier run of itself.
+    """
+    if lexicon.inline:
+        return _start(_file_sink(build(source), out_dir, checkpoint, partition_cols), trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(build(batch), out_dir, batch_id, partition_cols)
+
+    return _start(source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+
+
 # Extractor -----------------------------------------------------------------
 
 
@@ -84,10 +108,14 @@ def start_processor(
     posts kept).
     """
     messages = messages.observe("processor_in", F.count(F.lit(1)).alias("messages"))
-    scored = processor.process_raw_posts(messages, lexicon, clock)
-    scored = scored.observe("processor_out", F.count(F.lit(1)).alias("posts"))
-    encoded = processor.encode_scored(scored, keep=scored.columns)
-    return _start(_file_sink(encoded, out_dir, checkpoint), trigger)
+
+    def build(posts: DataFrame) -> DataFrame:
+        scored = processor.process_raw_posts(posts, lexicon, clock)
+        if posts.isStreaming:
+            scored = scored.observe("processor_out", F.count(F.lit(1)).alias("posts"))
+        return processor.encode_scored(scored, keep=scored.columns)
+
+    return _start_scoring(messages, build, lexicon, out_dir, checkpoint, trigger)
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -148,9 +176,12 @@ def start_feed_to_points(
     measurement: str = config.MEASUREMENT,
 ) -> StreamingQuery:
     """Feed lines -> points keyed by line_id, one query, partitioned by UTC day."""
-    scored = score_feed(extractor.extract_posts(lines), lexicon, clock)
-    pts = _with_day(scored_to_points(scored, ["line_id"], measurement))
-    return _start(_file_sink(pts, out_dir, checkpoint, ("day",)), trigger)
+
+    def build(batch: DataFrame) -> DataFrame:
+        scored = score_feed(extractor.extract_posts(batch), lexicon, clock)
+        return _with_day(scored_to_points(scored, ["line_id"], measurement))
+
+    return _start_scoring(lines, build, lexicon, out_dir, checkpoint, trigger, ("day",))
 
 
 def start_direct_sink(
@@ -163,9 +194,12 @@ def start_direct_sink(
     measurement: str = config.MEASUREMENT,
 ) -> StreamingQuery:
     """Raw-post log -> points without the scored log, partitioned by UTC day."""
-    scored = processor.process_raw_posts(messages, lexicon, clock)
-    pts = _with_day(scored_to_points(scored, ["msg_partition", "msg_offset"], measurement))
-    return _start(_file_sink(pts, out_dir, checkpoint, ("day",)), trigger)
+
+    def build(batch: DataFrame) -> DataFrame:
+        scored = processor.process_raw_posts(batch, lexicon, clock)
+        return _with_day(scored_to_points(scored, ["msg_partition", "msg_offset"], measurement))
+
+    return _start_scoring(messages, build, lexicon, out_dir, checkpoint, trigger, ("day",))
 
 
 def read_points_by(spark: SparkSession, out_dir: str, key: list[str]) -> DataFrame:
@@ -371,5 +405,5 @@ def run_pipeline(
             raise ValueError("the kafka output needs servers and a topic")
         return to_kafka(encoded, kafka_servers, kafka_topic, checkpoint, trigger)
     if output == "console":
-        return to_console(encoded.select(F.col("value").cast("string").alias("value")))
+        return to_console(encoded.select(F.col("value").cast("string").alias("value")), checkpoint, trigger)
     raise ValueError(f"unknown output {output!r}")

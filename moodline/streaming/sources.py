@@ -37,6 +37,24 @@ def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = Non
     return landed_stream(spark, path, RAW_TOPIC, files_per_batch)
 
 
+def published_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The messages that the extractor or the processor writes to ``path``, as a message log.
+
+    A raw post's offset is the number of its feed line; a scored post keeps
+    the identity of its raw post.
+    """
+    reader = spark.readStream.schema("line_id BIGINT, msg_partition INT, msg_offset BIGINT, value BINARY")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(
+        F.coalesce("msg_offset", "line_id").alias("msg_offset"),
+        F.coalesce("msg_partition", F.lit(0)).alias("msg_partition"),
+        F.lit(None).cast("timestamp").alias("published_at"),
+        F.lit(None).cast("binary").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )
+
+
 def points_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     return landed_stream(spark, path, POINTS, files_per_batch)
 

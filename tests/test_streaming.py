@@ -212,3 +212,52 @@ def test_processor_reports_observed_counts_per_micro_batch(spark, scratch, small
     assert sum(int(o["processor_in"]["messages"]) for o in observed) == raw.count()
     kept = jobs.read_scored(spark, os.path.join(scratch, "out")).count()
     assert sum(int(o["processor_out"]["posts"]) for o in observed) == kept
+
+
+def test_streams_score_with_a_lexicon_too_large_to_inline(spark, scratch, small):
+    from moodline.plans import loader as plans
+    from moodline.plans import processor
+
+    clock, drain = "2027-01-01T00:00:00Z", {"availableNow": True}
+    lexicon = Lexicon.load(spark.read.parquet(f"{small}/sentiment_lexicon.parquet"), inline_max_words=10)
+    assert not lexicon.inline
+    for table in ("raw_topic", "feed_lines"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(os.path.join(scratch, table))
+    raw = sources.log_stream(spark, os.path.join(scratch, "raw_topic"))
+    feed = sources.feed_stream(spark, os.path.join(scratch, "feed_lines"))
+    runs = [
+        (jobs.start_processor, raw, processor.score_raw_topic),
+        (jobs.start_direct_sink, raw, plans.direct_sink_points),
+        (jobs.start_feed_to_points, feed, plans.feed_to_points),
+    ]
+    for i, (start, source, batch) in enumerate(runs):
+        out = os.path.join(scratch, f"out-{i}")
+        start(source, lexicon, out, os.path.join(scratch, f"state-{i}"), drain, clock).awaitTermination()
+        want = batch(spark, small)
+        got = spark.read.parquet(out).select(want.columns)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_continuous_commands_hand_posts_over_and_resume(spark, scratch, small):
+    from moodline.plans.loader import feed_to_points
+    from moodline.streaming import __main__ as commands
+
+    lines = spark.read.parquet(f"{small}/feed_lines.parquet")
+    landing = os.path.join(scratch, "feed")
+
+    def run(stage, source, out, *more):
+        args = [stage, "--input", source, "--checkpoint", os.path.join(scratch, f"state-{stage}"), "--drain", *more]
+        args += ["--output", os.path.join(scratch, out), "--clock", "2027-01-01T00:00:00Z"]
+        query = commands.start(spark, commands.arguments().parse_args([*args, "--lexicon", f"{small}/sentiment_lexicon.parquet"]))
+        query.awaitTermination()
+        assert query.exception() is None
+        return os.path.join(scratch, out)
+
+    for part in range(2):
+        lines.where(F.col("line_id") % 2 == part).write.mode("append").parquet(landing)
+        scored = run("processor", run("extractor", landing, "raw"), "scored")
+        store = run("loader", scored, "store")
+    got = jobs.read_loaded_points(spark, store).select(*loader.POINT_FIELDS)
+    want = feed_to_points(spark, small).select(*loader.POINT_FIELDS)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    run("processor", os.path.join(scratch, "raw"), "unused", "--console", "--checkpoint", os.path.join(scratch, "state-console"))
