@@ -220,7 +220,7 @@ def author_activity(
     decoded = decode_feed(lines.select("line")).where(F.col("did").isNotNull())
     return decoded.groupBy("did").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("line").alias("distinct_lines"),
+        F.count_distinct(F.sha2("line", 256)).alias("distinct_lines"),
         F.count_if(keep_condition(keyword, language, collection)).alias("kept_posts"),
     )
 
