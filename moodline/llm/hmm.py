@@ -19,29 +19,34 @@ from .frames import shipped, shuffled, written
 ENDINGS = 1024
 #: Tokens whose state probabilities are held at a time, and the longest run of tokens trained as one sequence.
 TOGETHER, RUN = 400_000, 4096
+#: Distinct words that a task counts before it hands the counts on.
+COUNTED_TOGETHER = 500_000
 
 
 def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def frequent_words(docs: DataFrame, most: int, max_texts: int, seed: int) -> list[bytes]:
-    """The most common words of a bounded random sample; they get symbols of their own."""
+def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
+    """The most common words of all texts, ties by the word; they get symbols of their own."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
         for batch in batches:
             for text in batch.column(0):
                 counts.update(words(text.as_py()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"]
-        )
+                if len(counts) > COUNTED_TOGETHER:
+                    yield counted()
+                    counts.clear()
+        yield counted()
 
-    share = min(1.0, max_texts / max(docs.count(), 1))
-    place = F.pmod(shuffled(seed, "doc_id"), F.lit(1_000_000))
     top = (
-        docs.where(F.coalesce(place < int(share * 1_000_000), F.lit(True)))
-        .select(F.col("text").cast("string"))
+        docs.select(F.col("text").cast("string"))
         .mapInArrow(count, "word binary, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
@@ -51,6 +56,13 @@ def frequent_words(docs: DataFrame, most: int, max_texts: int, seed: int) -> lis
     return [bytes(r["word"]) for r in top.collect()]
 
 
+def first_runs(encoded: DataFrame, most: int, seed: int) -> list[np.ndarray]:
+    """A run of tokens from each of at most ``most`` training texts, texts and places drawn by a seeded hash."""
+    place = F.pmod(shuffled(seed + 1, "row"), F.greatest(F.size("symbols") - RUN, F.lit(0)) + 1)
+    drawn = encoded.where("train").select("row", F.slice("symbols", place.cast("int") + 1, F.lit(RUN)).alias("run"))
+    return [np.array(r["run"], np.int32) for r in drawn.orderBy(shuffled(seed, "row"), "row").limit(most).collect()]
+
+
 def encode(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
     """Each text as symbols, written once: frequent words, endings of the others, and one end.
 
@@ -230,7 +242,6 @@ def score_texts(
     first_texts: int = 1000,
     first_steps: int = 20,
     steps: int = 2,
-    max_texts: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
     """Train on the documents marked ``train`` and give every document its log-probability.
@@ -241,8 +252,8 @@ def score_texts(
     In each hidden state the model draws a symbol: a frequent word or, for any
     other word, its ending. A word is then drawn among those of its ending by
     add-one counts over the whole training text, with one place for a word
-    never seen. ``first_steps`` steps on a small sample tell the states apart;
-    ``steps`` steps over all training texts then set the parameters. The
+    never seen. ``first_steps`` steps on runs of ``first_texts`` texts tell the states
+    apart; ``steps`` steps over all training texts then set the parameters. The
     counts of the less frequent words never leave the executors.
 
     Returns one row per input row: doc_id, n_tokens, n_known (tokens that
@@ -251,12 +262,12 @@ def score_texts(
     a null ``train`` means no; repeated rows are scored one by one, other
     columns are ignored. Without training texts all words are unseen.
     """
-    frequent = frequent_words(docs.where("train"), most_frequent, max_texts, seed)
+    frequent = frequent_words(docs.where("train"), most_frequent)
     encoded = encode(docs, frequent)
     n_symbols, end = len(frequent) + ENDINGS + 1, len(frequent) + ENDINGS
 
     model = HiddenMarkov.blank(n_states, n_symbols, seed)
-    sample = [np.array(r["symbols"], np.int32)[:RUN] for r in encoded.where("train").select("symbols").limit(first_texts).collect()]
+    sample = first_runs(encoded, first_texts, seed)
     for _ in range(first_steps if sample else 0):
         uses, moves, starts = np.zeros((n_symbols, n_states)), np.zeros((n_states, n_states)), np.zeros(n_states)
         for group in runs(sample):
