@@ -179,13 +179,6 @@ class Lexicon:
             maps.append(f"map_from_arrays(array({keys}), array({vals}))")
         return "array(" + ", ".join(maps) + ")"
 
-    def words(self) -> Column:
-        """Lexicon words as a literal ARRAY<STRING> (inline lexicons only)."""
-        assert self.entries is not None
-        if not self.entries:
-            return F.expr("cast(array() as array<string>)")
-        return F.expr("array(" + ", ".join(sql_literal(w) for w in sorted(self.entries)) + ")")
-
 
 def _bucket_count(words: int) -> int:
     """Power of two at least the number of words (16 at least)."""

@@ -19,40 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodline.functions.jsonval import sql_literal
-
-GRAMMAR = (
-    r"^(\d{4}-\d{2}-\d{2})"  # 1: date
-    r"(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?"  # 2: time, 3: fraction
-    r"(Z|[+-]\d{2}:\d{2})?\z"  # 4: zone
-)
-
-
-def parse_event_time_sql(text: str) -> str:
-    """SQL for the TIMESTAMP of a strict ISO-8601 string expression, or NULL."""
-    g = sql_literal(GRAMMAR)
-
-    def part(i: int) -> str:
-        return f"regexp_extract({text}, {g}, {i})"
-
-    canonical = (
-        f"concat({part(1)}, 'T', CASE WHEN {part(2)} = '' THEN '00:00:00' ELSE {part(2)} END, "
-        f"substring({part(3)}, 1, 7), CASE WHEN {part(4)} = '' THEN 'Z' ELSE {part(4)} END)"
-    )
-    return f"CASE WHEN {text} RLIKE {g} THEN try_to_timestamp({canonical}) END"
+GRAMMAR = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_event_time(text: Column | str) -> Column:
     """TIMESTAMP of a strict ISO-8601 string (a column name or Column), or NULL."""
-    if isinstance(text, str):
-        return F.expr(parse_event_time_sql(f"`{text}`"))
-    ok = text.rlike(GRAMMAR)
-    parts = [F.regexp_extract(text, GRAMMAR, i) for i in range(1, 5)]
-    canonical = F.concat(
-        parts[0],
-        F.lit("T"),
-        F.when(parts[1] == "", F.lit("00:00:00")).otherwise(parts[1]),
-        F.substring(parts[2], 1, 7),
-        F.when(parts[3] == "", F.lit("Z")).otherwise(parts[3]),
-    )
-    return F.when(ok, F.try_to_timestamp(canonical))
+    text = F.col(text) if isinstance(text, str) else text
+    date, rest = F.substring(text, 1, 10), F.substring(text, 11, 30)
+    timed = F.substring(rest, 1, 1).isin("T", " ")
+    zoned = F.contains(rest, F.lit("Z")) | F.contains(rest, F.lit("+")) | F.contains(rest, F.lit("-"))
+    canonical = F.concat(date, F.when(timed, F.lit("")).otherwise("T00:00:00"), rest, F.when(zoned, F.lit("")).otherwise("Z"))
+    return F.when(text.rlike(GRAMMAR), F.try_to_timestamp(canonical))

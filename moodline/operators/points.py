@@ -332,10 +332,12 @@ def lexicon_coverage(points: DataFrame, lexicon: Lexicon, measurement: str) -> D
     """Per UTC day: posts, and posts without any lexicon word (a silent Neutral)."""
     series = of_series(points, measurement)
     if lexicon.inline:
-        hit = F.arrays_overlap(tokens(F.col("text")), lexicon.words())
-        flagged = series.select("point_time", F.coalesce(hit, F.lit(False)).alias("hit"))
+        hit = F.expr(f"exists({_TOKENS_SQL}, w -> {lexicon.lookup_sql('w')} IS NOT NULL)")
+        flagged = series.select("point_time", hit.alias("hit"))
     else:
-        hits = lexicon_hits_per_point(series, lexicon).select("write_seq").distinct().withColumn("hit", F.lit(True))
+        words = series.select("write_seq", F.explode(F.array_distinct(tokens(F.col("text")))).alias("word"))
+        known = join_small(words, lexicon.frame.select("word"), on="word")
+        hits = known.select("write_seq").distinct().withColumn("hit", F.lit(True))
         flagged = series.join(hits, "write_seq", "left").select(
             "point_time", F.coalesce(F.col("hit"), F.lit(False)).alias("hit")
         )
@@ -345,26 +347,26 @@ def lexicon_coverage(points: DataFrame, lexicon: Lexicon, measurement: str) -> D
     return agg.select("day", "posts", "no_hit_posts", (F.col("no_hit_posts") / F.col("posts")).alias("no_hit_share"))
 
 
-def lexicon_hits_per_point(points: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(write_seq, word, hits): lexicon words found in each point's text.
+def lexicon_hit_counts(points: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per lexicon word: token hits over all texts, and points holding it.
 
-    With an inline lexicon only the hits are exploded (most tokens are not
-    lexicon words); otherwise every token is exploded and joined to the
-    lexicon, broadcast when its size allows.
+    Both are counted in one aggregation by word. Only hits are exploded if the
+    lexicon is inline; otherwise every token is, and the words meet the
+    lexicon once they are counted.
     """
-    if lexicon.inline:
-        hits = F.expr(f"filter({_TOKENS_SQL}, w -> {lexicon.lookup_sql('w')} IS NOT NULL)")
-        matched = points.select("write_seq", F.explode(hits).alias("word"))
-    else:
-        exploded = points.select("write_seq", F.explode(tokens(F.col("text"))).alias("word"))
-        matched = join_small(exploded, lexicon.frame.select("word"), on="word")
-    return matched.groupBy("write_seq", "word").agg(F.count(F.lit(1)).alias("hits"))
+    found = F.expr(f"filter({_TOKENS_SQL}, w -> {lexicon.lookup_sql('w')} IS NOT NULL)") if lexicon.inline else tokens(F.col("text"))
 
+    def counted(words: Column, hits: int, held: int) -> Column:
+        return F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(hits).alias("hits"), F.lit(held).alias("points")))
 
-def lexicon_hit_counts(points: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per lexicon word: token hits over all texts, and points holding it."""
-    per_point = lexicon_hits_per_point(points, lexicon)
-    return per_point.groupBy("word").agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("points"))
+    each = F.concat(counted(F.col("found"), 1, 0), counted(F.array_distinct("found"), 0, 1))
+    counts = (
+        points.select(found.alias("found"))
+        .select(F.inline(each))
+        .groupBy("word")
+        .agg(F.sum("hits").alias("hits"), F.sum("points").alias("points"))
+    )
+    return counts if lexicon.inline else counts.join(lexicon.frame.select("word"), "word", "left_semi")
 
 
 def top_terms_by_label(

@@ -46,8 +46,11 @@ def arrival_lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def dedupe_raw_posts(messages: DataFrame) -> DataFrame:
-    """One row per distinct msg_value: its first delivery in broker order and its copies."""
-    first = messages.groupBy("msg_value").agg(
+    """One row per distinct msg_value: its first delivery in broker order and its copies.
+
+    Values are told apart by their SHA-256, so that no message body is shuffled.
+    """
+    first = messages.groupBy(F.sha2("msg_value", 256).alias("digest")).agg(
         F.min(F.struct(*BROKER_ORDER)).alias("first"), F.count(F.lit(1)).alias("copies")
     )
     return first.select(

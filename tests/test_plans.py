@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from moodline.plans import dashboard, extractor, processor
+from moodline.plans import dashboard, extractor, loader, processor
 
 
 def plan_text(df) -> str:
@@ -39,6 +39,17 @@ def test_series_filter_and_pruning_reach_the_scan(spark, small):
     assert "ReadSchema: struct<measurement:string,polarity_cat:string>" in scan
 
 
+def test_message_bodies_are_not_shuffled_to_count_them(spark, small):
+    plan = plan_text(loader.load_stats(spark, small))
+    assert "hashpartitioning(msg_partition" in plan
+    assert "first(msg_value" not in plan
+
+
+def test_lexicon_hits_are_shuffled_by_word_alone(spark, small):
+    plan = plan_text(dashboard.lexicon_hit_counts(spark, small))
+    assert plan.count("hashpartitioning") == 1 and "hashpartitioning(word" in plan
+
+
 def test_command_line_writes_a_job_result(spark, small, scratch):
     import os
 
