@@ -56,6 +56,12 @@ def shuffled(seed: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
+def sampled(most: int, rows: int, seed: int, column: str) -> Column:
+    """Whether a row belongs to a repeatable random sample of about ``most`` out of ``rows`` rows."""
+    below = min(int(most / max(rows, 1) * 2**63), 2**63 - 1)
+    return F.shiftrightunsigned(shuffled(seed, column), 1) <= F.lit(below)
+
+
 def top_bits(number: Column, bits: int) -> Column:
     """The highest bits of a 64-bit number, so that buckets follow its unsigned order."""
     return F.shiftrightunsigned(number, 64 - bits).cast("int") if bits else F.lit(0)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import shipped, shuffled
+from .frames import sampled, shipped
 
 #: Elements whose content is never text of the page.
 SILENT = "script|style|head|title|noscript|template|svg|math|iframe|object|audio|video|canvas|select|textarea|button"
@@ -124,8 +124,6 @@ def learn(pages: DataFrame, max_pages: int = 20_000, seed: int = 0) -> Weights:
     seeded random sample of about that size is used. What is known to be an
     aside takes no part; tags that never occur elsewhere have the same weight.
     """
-    share = min(1.0, max_pages / max(pages.count(), 1))
-    place = F.pmod(shuffled(seed, "page_id"), F.lit(1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, str, bool]] = Counter()
@@ -147,7 +145,7 @@ def learn(pages: DataFrame, max_pages: int = 20_000, seed: int = 0) -> Weights:
 
     rows = (
         pages.where("html is not null")
-        .where(F.coalesce(place < int(share * 1_000_000), F.lit(True)))
+        .where(sampled(max_pages, pages.count(), seed, "page_id"))
         .select(F.col("html").cast("string"))
         .mapInArrow(count, "kind string, name string, inside boolean, n long")
         .groupBy("kind", "name", "inside")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import shipped, shuffled
+from .frames import sampled, shipped
 from .ngrams import GramTable, LetterGrams, as_grams, as_strings, parts
 
 UNDETERMINED = "und"
@@ -88,8 +88,6 @@ def learn(docs: DataFrame, order: int = 3, penalty: float = 3.0, max_texts: int
     what reaches the driver.
     """
     known = docs.where("text is not null and lang is not null")
-    share = min(1.0, max_texts / max(known.count(), 1))
-    place = F.pmod(shuffled(seed, "doc_id"), F.lit(1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = LetterGrams(order)
@@ -110,7 +108,7 @@ def learn(docs: DataFrame, order: int = 3, penalty: float = 3.0, max_texts: int
                     )
 
     counts = (
-        known.where(place < int(share * 1_000_000))
+        known.where(sampled(max_texts, known.count(), seed, "doc_id"))
         .select("text", "lang")
         .mapInArrow(count, "lang string, gram string, n long")
         .groupBy("lang", "gram")

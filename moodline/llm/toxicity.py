@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import shipped, shuffled
+from .frames import sampled, shipped, shuffled
 from .ngrams import GramTable, LetterGrams, as_grams, as_strings, parts
 
 DISCOUNT = 0.75
@@ -100,9 +100,7 @@ def learn(docs: DataFrame, labels: DataFrame, order: int = 5, max_texts: int = 2
     of it are counted, the rest sets where scores cross 0.5.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    share = min(1.0, max_texts / max(known.count(), 1))
-    place = F.pmod(shuffled(seed, "doc_id"), F.lit(1_000_000))
-    known = known.where(place < int(share * 1_000_000)).withColumn("fold", F.pmod(shuffled(seed + 1, "doc_id"), F.lit(5)))
+    known = known.where(sampled(max_texts, known.count(), seed, "doc_id")).withColumn("fold", F.pmod(shuffled(seed + 1, "doc_id"), F.lit(5)))
     # The sample's ids fit any executor: at most about max_texts rows of three numbers.
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(known), "doc_id")
 
