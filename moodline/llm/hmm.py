@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import shipped, shuffled, written
+from .frames import sampled, shipped, shuffled, written
 
 #: Words other than the frequent ones share a symbol with those of a like ending.
 ENDINGS = 1024
@@ -27,8 +27,8 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
-    """The most common words of all texts, ties by the word; they get symbols of their own."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, count, level) over all texts, written once; an eighth more or so in count is one level up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -45,22 +45,30 @@ def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
                     counts.clear()
         yield counted()
 
-    top = (
-        docs.select(F.col("text").cast("string"))
-        .mapInArrow(count, "word binary, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(most)
-    )
-    return [bytes(r["word"]) for r in top.collect()]
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, n long")
+    summed = counts.groupBy("word").agg(F.sum("n").alias("count"))
+    return written(summed.withColumn("level", F.floor(8 * F.log2("count")).cast("int")))
+
+
+def frequent_level(counts: DataFrame, most: int) -> int:
+    """The lowest level such that at most ``most`` words lie on it or above."""
+    levels = sorted(((r["level"], r["n"]) for r in counts.groupBy("level").agg(F.count("*").alias("n")).collect()), reverse=True)
+    cut = levels[0][0] + 1 if levels else 0
+    for level, n in levels:
+        most -= n
+        if most < 0:
+            break
+        cut = level
+    return cut
 
 
 def first_runs(encoded: DataFrame, most: int, seed: int) -> list[np.ndarray]:
-    """A run of tokens from each of at most ``most`` training texts, texts and places drawn by a seeded hash."""
+    """A run of tokens from each of about ``most`` training texts, texts and places drawn by a seeded hash."""
+    texts = encoded.where("train")
     place = F.pmod(shuffled(seed + 1, "row"), F.greatest(F.size("symbols") - RUN, F.lit(0)) + 1)
-    drawn = encoded.where("train").select("row", F.slice("symbols", place.cast("int") + 1, F.lit(RUN)).alias("run"))
-    return [np.array(r["run"], np.int32) for r in drawn.orderBy(shuffled(seed, "row"), "row").limit(most).collect()]
+    run = F.slice("symbols", place.cast("int") + 1, F.lit(RUN)).alias("run")
+    drawn = texts.where(sampled(most, texts.count(), seed, "row")).select("row", run).collect()
+    return [np.array(r["run"], np.int32) for r in sorted(drawn, key=lambda r: r["row"])]
 
 
 def encode(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
@@ -249,8 +257,8 @@ def score_texts(
     ``docs`` has doc_id, text and train. Tokens are the words between ASCII
     white space, A-Z in lower case, and one end for each text.
 
-    In each hidden state the model draws a symbol: a frequent word or, for any
-    other word, its ending. A word is then drawn among those of its ending by
+    In each hidden state the model draws a symbol: a frequent word (at most
+    ``most_frequent`` are told apart) or, for any other word, its ending. A word is then drawn among those of its ending by
     add-one counts over the whole training text, with one place for a word
     never seen. ``first_steps`` steps on runs of ``first_texts`` texts tell the states
     apart; ``steps`` steps over all training texts then set the parameters. The
@@ -262,7 +270,9 @@ def score_texts(
     a null ``train`` means no; repeated rows are scored one by one, other
     columns are ignored. Without training texts all words are unseen.
     """
-    frequent = frequent_words(docs.where("train"), most_frequent)
+    counted = word_counts(docs.where("train"))
+    cut = frequent_level(counted, most_frequent)
+    frequent = sorted(bytes(r["word"]) for r in counted.where(F.col("level") >= cut).select("word").collect())
     encoded = encode(docs, frequent)
     n_symbols, end = len(frequent) + ENDINGS + 1, len(frequent) + ENDINGS
 
@@ -277,10 +287,10 @@ def score_texts(
     for _ in range(steps):
         model, counts = baum_welch(encoded, model)
 
-    others = encoded.select("row", "train", F.explode(F.arrays_zip("words", "counts")).alias("o")).select(
-        "row", "train", F.col("o.words").alias("word"), F.col("o.counts").alias("n")
+    others = encoded.select("row", F.explode(F.arrays_zip("words", "counts")).alias("o")).select(
+        "row", F.col("o.words").alias("word"), F.col("o.counts").alias("n")
     )
-    by_word = written(others.groupBy("word").agg(F.sum(F.expr("if(train, n, 0)")).alias("count")).where("count > 0"))
+    by_word = counted.where(F.col("level") < cut).select("word", "count")
     ending = F.pmod(F.crc32(F.unhex(F.expr("right(hex(word), 6)"))), F.lit(ENDINGS))
     by_ending = by_word.groupBy(ending.alias("ending")).agg(F.count("*").alias("kinds"), F.sum("count").alias("n")).collect()
     places = np.ones(ENDINGS)

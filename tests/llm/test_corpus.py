@@ -11,7 +11,19 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from moodline.llm import bpe, exact_dedup, hmm, html_text, langid, mixing, sharding, simhash, toxicity, vector_search
+from moodline.llm import (
+    bpe,
+    exact_dedup,
+    frames,
+    hmm,
+    html_text,
+    langid,
+    mixing,
+    sharding,
+    simhash,
+    toxicity,
+    vector_search,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, size string"
 WORDS = "the river ran past old stone houses while people walked home under a pale evening sky".split()
@@ -212,3 +224,19 @@ def test_toxicity(spark):
     assert 0 <= found[999]["score"] <= 1
     none = toxicity.learn(docs.drop("toxic"), docs.select("doc_id", "toxic").limit(0))
     assert toxicity.toxicity(docs, none).agg(F.max("score")).first()[0] == 0
+
+
+def test_samples_repeat_and_have_about_the_stated_size(spark):
+    rows = spark.range(20_000)
+    drawn = [{r["id"] for r in rows.where(frames.sampled(1000, 20_000, seed, "id")).collect()} for seed in (0, 0, 1)]
+    assert drawn[0] == drawn[1] != drawn[2]
+    assert all(850 < len(d) < 1150 for d in drawn)
+    assert rows.where(frames.sampled(1000, 500, 0, "id")).count() == 20_000
+
+
+def test_frequent_words_never_exceed_their_number(spark):
+    docs = spark.createDataFrame([("a a a a b b b c c d",), ("A b e",), (None,)], "text string")
+    counts = hmm.word_counts(docs)
+    assert {r["word"].decode(): r["count"] for r in counts.collect()} == {"a": 5, "b": 4, "c": 2, "d": 1, "e": 1}
+    for most, found in ((0, 0), (1, 1), (2, 2), (4, 3), (5, 5), (9, 5)):
+        assert counts.where(f"level >= {hmm.frequent_level(counts, most)}").count() == found
