@@ -22,13 +22,16 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-#: Names of elements, classes, ids and roles that hold something other than the article.
+ARTICLE = {"article", "main"}
+#: Whole names of elements, classes, ids and roles that hold something other than the article.
 ASIDE = set(
     "nav aside footer form dialog menu menubar navigation navbar breadcrumb breadcrumbs sidebar ad ads advert adverts "
     "advertisement advertisements advertising sponsored banner promo cookie cookies consent notice notices alert popup "
     "modal newsletter subscribe comment comments disqus respond reply replies share sharing social related pagination "
-    "pager search contentinfo complementary masthead".split()
+    "pager search contentinfo complementary masthead site-header site-footer site-nav main-nav nav-menu widget-area "
+    "cookie-banner cookie-notice related-posts share-buttons social-share comments-area comment-list comment-body".split()
 )
+COMMENTS = set("comment comments disqus respond reply replies comments-area comment-list comment-body".split())
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|([^<]+|<)",
@@ -52,36 +55,82 @@ class Weights:
     asides: frozenset[str] = frozenset()
 
 
+class Element:
+    """An open or closed element of a page, and what it holds."""
+
+    def __init__(self, tag: str, names: frozenset[str] = frozenset(), parent: Element | None = None, marked: bool = False):
+        self.tag, self.names, self.parent, self.marked = tag, names, parent, marked
+        self.link = tag == "a" or parent is not None and parent.link
+        self.article = parent is not None and parent.article or tag in ARTICLE and not marked
+        self.aside = False
+        #: Words outside of links: all, and those in no marked element further inside.
+        self.words = self.kept = 0
+
+
+def weigh_marks(found: list[Element]) -> None:
+    """Decide which elements are asides, from a page's elements in their order.
+
+    The mark of an aside does not count on an element that holds the marked
+    article or most of the page's words. Comments can be longer than what they
+    comment on, so they stay asides unless there is hardly any other text. An
+    article inside an aside is the page's article only if it has more words
+    than all that is outside of asides; else it is a teaser.
+    """
+    page = found[0]
+    for e in found:
+        e.kept = e.words
+    for e in reversed(found[1:]):
+        e.parent.words += e.words
+        e.parent.kept += 0 if e.marked else e.kept
+    article = max((e for e in found if e.tag in ARTICLE and not e.marked), key=lambda e: e.kept, default=page)
+    if article.kept > page.kept:
+        while article.parent:
+            article = article.parent
+            article.marked = False
+    for e in found[1:]:
+        if e.marked and e.words > (0.9 if e.names & COMMENTS else 0.5) * page.words:
+            e.marked = False
+        e.aside = e.parent.aside or e.marked
+        e.article = e.parent.article or e.tag in ARTICLE and not e.marked
+
+
 def elements(html: str, asides: frozenset[str] = frozenset()) -> Iterator[tuple[str, str, bool, bool, tuple[str, ...]]]:
     """Tags and texts in page order: (tag, text, aside, article, names).
 
     ``aside`` tells whether an enclosing element is something other than the
     article, ``article`` whether one is marked up as the article; ``names`` are
-    those of the enclosing elements. An end tag closes what was left open inside.
+    those of the enclosing elements. An end tag closes what was left open
+    inside.
     """
-    open_: list[tuple[str, bool, bool, tuple[str, ...]]] = [("", False, False, ())]
+    open_ = [Element("")]
+    found, parts = [open_[0]], []
     for m in TOKEN.finditer(html):
         end, tag, attributes, text = m.group(2, 3, 4, 5)
-        _, aside, article, names = open_[-1]
         if text is not None:
-            yield "", text, aside, article, names
+            parts.append(("", text, open_[-1]))
+            if not open_[-1].link:
+                open_[-1].words += len(text.split())
         elif tag is not None:
             tag = tag.lower()
             if end:
-                at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
+                at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
                 if at:
                     del open_[at:]
-            elif tag not in VOID:
-                given: set[str] = set()
-                for value in NAMES.findall(attributes):
-                    given.update(re.findall(r"[a-z]+", "".join(value).lower()))
-                own = tag in ("article", "main") and not given & ASIDE
-                named = bool((given | {tag}) & ASIDE or given & asides)
-                aside = tag not in ("html", "body") and (
-                    aside or named or (tag == "header" and not article)
-                )
-                open_.append((tag, aside, article or own, names + tuple(sorted(given - set(names)))))
-            yield tag, "", open_[-1][1], open_[-1][2], ()
+            else:
+                if tag not in VOID:
+                    names = frozenset(name for value in NAMES.findall(attributes) for name in "".join(value).lower().split())
+                    named = bool((names | {tag}) & ASIDE or names & asides)
+                    marked = tag not in ("html", "body") and (named or tag == "header" and not open_[-1].article)
+                    open_.append(Element(tag, names, open_[-1], marked))
+                    found.append(open_[-1])
+            parts.append((tag, "", open_[-1]))
+    weigh_marks(found)
+    enclosing: dict[Element | None, tuple[str, ...]] = {None: ()}
+    for e in found:
+        above = enclosing[e.parent]
+        enclosing[e] = above + tuple(sorted(e.names.difference(above))) if e.names else above
+    for tag, text, e in parts:
+        yield tag, text, e.aside, e.article, () if tag else enclosing[e]
 
 
 def main_text(html: str | None, weights: Weights) -> str:

@@ -178,6 +178,24 @@ def test_main_text(spark):
     assert html_text.extract(pages, html_text.learn(pages)).where("page_id = 1").first()["text"] == found[1]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="page has-sidebar"><article>{}</article></div>',
+        '<div class="no-sidebar"><p>{}</div>',
+        '<article class="post comment-open"><p>{}</article>',
+        '<form action="/"><nav><a href="/">Home</a></nav><div><p>{}</div><footer>Us</footer></form>',
+        '<div class="sidebar"><article>{}</article></div><p>Us',
+        '<main><h1></h1><form><p>{}</form></main>',
+        '<main><p>{}<section id="comments"><p>Nice one, nice two, nice three, nice four, nice five</section></main>',
+        '<div><p>{}</div><aside><article>Read more</article></aside>',
+    ],
+)
+def test_marks_of_asides_spare_the_article(page):
+    text = "One two three four five six seven"
+    assert html_text.main_text(f"<html><body>{page.format(text)}</body></html>", html_text.Weights()) == text
+
+
 def test_hidden_markov_likelihood(docs):
     """The forward recursion equals the sum over all state paths, and base scores the add-one unigram."""
     model = hmm.HiddenMarkov.blank(2, 5, 0)
