@@ -16,13 +16,27 @@ from pyspark.sql import functions as F
 from .frames import sampled, shipped
 
 #: Elements whose content is never text of the page.
-SILENT = "script|style|head|title|noscript|template|svg|math|iframe|object|audio|video|canvas|select|textarea|button"
+SILENT = "script|style|title|noscript|template|svg|math|iframe|object|audio|video|canvas|select|textarea|button"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 ARTICLE = {"article", "main"}
+BLOCK = set(
+    "address article aside blockquote center details dialog dir div dl dt dd fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+INSIDE_ITEMS = INLINE | {"address", "div", "p"}
+#: Start tags, the open elements that end before them, and what keeps those further out open.
+OPTIONAL_ENDS = [
+    ({"li"}, {"li"}, lambda tag: tag not in INSIDE_ITEMS),
+    ({"dt", "dd"}, {"dt", "dd"}, lambda tag: tag not in INSIDE_ITEMS),
+    ({"td", "th"}, {"td", "th"}, {"tr", "table"}.__contains__),
+    ({"tr"}, {"tr"}, {"table"}.__contains__),
+    ({"thead", "tbody", "tfoot"}, {"thead", "tbody", "tfoot"}, {"table"}.__contains__),
+    (BLOCK, {"p"}, {"table", "caption", "td", "th"}.__contains__),
+]
 #: Whole names of elements, classes, ids and roles that hold something other than the article.
 ASIDE = set(
     "nav aside footer form dialog menu menubar navigation navbar breadcrumb breadcrumbs sidebar ad ads advert adverts "
@@ -33,7 +47,8 @@ ASIDE = set(
 )
 COMMENTS = set("comment comments disqus respond reply replies comments-area comment-list comment-body".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<({SILENT})(?=[\s/>])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|([^<]+|<)",
     re.I | re.S,
 )
@@ -94,13 +109,27 @@ def weigh_marks(found: list[Element]) -> None:
         e.article = e.parent.article or e.tag in ARTICLE and not e.marked
 
 
+def still_open(open_: list[Element], tag: str) -> int:
+    """How many of the open elements stay open when ``tag`` starts; the others lack their end tag."""
+    n = len(open_)
+    for starts, ended, within in OPTIONAL_ENDS:
+        if tag in starts:
+            for i in range(n - 1, 0, -1):
+                if open_[i].tag in ended:
+                    n = i
+                    break
+                if within(open_[i].tag):
+                    break
+    return n
+
+
 def elements(html: str, asides: frozenset[str] = frozenset()) -> Iterator[tuple[str, str, bool, bool, tuple[str, ...]]]:
     """Tags and texts in page order: (tag, text, aside, article, names).
 
     ``aside`` tells whether an enclosing element is something other than the
     article, ``article`` whether one is marked up as the article; ``names`` are
     those of the enclosing elements. An end tag closes what was left open
-    inside.
+    inside, and a start tag what HTML ends before it.
     """
     open_ = [Element("")]
     found, parts = [open_[0]], []
@@ -117,6 +146,7 @@ def elements(html: str, asides: frozenset[str] = frozenset()) -> Iterator[tuple[
                 if at:
                     del open_[at:]
             else:
+                del open_[still_open(open_, tag) :]
                 if tag not in VOID:
                     names = frozenset(name for value in NAMES.findall(attributes) for name in "".join(value).lower().split())
                     named = bool((names | {tag}) & ASIDE or names & asides)

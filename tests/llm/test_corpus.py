@@ -196,6 +196,23 @@ def test_marks_of_asides_spare_the_article(page):
     assert html_text.main_text(f"<html><body>{page.format(text)}</body></html>", html_text.Weights()) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>A title</title><meta charset=utf-8><body><p>{}<p>{}",
+        "<head><title>A title</title><p>{}<p>{}",
+        '<p>{}</p><svg class="a>b"/><p>{}</p><svg><text>Drawn</text></svg>',
+        '<div><p class="ad">Buy this<p>{}<p>{}</div>',
+        '<div><p class="ad">Buy <b>this<div>{}</div><hr>{}</div>',
+        '<ul><li class="menu">Home<ul><li>Inner</ul><li>{}<li>{}</ul>',
+        '<table><tr><td class="menu">Home<td>{}<tr class="ad"><td>Buy this<tr><td>{}</table>',
+    ],
+)
+def test_end_tags_may_be_left_out(page):
+    texts = ["One two three four", "Five six seven eight"]
+    assert html_text.main_text(page.format(*texts), html_text.Weights()).split("\n") == texts
+
+
 def test_hidden_markov_likelihood(docs):
     """The forward recursion equals the sum over all state paths, and base scores the add-one unigram."""
     model = hmm.HiddenMarkov.blank(2, 5, 0)
