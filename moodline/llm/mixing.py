@@ -62,8 +62,8 @@ def allocation(
     Sources, in the order of their names by code point with null last, get
     ``weights`` in turn. A source's documents are dealt into blocks by a
     seeded hash. Passes over the whole source come first; the last, partial
-    pass takes blocks in permuted order up to the target and fills the rest
-    from the next block with those of its documents that still fit. A
+    pass goes through the blocks in order and takes each document that still
+    fits, until the target is met or no document is small enough. A
     splitting tree assigns the drawn blocks to output shards.
 
     Only one row per source comes to the driver; the blocks of a source are at
@@ -89,59 +89,110 @@ def allocation(
         key=lambda r: (r["key"] == "~", r["key"].encode()),
     )
     wanted = targets([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], share, most)
+    blocks_of = {r["key"]: min(most_blocks, -(-r["n"] // docs_per_block)) for r in totals}
+    placed = rows.join(
+        F.broadcast(spark.createDataFrame(list(blocks_of.items()), "key string, n_blocks int")), "key"
+    ).select("doc_id", "key", "size", "draw", F.pmod("draw", "n_blocks").cast("int").alias("block"))
+    passes = {r["key"]: int(t // r["size"]) if r["size"] else 0 for r, t in zip(totals, wanted)}
+    ranges, split = last_pass(placed, {r["key"]: t - passes[r["key"]] * r["size"] for r, t in zip(totals, wanted)})
     sources = spark.createDataFrame(
-        [
-            (r["key"], r["size"], float(t), int(t // r["size"]) if r["size"] else 0, min(most_blocks, -(-r["n"] // docs_per_block)))
-            for r, t in zip(totals, wanted)
-        ],
-        "key string, source_size long, target double, passes int, n_blocks int",
+        [(r["key"], r["size"], float(t), passes[r["key"]], ranges[r["key"]], split[r["key"]]) for r, t in zip(totals, wanted)],
+        "key string, source_size long, target double, passes int, "
+        "ranges array<struct<after: int, until: int, least: int, room: double>>, split map<int, double>",
     )
-    placed = rows.join(F.broadcast(sources.select("key", "n_blocks")), "key").withColumn(
-        "block", F.pmod("draw", "n_blocks").cast("int")
+    with_source = placed.join(F.broadcast(sources), "key").withColumn("room", F.expr("split[block]"))
+    columns = ["doc_id", "key", "block", "size", "source_size", "target", "passes", "more"]
+    fits = "exists(ranges, r -> block > r.after and block < r.until and size between r.least and r.room)"
+
+    def fill(group: pd.DataFrame) -> pd.DataFrame:
+        group, group["more"], _ = filled(group)
+        return group[columns]
+
+    schema = "doc_id long, key string, block int, size long, source_size long, target double, passes int, more boolean"
+    decided = (
+        with_source.where("room is null")
+        .withColumn("more", F.expr(fits))
+        .select(*columns)
+        .unionByName(with_source.where("room is not null").drop("ranges", "split").groupBy("key", "block").applyInPandas(fill, schema))
     )
     so_far = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        placed.groupBy("key", "block")
-        .agg(F.sum("size").alias("words"))
-        .join(F.broadcast(sources), "key")
-        .withColumn("room", F.expr("target - passes * source_size") - F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+    blocks = durable(
+        decided.groupBy("key", "block", "passes")
+        .agg(F.max(F.col("more").cast("int")).alias("used"))
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("block")) - 1)
+        .withColumn("used_before", F.coalesce(F.sum("used").over(so_far), F.lit(0)))
         .withColumn("of_source", F.count("*").over(Window.partitionBy("key")))
-        .withColumn("drawn", F.expr("passes + if(room > 0, 1, 0)"))
+        .withColumn("drawn", F.expr("passes + used"))
     )
-    blocks = durable(blocks)
     quotas = sorted(map(tuple, blocks.groupBy("key").agg(F.sum("drawn")).collect()))
     dealt = split_quotas([q for _, q in quotas], n_shards, np.random.default_rng(seed)).cumsum(axis=0)
     ends = spark.createDataFrame(
         [(k, dealt[:, i].tolist()) for i, (k, _) in enumerate(quotas)], "key string, ends array<long>"
     )
     # The k-th pass over a source follows the one before it in the source's sequence of drawn blocks.
-    shard_of = "transform(sequence(0, {n} - 1), k -> size(filter(ends, e -> e <= k * of_source + place)))"
-    blocks = blocks.join(F.broadcast(ends), "key").withColumn(
-        "shards", F.expr(f"if(drawn > 0, {shard_of.format(n='drawn')}, array())")
+    place = "k * of_source + if(k < passes, place, used_before)"
+    shards = F.expr(f"if(drawn > 0, transform(sequence(0, drawn - 1), k -> size(filter(ends, e -> e <= {place}))), array())")
+    blocks = blocks.join(F.broadcast(ends), "key").select("key", "block", shards.alias("drawn_shards"))
+    return decided.join(blocks, ["key", "block"]).select(
+        "doc_id", "size", "source_size", "target", F.expr("if(more, drawn_shards, slice(drawn_shards, 1, passes))").alias("shards")
     )
-    with_block = placed.drop("n_blocks").join(
-        blocks.select("key", "block", "source_size", "target", "words", "room", "shards"), ["key", "block"]
-    )
-    partial = (F.col("room") > 0) & (F.col("room") < F.col("words"))
-    columns = ["doc_id", "size", "source_size", "target", "shards"]
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        """Take, in drawn order, each document that still fits."""
-        group = group.sort_values(["draw", "doc_id"])
-        room, keep = group["room"].iloc[0], []
-        for size in group["size"]:
-            keep.append(size <= room)
-            room -= size if keep[-1] else 0
-        group["shards"] = [s if k else s[:-1] for s, k in zip(group["shards"], keep)]
-        return group[columns]
 
-    schema = "doc_id long, size long, source_size long, target double, shards array<int>"
-    return (
-        with_block.where(~partial)
-        .select(*columns)
-        .unionByName(with_block.where(partial).groupBy("key", "block").applyInPandas(fill, schema))
-    )
+def filled(block: pd.DataFrame) -> tuple[pd.DataFrame, list[bool], float]:
+    """The block in drawn order, which of its documents still fit one after the other, and the room left."""
+    block = block.sort_values(["draw", "doc_id"])
+    room, keep = float(block["room"].iloc[0]), []
+    for size in block["size"]:
+        keep.append(bool(size <= room))
+        room -= size if keep[-1] else 0
+    return block, keep, room
+
+
+def last_pass(placed: DataFrame, rooms: dict[str, float]) -> tuple[dict[str, list[tuple]], dict[str, dict[int, float]]]:
+    """Take each document that still fits, block by block, until a source's room is used up or nothing fits.
+
+    Whole ranges of blocks are decided at once: up to the block where the room
+    runs short, every document fits that is no larger than the room at the
+    range's start. That block is filled one document at a time, and what is
+    left goes on to the next range.
+
+    Returns by source the ranges (after, until, least and largest size) and the
+    room at the start of each block between them.
+    """
+    spark = placed.sparkSession
+    ranges: dict[str, list[tuple]] = {k: [] for k in rooms}
+    split: dict[str, dict[int, float]] = {k: {} for k in rooms}
+    so_far = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    # Texts without words are taken along in the first range only, as they fill no room.
+    open_, least = [(k, -1, float(room)) for k, room in rooms.items() if room > 0], 0
+    while open_:
+        state = F.broadcast(spark.createDataFrame(open_, "key string, after int, start double"))
+        short = {
+            r["key"]: r["first"]
+            for r in placed.join(state, "key")
+            .where(f"block > after and size between {least} and start")
+            .groupBy("key", "block", "start")
+            .agg(F.sum("size").alias("words"))
+            .withColumn("reached", F.sum("words").over(so_far))
+            .where("reached > start")
+            .groupBy("key")
+            .agg(F.min(F.struct("block", F.expr("start - reached + words").alias("room"))).alias("first"))
+            .collect()
+        }
+        for key, after, room in open_:
+            ranges[key].append((after, short[key]["block"] if key in short else 2**31 - 1, least, room))
+        if not short:
+            break
+        for key, first in short.items():
+            split[key][first["block"]] = first["room"]
+        state = spark.createDataFrame([(k, f["block"], f["room"]) for k, f in short.items()], "key string, block int, room double")
+
+        def left(group: pd.DataFrame) -> pd.DataFrame:
+            return group[["key", "block"]].head(1).assign(room=filled(group)[2])
+
+        rest = placed.join(F.broadcast(state), ["key", "block"]).groupBy("key", "block").applyInPandas(left, "key string, block int, room double")
+        open_, least = [tuple(r) for r in rest.collect() if r["room"] >= 1], 1
+    return ranges, split
 
 
 def mixture(docs: DataFrame, weights: Sequence[float], share: float, seed: int = 0, **settings) -> DataFrame:

@@ -130,6 +130,17 @@ def test_mixture(docs, empty):
     assert mixing.allocation(empty, [3, 1, 2], 1.5).count() == 0
 
 
+def test_mixture_leaves_no_room_that_a_document_fits(spark):
+    # Made-up sizes: one document holds about a third of its source.
+    sizes = [2000] + [1 + i * 37 % 17 for i in range(500)]
+    rows = spark.createDataFrame([(i, "w " * n, "a") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    for seed in range(4):
+        found = mixing.allocation(rows, [1], 0.5, seed=seed).toPandas()
+        once = found["shards"].map(len) == 1
+        room = found["target"].iloc[0] - found["size"][once].sum()
+        assert len(found) == len(sizes) and 0 <= room < found["size"][~once].min()
+
+
 def test_targets_and_quotas():
     assert mixing.targets([10, 100, 0], [3, 1, 2], 1.5, 2) == [20.0, 145.0, 0.0]
     dealt = mixing.split_quotas([100, 7, 0], 5, np.random.default_rng(0))
