@@ -32,8 +32,14 @@ def one_row_each(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
-    found = langid.identify(docs, langid.learn(docs))
+    """Keep documents whose language can be told; those without any letter go.
+
+    Where no document tells its language, all that have a letter stay.
+    """
+    known = langid.learn(docs)
+    if not known.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = langid.identify(docs, known)
     return without(docs, found, f"lang_pred = '{langid.UNDETERMINED}'")
 
 

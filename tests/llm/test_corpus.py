@@ -11,6 +11,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from moodline.llm import (
     bpe,
     exact_dedup,
@@ -286,3 +287,8 @@ def test_frequent_words_never_exceed_their_number(spark):
     assert {r["word"].decode(): r["count"] for r in counts.collect()} == {"a": 5, "b": 4, "c": 2, "d": 1, "e": 1}
     for most, found in ((0, 0), (1, 1), (2, 2), (4, 3), (5, 5), (9, 5)):
         assert counts.where(f"level >= {hmm.frequent_level(counts, most)}").count() == found
+
+
+def test_pipeline_keeps_texts_of_unlabelled_tables(spark):
+    rows = spark.createDataFrame([(1, "Some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, rows, "").collect()} == {1, 2}
