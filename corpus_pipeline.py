@@ -2,12 +2,15 @@
 
 Each stage is a function (spark, docs, sf_dir) -> DataFrame on the documents
 that the stage before it kept. All but the last return the columns of
-``docs``. Rows that share a doc_id count as one document; those with a null
-doc_id share one fate. Texts may be null; an empty table passes through.
+``docs``. Every row is a document of its own, also where a doc_id repeats or
+is null. Texts may be null; an empty table passes through.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +28,29 @@ def without(docs: DataFrame, decisions: DataFrame, dropped: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_dropped"]), "left_anti")
 
 
-def one_row_each(docs: DataFrame) -> DataFrame:
-    """Drop rows that repeat a doc_id, if there are any."""
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id"])
+def row_by_row(stage: Callable) -> Callable:
+    """Let a stage that decides by doc_id decide on each row.
+
+    If a doc_id repeats or is null, the rows are numbered in the order of
+    their ids, null last, in a written table; the stage sees these numbers,
+    and its result has the ids again.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+            return stage(spark, docs, sf_dir)
+        # The place keeps rows of one id, or of none, from all going to one task.
+        placed = docs.withColumn("_place", F.monotonically_increasing_id())
+        ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), "_place").drop("_place")
+        numbered = written(ordered.withColumnRenamed("doc_id", "_own_id").withColumn("doc_id", F.monotonically_increasing_id()))
+        kept = stage(spark, numbered, sf_dir).drop("doc_id").withColumnRenamed("_own_id", "doc_id")
+        return kept.select(*docs.columns)
+
+    return run
 
 
+@row_by_row
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; those without any letter go.
 
@@ -43,18 +63,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return without(docs, found, f"lang_pred = '{langid.UNDETERMINED}'")
 
 
+@row_by_row
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    docs = one_row_each(docs)
     return without(docs, exact_dedup.exact_duplicates(docs), "not kept")
 
 
+@row_by_row
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    docs = one_row_each(docs)
     return without(docs, simhash.near_duplicates(docs), "not doc_id <=> component_id")
 
 
+@row_by_row
 def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by their sources' weights; a document may occur twice."""
     return mixing.mixture(docs, queries.SOURCE_WEIGHTS, queries.MIX_SHARE, most=queries.MOST_REPEATS)

@@ -292,3 +292,16 @@ def test_frequent_words_never_exceed_their_number(spark):
 def test_pipeline_keeps_texts_of_unlabelled_tables(spark):
     rows = spark.createDataFrame([(1, "Some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, rows, "").collect()} == {1, 2}
+
+
+def test_pipeline_decides_by_row_where_ids_repeat_or_are_null(spark):
+    texts = [long_text(i) for i in range(4)]
+    ids = [None, None, None, None, 7, 7, 8]
+    rows = list(zip(ids, ["", texts[0], texts[0], texts[1], texts[2], texts[3], texts[3]], ["en"] * 7, ["a"] * 7))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.distinct_texts, corpus_pipeline.no_near_duplicates):
+        docs = frames.written(stage(spark, docs, ""))
+    found = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    assert sorted(found, key=lambda r: texts.index(r[1])) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+    mixed = corpus_pipeline.weighted_mixture(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.count() == 6
