@@ -82,8 +82,8 @@ def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document: doc_id, n_tokens and ids, which decode to the same text."""
-    return bpe.encode(docs, queries.vocabulary_path())
+    """Encode every document and decode it again: doc_id, n_tokens, ids and decoded_sha256, the digest of the decoded text."""
+    return bpe.encode_and_decode(docs, queries.vocabulary_path())
 
 
 STAGES = [

@@ -214,6 +214,16 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     )
 
 
+def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """``encode`` with a further column decoded_sha256, the digest of the bytes that the ids decode to."""
+    return _mapped(
+        docs,
+        vocabulary_path,
+        lambda ids, vocabulary: (len(ids), ids, sha256(vocabulary.decode(ids)).hexdigest()),
+        "n_tokens long, ids array<int>, decoded_sha256 string",
+    )
+
+
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """(doc_id, text) from (doc_id, ids); bytes that are not UTF-8 become U+FFFD, null ids an empty text."""
     shared = shipped(encoded, Vocabulary.load(vocabulary_path))

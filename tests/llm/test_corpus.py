@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small made-up tables with odd rows."""
 
 import base64
+import hashlib
 import math
 import os
 from collections import Counter
@@ -305,3 +306,10 @@ def test_pipeline_decides_by_row_where_ids_repeat_or_are_null(spark):
     assert sorted(found, key=lambda r: texts.index(r[1])) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
     mixed = corpus_pipeline.weighted_mixture(spark, docs, "")
     assert mixed.columns == docs.columns and mixed.count() == 6
+
+
+def test_pipeline_decodes_its_tokens(spark):
+    texts = ["It's  some\n text é 😀", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["decoded_sha256"] for r in corpus_pipeline.token_ids(spark, rows, "").collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
