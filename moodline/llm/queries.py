@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, hmm, html_text, langid, mixing, sharding, simhash, toxicity, vector_search
+from . import (
+    alignment,
+    bpe,
+    collocations,
+    exact_dedup,
+    hmm,
+    html_text,
+    langid,
+    mixing,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -27,8 +41,12 @@ def fold(folds: int, column: str = "doc_id") -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +118,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     found = langid.identify(docs, langid.learn(docs.where(fold(4) != 2)))
     return found.withColumn("held_out", fold(4) == 2).select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer go together in every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align(table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of every document, and whether they exceed a context of 1,024."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return collocations.mine(table(spark, tables_dir, "documents"), top=2000)
