@@ -27,9 +27,9 @@ class Recent(Generic[Value]):
         if missing:
             if len(self.new) + len(missing) > self.most and self.new:
                 self.old, self.new, missing = self.new, {}, keys
-            known = missing.intersection(self.old)
-            for key in known:
-                self.new[key] = self.old[key]
-            unknown = list(missing.difference(known))
-            self.new.update(zip(unknown, self.make(unknown)))
+            unknown = list(missing.difference(self.old))
+            if len(unknown) < len(missing):
+                self.new.update((key, self.old[key]) for key in missing.difference(unknown))
+            if unknown:
+                self.new.update(zip(unknown, self.make(unknown)))
         return self.new
