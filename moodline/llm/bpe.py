@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import shipped
+from .recent import Recent
 
-#: Pre-tokens of an encoder that are remembered between texts; beyond it, it starts afresh.
-REMEMBERED = 200_000
+#: Pre-tokens of a generation that an encoder remembers between texts.
+REMEMBERED = 150_000
 
 #: Unicode white space, as the inside of a character set.
 SPACES = r"\t-\r \x85\xa0  -     　"
@@ -138,23 +140,29 @@ class Vocabulary:
         """
         find, ids, n = self.merges.get, [self.single[b] for b in piece], len(piece)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # What each part would become together with the next one.
+        offers = [find(ids[i] << 32 | ids[i + 1]) for i in range(n - 1)]
+        offers.append(None)
         # A possible merge is one number: the merged token's rank, then the place of its left part.
-        heap = [m * n + i for i in range(n - 1) if (m := find(ids[i] << 32 | ids[i + 1])) is not None]
+        heap = [m * n + i for i, m in enumerate(offers) if m is not None]
         heapify(heap)
         while heap:
             merged, i = divmod(heappop(heap), n)
-            j = after[i]
-            if j == n or find(ids[i] << 32 | ids[j]) != merged:
+            if offers[i] != merged:
                 continue
-            ids[i], ids[j] = merged, -1
+            j = after[i]
+            ids[i], ids[j], offers[i], offers[j] = merged, -1, None, None
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (m := find(merged << 32 | ids[k])) is not None:
+                offers[i] = m = find(merged << 32 | ids[k])
+                if m is not None:
                     heappush(heap, m * n + i)
             h = before[i]
-            if h >= 0 and (m := find(ids[h] << 32 | merged)) is not None:
-                heappush(heap, m * n + h)
+            if h >= 0:
+                offers[h] = m = find(ids[h] << 32 | merged)
+                if m is not None:
+                    heappush(heap, m * n + h)
         return [i for i in ids if i >= 0]
 
     def decode(self, ids: list[int]) -> bytes:
@@ -162,20 +170,20 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts and remembers the ids of the pre-tokens it has met."""
+    """Encodes texts and remembers the ids of the pre-tokens it has met lately."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.split = Splitter()
-        self.met: dict[str, list[int]] = {}
+        self.met = Recent(self.encode, REMEMBERED)
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """Each pre-token's ids as 32-bit numbers, which take less memory than a list."""
+        return [array("i", self.vocabulary.encode(piece.encode())).tobytes() for piece in pieces]
 
     def __call__(self, text: str) -> list[int]:
         pieces = self.split(text)
-        if len(self.met) > REMEMBERED:
-            self.met.clear()
-        for piece in set(pieces).difference(self.met):
-            self.met[piece] = self.vocabulary.encode(piece.encode())
-        return list(chain.from_iterable(map(self.met.__getitem__, pieces)))
+        return array("i", b"".join(map(self.met(set(pieces)).__getitem__, pieces))).tolist()
 
 
 def _mapped(docs: DataFrame, vocabulary_path: str, make: Callable, schema: str) -> DataFrame:
