@@ -5,12 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, count
-from operator import attrgetter
+from itertools import accumulate, chain, count, pairwise
+from operator import itemgetter
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +24,10 @@ from .token_counts import groups
 
 #: Characters of texts that are worked on together.
 TOGETHER = 1 << 20
-#: Words whose alignment a task remembers.
-REMEMBERED = 200_000
+#: Characters that the tokenizers get at once.
+ENCODED = 1 << 14
+#: Words of a generation whose alignment a task remembers.
+REMEMBERED = 250_000
 #: Links of one group above which it is linked by distinct ids and their numbers.
 LARGE_GROUP = 1 << 12
 
@@ -102,17 +102,10 @@ def links(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray)
     return tuple(c[order] for c in columns)
 
 
-class Word(NamedTuple):
-    """The alignment of a word and the space before it; pairs and times are arrays of 64-bit numbers."""
-
-    lossless: bool
-    spelled: str
-    counts: tuple[int, int, int]
-    pairs: bytes
-    times: bytes
-
-
-LOSSLESS, SPELLED, COUNTS, PAIRS, TIMES = map(attrgetter, Word._fields)
+#: What is known of a word and the space before it: whether its tokens spell it, its groups as text, its numbers of
+#: tokens and groups, and its linked pairs and their numbers as 64-bit integers.
+Word = tuple[bool, str, tuple[int, int, int], bytes, bytes]
+LOSSLESS, SPELLED, COUNTS, PAIRS, TIMES = map(itemgetter, range(5))
 
 
 class Aligner:
@@ -127,40 +120,57 @@ class Aligner:
     def __init__(self, definition: str, model: bytes):
         self.a, self.b = ByteLevelTokens(definition), PieceTokens(model)
         self.lengths_a, self.lengths_b = ([*map(len, t.tokens)] for t in (self.a, self.b))
-        self.decimal = list(map(str, range(max(len(self.a.tokens), len(self.b.tokens)))))
+        ids = range(max(len(self.a.tokens), len(self.b.tokens)))
+        self.decimal = [f"{i}{mark}" for mark in ",|;\n" for i in ids]
         self.words = Recent(self.align, REMEMBERED)
 
-    def spell(self, text: str, a: list[int], b: list[int]) -> bool:
-        """Whether the tokens of both lists spell the text."""
-        ids = (self.a.tokens, a), (self.b.tokens, b)
-        return all(b"".join(map(t.__getitem__, x)) == text.encode() for t, x in ids)
+    def encode(self, words: list[str]) -> tuple[list[int], list[int]] | None:
+        """The ids of all words in a row by both tokenizers, if their bytes are those of the words."""
+        # White space at a word's end would join the space before the next word.
+        ends = [i + 1 for i, w in enumerate(words) if not w or w[-1].isspace()]
+        runs = [[f" {w}" for w in words[i:j]] for i, j in pairwise([0, *ends, len(words)])]
+        texts = ["".join(chunk) for run in runs for chunk in groups(run, ENCODED)]
+        ids = [*chain.from_iterable(self.a(texts))], [*chain.from_iterable(self.b([t[1:] for t in texts]))]
+        whole = "".join(texts).encode()
+        both = zip((self.a, self.b), ids)
+        return ids if all(b"".join(map(t.tokens.__getitem__, x)) == whole for t, x in both) else None
 
     def align(self, words: list[str]) -> list[Word]:
         """Align many words at once, as one long text; a word whose bytes get lost has no tokens."""
-        spaced = [f" {w}" for w in words]
-        all_a, all_b = self.a(spaced), self.b(words)
-        a, b = ([*chain.from_iterable(ids)] for ids in (all_a, all_b))
-        lossless = [True] * len(words)
-        if not self.spell("".join(spaced), a, b):
-            lossless = [*map(self.spell, spaced, all_a, all_b)]
-            all_a, all_b = ([x if ok else [] for ok, x in zip(lossless, ids)] for ids in (all_a, all_b))
-            a, b = ([*chain.from_iterable(ids)] for ids in (all_a, all_b))
+        found = self.encode(words)
+        if not found:
+            if len(words) == 1:
+                return [(False, "", (0, 0, 0), b"", b"")]
+            half = len(words) // 2
+            return self.align(words[:half]) + self.align(words[half:])
+        a, b = found
         cuts_a, cuts_b = common_cuts(map(self.lengths_a.__getitem__, a), map(self.lengths_b.__getitem__, b))
-        text_a, text_b = ([*map(self.decimal.__getitem__, ids)] for ids in (a, b))
-        ends = zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-        groups = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}" for i, j, k, m in ends]
-
-        cuts = np.array(cuts_a), np.array(cuts_b)
-        group, ids_a, ids_b, times = links(np.array(a, np.int64), np.array(b, np.int64), *cuts)
+        a, b, cuts_a, cuts_b = (np.fromiter(x, np.int64, len(x)) for x in (a, b, cuts_a, cuts_b))
+        group, ids_a, ids_b, times = links(a, b, cuts_a, cuts_b)
         pairs, times = (ids_a * len(self.b.tokens) + ids_b).tobytes(), times.tobytes()
-        last = np.searchsorted(cuts[0], np.cumsum([*map(len, all_a)]))
-        link = 8 * np.searchsorted(group, last)
-        made, g, i = [], 0, 0
-        for ok, x, y, h, j in zip(lossless, all_a, all_b, last.tolist(), link.tolist()):
-            made.append(Word(ok, ";".join(groups[g:h]), (len(x), len(y), h - g), pairs[i:j], times[i:j]))
-            g, i = h, j
+        # Both tokenizers end a token at each word's end, so these are ends of groups too.
+        group_ends = np.append(0, np.cumsum(np.array(self.lengths_a)[a]))[cuts_a]
+        last = np.searchsorted(group_ends, np.cumsum([len(w.encode()) + 1 for w in words]))
+        spelled = self.spell(a, b, cuts_a, cuts_b, last)
+        link = (8 * np.searchsorted(group, last)).tolist()
+        counts = np.diff(np.array([cuts_a[last], cuts_b[last], last]), prepend=0).T.tolist()
+        made, i = [], 0
+        for groups_, n, j in zip(spelled, counts, link):
+            made.append((True, groups_, tuple(n), pairs[i:j], times[i:j]))
+            i = j
         return made
 
+    def spell(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, last: np.ndarray) -> list[str]:
+        """Each word's groups as decimal ids, ``a1,a2|b1;a3|b2,b3``; ``last`` has the number of groups up to its end."""
+        comma, bar, semicolon, line = (i * len(self.decimal) // 4 for i in range(4))
+        after_a, after_b = np.full(len(a), comma), np.full(len(b), comma)
+        after_a[cuts_a[1:] - 1], after_b[cuts_b[1:] - 1] = bar, semicolon
+        after_b[cuts_b[last] - 1] = line
+        made = np.empty(len(a) + len(b), np.int64)
+        made[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a + after_a
+        made[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = b + after_b
+        return "".join(map(self.decimal.__getitem__, made.tolist())).split("\n")
+
     def __call__(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each text's groups, spelled out, and its numbers of tokens and groups; then all distinct linked pairs
         of         of a text in three arrays: the text's place, the pair (the first id in the upper 32 bits), and how often it
@@ -170,7 +180,8 @@ class Aligner:
         known = self.words(set(words))
         found = [known[w] for w in words]
         place = {w: i for i, w in enumerate(words)}
-        split = [ws if all(map(LOSSLESS, map(known.__getitem__, ws))) else [] for ws in split]
+        if not all(map(LOSSLESS, found)):
+            split = [ws if all(map(LOSSLESS, map(known.__getitem__, ws))) else [] for ws in split]
         spelled = [";".join(map(SPELLED, map(known.__getitem__, ws))) for ws in split]
 
         # How often each text holds each word, then the pairs of that word.
