@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ from .hmm import frequent_level
 #: Characters that end a piece of text; no phrase goes across them.
 ENDS = ".,;:!?\n\v\f\r"
 #: Word occurrences that a task counts together, distinct words it remembers, and characters split at once.
-TOGETHER, REMEMBERED, PART = 1 << 21, 1 << 19, 1 << 20
+TOGETHER, REMEMBERED, PART = 1 << 20, 1 << 18, 1 << 20
+#: Groups in which single words are counted.
+WORD_GROUPS = 1 << 10
 LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
 
@@ -29,11 +32,13 @@ class WordIds(dict):
     def __init__(self):
         super().__init__(dict.fromkeys(ENDS, 0))
         self.words: list[str | None] = [None]
+        self.hashes = [0]
 
     def __missing__(self, word: str) -> int:
         lower = word.translate(LOWER)
         if lower == word:
             self.words.append(word)
+            self.hashes.append(crc32(word.encode("utf-8", "surrogatepass")))
             self[word] = len(self.words) - 1
         else:
             self[word] = self[lower]
@@ -41,13 +46,17 @@ class WordIds(dict):
 
 
 class SuffixCounter:
-    """Counts the suffixes of pieces, each cut after ``depth`` words: the leaves of a truncated suffix tree."""
+    """Counts the suffixes of pieces, each cut after ``depth`` words: the leaves of a truncated suffix tree.
+
+    A leaf is dealt to one of ``n_groups`` groups by its first word, and by one
+    more word for each hot word it begins with: its prefix.
+    """
 
     token = re.compile(rf"[{ENDS}]|[^ \t{ENDS}]+")
     gap = re.compile(rf"[ \t{ENDS}]")
 
-    def __init__(self, depth: int, hot: dict[str, list[str]]):
-        self.depth, self.hot = depth, hot
+    def __init__(self, depth: int, n_groups: int, hot: dict[str, list[str]]):
+        self.depth, self.n_groups, self.hot = depth, n_groups, hot
         self.ids, self.texts, self.held = WordIds(), {}, 0
 
     def add(self, lang: str, text: str) -> None:
@@ -62,7 +71,7 @@ class SuffixCounter:
         texts.append(np.zeros(1, np.int32))
 
     def leaves(self) -> Iterator[pa.RecordBatch]:
-        """(lang, phrase, prefix, count) of what has been added since the last call."""
+        """What has been added since the last call, a row for all leaves of a language, a group and a length of prefix."""
         words = pa.array(self.ids.words, pa.string())
         for lang, texts in self.texts.items():
             stream = np.concatenate([*texts, np.zeros(self.depth, np.int32)]).astype(np.int64)
@@ -80,31 +89,89 @@ class SuffixCounter:
 
             hot = np.zeros(size, bool)
             hot[[self.ids[w] for w in self.hot.get(lang, []) if w in self.ids]] = True
-            prefix, longer = np.ones(len(first), np.int32), hot[columns[0]]
+            hashes = np.array(self.ids.hashes, np.uint64)
+            prefix, longer, group = np.ones(len(first), np.int64), hot[columns[0]], hashes[columns[0]]
             for column in columns[1:]:
+                group = np.where(longer, group * np.uint64(0x9E3779B97F4A7C15) + hashes[column], group)
                 prefix += longer
                 longer &= hot[column]
-            parts = [words.take(pa.array(c)) for c in columns]
-            phrase = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-            langs = pa.array([lang]).take(pa.array(np.zeros(len(first), np.int32)))
-            for i in range(0, len(first), 1 << 16):
-                made = [c.slice(i, 1 << 16) for c in (langs, phrase, pa.array(prefix), pa.array(n))]
-                yield pa.RecordBatch.from_arrays(made, ["lang", "phrase", "prefix", "count"])
+            group = ((group ^ group >> np.uint64(32)) % np.uint64(self.n_groups)).astype(np.int64)
+
+            order = np.lexsort((prefix, group))
+            place = group[order] * (self.depth + 1) + prefix[order]
+            begin = np.flatnonzero(np.diff(place, prepend=-1))
+            ends = pa.array(np.append(begin, len(place)), pa.int32())
+            parts = [words.take(pa.array(c[order])) for c in columns]
+            phrases = pa.ListArray.from_arrays(ends, pc.binary_join_element_wise(*parts, " ", null_handling="skip"))
+            made = [pa.array([lang] * len(begin)), *(pa.array(x[order][begin]) for x in (group, prefix))]
+            made += [pc.binary_join(phrases, "\n"), pa.ListArray.from_arrays(ends, pa.array(n[order]))]
+            for i in range(0, len(begin), 1 << 10):
+                yield pa.RecordBatch.from_arrays([c.slice(i, 1 << 10) for c in made], LEAVES.names)
         self.texts, self.held = {}, 0
         if len(self.ids.words) > REMEMBERED:
             self.ids = WordIds()
 
 
-def suffixes(docs: DataFrame, depth: int, hot: dict[str, list[str]]) -> DataFrame:
-    """The suffixes of all pieces, cut after ``depth`` words, with partial counts from each task.
+#: Leaves on their way from the task that counted them to their group: phrases one to a line, and their counts.
+LEAVES = pa.schema(
+    {"lang": pa.string(), "group": pa.int64(), "prefix": pa.int64(), "phrases": pa.string(), "counts": pa.list_(pa.int64())}
+)
+
+
+def summed(phrases: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
+    """Each distinct phrase with the sum of its counts."""
+    table = pa.table({"phrase": phrases, "count": counts}).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+    return table["phrase"], table["count_sum"]
+
+
+class Subtree:
+    """The suffixes of one language that share a prefix of hot words, or that begin with a word that isn't hot."""
 
-    ``prefix`` says by how many words a suffix is dealt to a group: by one,
-    and by one more for each hot word it begins with.
+    def __init__(self):
+        self.leaves: list[pa.Table] = []
+        self.held = self.distinct = 0
+
+    def add(self, phrases: str, counts: pa.Array) -> None:
+        lines = pc.split_pattern(pa.array([phrases]), "\n").flatten()
+        self.leaves.append(pa.table({"phrase": lines, "count": counts}))
+        self.held += len(lines)
+        if self.held > 2 * self.distinct + TOGETHER:
+            self.combine()
+
+    def combine(self) -> pa.Table:
+        """The leaves with their totals, each once."""
+        table = pa.concat_tables(self.leaves)
+        self.leaves = [pa.table(dict(zip(("phrase", "count"), summed(*table.columns))))]
+        self.held = self.distinct = len(self.leaves[0])
+        return self.leaves[0]
+
+    def nodes(self, depth: int, first: int) -> Iterator[tuple[int, pa.ChunkedArray, pa.ChunkedArray]]:
+        """From ``first`` words down to ``depth``: the phrases of the nodes and the totals of the leaves below them."""
+        leaves = self.combine()
+        n_words = pc.add(pc.count_substring(leaves["phrase"], " "), 1)
+        for k in range(first, depth + 1):
+            below = leaves.filter(pc.greater_equal(n_words, k))
+            if k < depth:
+                phrases = pc.replace_substring_regex(below["phrase"], rf"^((?:[^ ]+ ){{{k - 1}}}[^ ]+) (?s:.*)$", r"\1")
+                yield k, *summed(phrases, below["count"])
+            else:
+                yield k, *below.columns
+
+
+def phrase_totals(
+    docs: DataFrame, depth: int, first: int, least: int, n_groups: int, hot: dict[str, list[str]]
+) -> DataFrame:
+    """(lang, phrase, split, count) of phrases of ``first`` to ``depth`` words.
+
+    Each group of prefixes builds its subtrees by itself. A phrase that is
+    shorter than its prefix is ``split`` over several groups, and its counts
+    are still to be added; of the others, those counted less than ``least``
+    times are left out.
     """
-    shared = shipped(docs, hot)
+    shared = shipped(docs, (depth, n_groups, hot))
 
-    def worker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = SuffixCounter(depth, shared())
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = SuffixCounter(*shared())
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 counter.add(lang, text)
@@ -112,8 +179,26 @@ def suffixes(docs: DataFrame, depth: int, hot: dict[str, list[str]]) -> DataFram
                     yield from counter.leaves()
         yield from counter.leaves()
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtrees: dict[tuple[str, int], Subtree] = {}
+        for batch in batches:
+            lang, _, prefix, phrases, counts = batch.columns
+            for i in range(batch.num_rows):
+                subtree = subtrees.setdefault((lang[i].as_py(), prefix[i].as_py()), Subtree())
+                subtree.add(phrases[i].as_py(), counts[i].values)
+        for (lang, prefix), subtree in subtrees.items():
+            for k, phrase, total in subtree.nodes(depth, first):
+                found = pa.table({"phrase": phrase, "count": total})
+                if k >= prefix:
+                    found = found.filter(pc.greater_equal(found["count"], least))
+                for part in found.combine_chunks().to_batches(1 << 16):
+                    both = (pa.array([x] * len(part)) for x in (lang, k < prefix))
+                    yield pa.RecordBatch.from_arrays([*both, *part.columns], ["lang", "split", "phrase", "count"])
+
+    build.__annotations__ = {"batches": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return texts.mapInArrow(worker, "lang string, phrase string, prefix int, count long")
+    leaves = texts.mapInArrow(count, "lang string, group long, prefix long, phrases string, counts array<long>")
+    return leaves.groupBy("group").applyInArrow(build, "lang string, split boolean, phrase string, count long")
 
 
 def first_words(phrase: str, n: int | str) -> str:
@@ -137,28 +222,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int, least: int,
     for r in words.where(F.col("count") > budget).select("lang", "phrase").collect():
         hot.setdefault(r["lang"], []).append(r["phrase"])
 
-    group = F.pmod(F.xxhash64("lang", F.expr(first_words("phrase", "prefix"))), F.lit(total // budget + 1))
-    leaves = suffixes(docs, max_words, hot).where(F.instr("phrase", " ") > 0).withColumn("group", group)
-    n_words = F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1
-    nodes = F.array(
-        *(
-            F.when(
-                F.col("n_words") >= k,
-                F.struct(F.expr(first_words("phrase", k)).alias("phrase"), (F.col("prefix") > k).alias("split")),
-            )
-            for k in range(2, max_words + 1)
-        )
-    )
-    counted = (
-        leaves.repartition("group")
-        .withColumn("n_words", n_words)
-        .select("group", "lang", "count", F.explode(nodes).alias("node"))
-        .where("node is not null")
-        .groupBy("group", "lang", F.col("node.phrase").alias("phrase"), F.col("node.split").alias("split"))
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("split") | (F.col("count") >= least))
-    )
-    kept = written(counted.drop("group"))
+    kept = written(phrase_totals(docs, max_words, 2, least, total // budget + 1, hot))
     joined = kept.where("split").groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return kept.where("not split").drop("split").unionByName(joined)
 
@@ -201,8 +265,7 @@ def mine(
     text empty; repeated rows count each, other columns are ignored, and a
     table without phrases gives an empty result.
     """
-    words = suffixes(docs, 1, {}).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    words = written(words)
+    words = written(phrase_totals(docs, 1, 1, 1, WORD_GROUPS, {}).drop("split"))
     phrases = phrase_counts(docs, words, max_words, least, budget)
     counts = phrases.unionByName(words.where(F.col("count") >= least))
     counts = written(counts.withColumn("level", F.floor(8 * F.log2("count")).cast("int")))
