@@ -69,12 +69,43 @@ def json_string(v: str) -> str:
     return f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') END"
 
 
-def json_text(v: str) -> str:
-    """A JSON string's value, or the JSON text of any other non-null value."""
+#: Two characters that no valid text uses; they mark where a number begins and ends.
+NUMBER_MARKS = "\ufdd0", "\ufdd1"
+
+
+def fields_as_written_sql(text: str, obj: str, fields: list[str]) -> str:
+    """The JSON text of those fields of an object that are no strings, as a struct of strings.
+
+    A parsed number has lost its spelling (``1.50`` becomes ``1.5``). The
+    numbers of the message are therefore put in quotes, between two marks,
+    and the message is read once more. Only messages with such a field take
+    this step; others give NULL. ``json_text`` removes the marks.
+    """
+    begin, end = NUMBER_MARKS
+    strings_and_numbers = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+    marked = f"replace({text}, '{begin}', {sql_literal(chr(92) + 'ufdd0')})"
+    marked = f"regexp_replace({marked}, {sql_literal(strings_and_numbers)}, '$1{begin}$2{end}')"
+    for old, new in ((begin + end, ""), (begin, f'"{begin}'), (end, f'{end}"')):
+        marked = f"replace({marked}, '{old}', '{new}')"
+    other = " OR ".join(
+        f"({obj}.{f} IS NOT NULL AND NOT is_variant_null({obj}.{f}) AND schema_of_variant({obj}.{f}) <> 'STRING')" for f in fields
+    )
+    schema = ", ".join(f"{f} STRING" for f in fields)
+    return f"CASE WHEN {other} THEN from_json({marked}, '{schema}') END"
+
+
+def json_text(v: str, written: str) -> str:
+    """A JSON string's value, or the JSON text of any other non-null value.
+
+    ``written`` is the field in the struct of :func:`fields_as_written_sql`.
+    """
+    plain, (begin, end) = written, NUMBER_MARKS
+    for mark in (f'"{begin}', f'{end}"', begin, end):
+        plain = f"replace({plain}, '{mark}', '')"
     return (
         f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN CAST(NULL AS STRING) "
         f"WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') "
-        f"ELSE to_json({v}) END"
+        f"ELSE {plain} END"
     )
 
 

@@ -10,11 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.jsonval import sql_literal, is_json_null, is_json_number, json_number, json_text, keep_last_of_repeated_keys, object_fields_sql, parse_whole_json
-
-# Fixed schema of a raw-post message. Fields are read as strings: a JSON
-# string gives its value, any other non-null JSON value its JSON text.
-RAW_POST_SCHEMA = "text STRING, created_at STRING"
+from moodline.functions.jsonval import (
+    fields_as_written_sql,
+    is_json_null,
+    is_json_number,
+    json_number,
+    json_string,
+    json_text,
+    keep_last_of_repeated_keys,
+    object_fields_sql,
+    parse_whole_json,
+    sql_literal,
+)
 
 # Fields of a scored-post message, in encoding order.
 SCORED_FIELDS = ["text", "ts", "polarity_v", "polarity", "subjectivity_v", "subjectivity"]
@@ -30,19 +37,22 @@ def message_text(value: Column) -> Column:
 def decode_raw_posts(df: DataFrame) -> DataFrame:
     """Raw-post messages -> msg_partition, msg_offset, published_at, text, created_at.
 
+    A JSON string gives its value, any other non-null value its JSON text.
     The key is discarded. A value that is empty, invalid or not a JSON
     object gives NULL text and created_at; nothing is dropped.
     """
     from moodline.operators.fence import evaluate_once
 
     keys = ["msg_partition", "msg_offset", "published_at"]
+    fields = ["text", "created_at"]
     keep_last_of_repeated_keys(df)
     pair, whole = parse_whole_json("__text").values()
     staged = evaluate_once(df, keys, {"__text": message_text(F.col("msg_value"))})
     staged = evaluate_once(staged, keys + ["__text"], {"__pair": F.expr(pair)})
-    post = F.when(F.expr(f"({whole}) IS NOT NULL"), F.from_json("__text", RAW_POST_SCHEMA))
-    parsed = evaluate_once(staged, keys, {"__post": post})
-    return parsed.select(*keys, F.col("__post.text").alias("text"), F.col("__post.created_at").alias("created_at"))
+    staged = evaluate_once(staged, keys + ["__text"], {"__obj": F.expr(object_fields_sql(f"({whole})", fields))})
+    written = F.expr(fields_as_written_sql("__text", "__obj", fields))
+    staged = evaluate_once(staged, keys + ["__obj"], {"__written": written})
+    return evaluate_once(staged, keys, {f: F.expr(json_text(f"__obj.{f}", f"__written.{f}")) for f in fields})
 
 
 def decode_scored_messages(df: DataFrame) -> DataFrame:
@@ -70,6 +80,9 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
     )
     staged = evaluate_once(staged, cols + ["__utf8_ok"], {"__v": F.expr(whole)})
     staged = evaluate_once(staged, cols + ["__utf8_ok", "__v"], {"__obj": F.expr(object_fields_sql("__v", SCORED_FIELDS))})
+    text_fields = ["text", "ts", "polarity", "subjectivity"]
+    written = F.expr(fields_as_written_sql("CAST(msg_value AS STRING)", "__obj", text_fields))
+    staged = evaluate_once(staged, cols + ["__utf8_ok", "__v", "__obj"], {"__written": written})
 
     def state(name: str) -> str:
         v = f"__obj.{name}"
@@ -82,18 +95,18 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
 
     def numeric(name: str) -> str:
         v = f"__obj.{name}"
-        return f"coalesce({json_number(v)}, try_cast({json_text(v)} AS DOUBLE))"
+        return f"coalesce({json_number(v)}, try_cast({json_string(v)} AS DOUBLE))"
 
     sql = {
         "utf8_ok": "__utf8_ok",
         "json_ok": "__v IS NOT NULL",
         "is_object": "__obj IS NOT NULL",
-        "text": json_text("__obj.text"),
-        "ts": json_text("__obj.ts"),
+        "text": json_text("__obj.text", "__written.text"),
+        "ts": json_text("__obj.ts", "__written.ts"),
         "polarity_v": json_number("__obj.polarity_v"),
-        "polarity": json_text("__obj.polarity"),
+        "polarity": json_text("__obj.polarity", "__written.polarity"),
         "subjectivity_v": json_number("__obj.subjectivity_v"),
-        "subjectivity": json_text("__obj.subjectivity"),
+        "subjectivity": json_text("__obj.subjectivity", "__written.subjectivity"),
         "polarity_state": state("polarity_v"),
         "polarity_num": numeric("polarity_v"),
         "subjectivity_state": state("subjectivity_v"),

@@ -8,6 +8,11 @@
 With ``--kafka SERVERS`` the two message logs are topics of that broker
 instead of folders. ``--console`` prints scored posts instead of publishing
 them. ``--drain`` handles what has landed and then stops.
+
+On its first start, the processor begins with new messages and leaves the
+backlog of the raw log alone; the loader begins with the earliest message and
+takes at most 100 per micro-batch from a broker. ``--starting-offsets`` and
+``--max-messages`` change this. Later starts go on where the job stopped.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from moodline import config
 from moodline.functions.scoring import Lexicon
 from moodline.operators import extractor
 from moodline.streaming import jobs, sources
@@ -35,6 +41,14 @@ def arguments() -> argparse.ArgumentParser:
     parser.add_argument("--every", default="10 seconds", help="time between micro-batches")
     parser.add_argument("--drain", action="store_true", help="stop once everything that has landed is done")
     parser.add_argument("--files-per-batch", type=int, help="most files read per micro-batch")
+    parser.add_argument(
+        "--starting-offsets",
+        choices=["earliest", "latest"],
+        help="where the first start begins in the log (processor: latest, loader: earliest)",
+    )
+    parser.add_argument(
+        "--max-messages", type=int, help="most messages per micro-batch from a broker (loader: 100, processor: no limit)"
+    )
     parser.add_argument("--clock", help="fixed ISO-8601 time for posts without one, for replays")
     return parser
 
@@ -42,10 +56,14 @@ def arguments() -> argparse.ArgumentParser:
 def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     trigger = {"availableNow": True} if args.drain else {"processingTime": args.every}
 
+    first = args.starting_offsets or ("latest" if args.stage == "processor" else "earliest")
+
     def messages() -> DataFrame:
         if args.kafka:
-            return sources.kafka_log_stream(spark, args.kafka, args.input)
-        return sources.published_stream(spark, args.input, args.files_per_batch)
+            most = args.max_messages or (config.MAX_MESSAGES_PER_BATCH if args.stage == "loader" else None)
+            return sources.kafka_log_stream(spark, args.kafka, args.input, first, most)
+        log = sources.published_stream(spark, args.input, args.files_per_batch)
+        return sources.since_first_start(log, args.checkpoint) if first == "latest" else log
 
     if args.stage == "loader":
         return jobs.start_loader(messages(), args.output, args.checkpoint, trigger, load_time=args.clock)

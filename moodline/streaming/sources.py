@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ def published_stream(spark: SparkSession, path: str, files_per_batch: int | None
     """The messages that the extractor or the processor writes to ``path``, as a message log.
 
     A raw post's offset is the number of its feed line; a scored post keeps
-    the identity of its raw post.
+    the identity of its raw post. A message is published when its file lands.
     """
     reader = spark.readStream.schema("line_id BIGINT, msg_partition INT, msg_offset BIGINT, value BINARY")
     if files_per_batch:
@@ -49,7 +52,7 @@ def published_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path).select(
         F.coalesce("msg_offset", "line_id").alias("msg_offset"),
         F.coalesce("msg_partition", F.lit(0)).alias("msg_partition"),
-        F.lit(None).cast("timestamp").alias("published_at"),
+        F.col("_metadata.file_modification_time").alias("published_at"),
         F.lit(None).cast("binary").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
@@ -59,6 +62,24 @@ def points_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return landed_stream(spark, path, POINTS, files_per_batch)
 
 
+def since_first_start(messages: DataFrame, checkpoint: str, now: datetime | None = None) -> DataFrame:
+    """Leave the backlog of a log alone: only messages published at or after the job's first start.
+
+    The time of the first start is kept beside the job's ``checkpoint``. A
+    restart uses it again, so messages that arrive while the job is down are
+    read. ``now`` replaces the clock in replays.
+    """
+    spark, path = messages.sparkSession, f"{checkpoint.rstrip('/')}_first_start"
+    try:
+        known = spark.read.parquet(path).agg(F.min("started_at")).first()[0]
+    except AnalysisException:
+        known = None
+    if known is None:
+        known = now or datetime.now(timezone.utc)
+        spark.createDataFrame([(known,)], "started_at timestamp").write.mode("append").parquet(path)
+    return messages.where(F.col("published_at") >= F.lit(known))
+
+
 def kafka_log_stream(
     spark: SparkSession,
     bootstrap_servers: str,

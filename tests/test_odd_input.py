@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodline.operators import custom, extractor, points
 from moodline.sources import topics
+from moodline.streaming import __main__ as commands
 from moodline.streaming import jobs
 from moodline.streaming.sinks import LoaderSink
 
@@ -42,6 +43,23 @@ def test_raw_posts_need_strict_json(spark):
     assert [r["text"] for r in found] == ["x", None, None, None, "b"]
 
 
+@pytest.mark.parametrize(
+    "value", ["1.50", "1e2", "-0.0", '{"b":1,"a":2.50}', '["x \\" 1.0, 2",{"c":-3.10}]', "true", "1" * 50]
+)
+def test_other_values_give_their_json_text(spark, value):
+    message = f'{{"x":{{"text":7.0}}, "text": {value} ,"ts":{value},"created_at":{value},"polarity":"say \\"text\\":1.0"}}'
+    raw = topics.decode_raw_posts(log(spark, message)).first()
+    scored = topics.decode_scored_messages(log(spark, message)).first()
+    assert (raw["text"], raw["created_at"], scored["text"], scored["ts"]) == (value,) * 4
+    assert scored["polarity"] == 'say "text":1.0'
+
+
+def test_a_long_text_beside_a_number(spark):
+    text = "\\u00e9 \\n \\\\ 1.50 " * 20_000
+    found = topics.decode_raw_posts(log(spark, f'{{"text":"{text}","created_at":1.50}}')).first()
+    assert (found["text"], found["created_at"]) == (json.loads(f'"{text}"'), "1.50")
+
+
 def test_a_language_counts_in_a_mixed_array(spark):
     frame = lines(spark, feed_line(langs=["en", 1]), feed_line(langs=["en", None]), feed_line(langs=["de", 1]))
     assert [r["line_id"] for r in extractor.extract_posts(frame).orderBy("line_id").collect()] == [0, 1]
@@ -85,3 +103,31 @@ def test_loader_takes_late_offsets_once(spark, scratch):
     assert [r["msg_offset"] for r in first] == [1, 2, 3, 5, 6, 7]
     assert jobs.read_loaded_points(spark, base).orderBy("msg_offset").collect() == first
     assert jobs.read_loaded_rejects(spark, base).count() == 0
+
+
+def test_loader_prunes_blocks_while_it_runs(spark, scratch, monkeypatch):
+    """A batch of many blocks is compared with the folders of those blocks only."""
+    monkeypatch.setattr(LoaderSink, "OFFSETS_PER_BLOCK", 2)
+    base = os.path.join(scratch, "store")
+    sink = LoaderSink(f"{base}/points", f"{base}/rejects", f"{base}/progress", load_time="2026-10-01T00:00:00Z")
+    value = '{"text":"x"}'
+    sink(log(spark, *[value] * 2000), 0)
+    again = log(spark, *[value] * 1500, offsets=range(1000, 2500)).withColumn("block", F.floor(F.col("msg_offset") / 2))
+    near = sink._loaded_near(again, 1)
+    assert sorted(r["msg_offset"] for r in near.collect()) == list(range(1000, 2000))
+    assert "dynamicpruning" in near._jdf.queryExecution().executedPlan().toString()
+    sink(again.drop("block"), 1)
+    assert [r["msg_offset"] for r in jobs.read_loaded_points(spark, base).orderBy("msg_offset").collect()] == list(range(2500))
+
+
+def test_commands_pass_offsets_and_limits_to_the_broker(monkeypatch):
+    asked = []
+    monkeypatch.setattr(commands.sources, "kafka_log_stream", lambda spark, *options: asked.append(options))
+    for job in ("start_loader", "run_pipeline"):
+        monkeypatch.setattr(commands.jobs, job, lambda *_, **__: None)
+    monkeypatch.setattr(commands.Lexicon, "load", lambda _: None)
+    spark = type("NoSpark", (), {"read": type("Reader", (), {"parquet": staticmethod(lambda _: None)})})
+    common = ["--input", "log", "--output", "out", "--checkpoint", "c", "--lexicon", "l", "--kafka", "host"]
+    for more in (["processor"], ["loader"], ["processor", "--starting-offsets", "earliest", "--max-messages", "7"]):
+        commands.start(spark, commands.arguments().parse_args(more[:1] + common + more[1:]))
+    assert asked == [("host", "log", "latest", None), ("host", "log", "earliest", 100), ("host", "log", "earliest", 7)]
