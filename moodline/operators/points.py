@@ -388,6 +388,29 @@ def top_terms_by_label(
     return ranked.select("polarity_cat", "rank", "token", "points")
 
 
+def trending_terms(points: DataFrame, measurement: str, k: int = 10, days_before: int = 7) -> DataFrame:
+    """Per day, the k tokens whose share of posts rose most clearly against the days before.
+
+    The score is the log-likelihood ratio of the two shares. Each token has
+    one row per day at most when it is compared with its past.
+    """
+    series = of_series(points, measurement).withColumn("day", utc_day(F.col("point_time")))
+    number = F.unix_date("day")
+    before = Window.orderBy(number).rangeBetween(-days_before, -1)
+    daily = series.groupBy("day").agg(F.count(F.lit(1)).alias("n")).withColumn("m", F.sum("n").over(before))
+    held = series.select("day", "polarity_val", F.explode(F.array_distinct(tokens(F.col("text")))).alias("token"))
+    counts = held.groupBy("day", "token").agg(F.count(F.lit(1)).alias("a"), F.avg("polarity_val").alias("avg_polarity"))
+    past = F.sum("a").over(before.partitionBy("token"))
+    # One row per calendar day.
+    both = counts.withColumn("b", F.coalesce(past, F.lit(0))).join(F.broadcast(daily.where("m > 0")), "day")
+    score = F.expr(
+        "2 * (a * ln(a / (n * ((a + b) / (n + m)))) + CASE WHEN b > 0 THEN b * ln(b / (m * ((a + b) / (n + m)))) ELSE 0 END)"
+    )
+    risen = both.where("a * m > b * n").withColumn("score", F.round(score, 6))
+    ranked = top_k_per_group(risen, ["day"], [F.col("score").desc(), F.col("token").asc()], k, "token")
+    return ranked.select("day", "rank", "token", F.col("a").alias("posts"), "score", "avg_polarity")
+
+
 def rescore_points(points: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Points whose labels change when their stored text is scored again."""
     scored = score(points.select(*POINT_COLUMNS), "text", lexicon, key_cols=["write_seq"])

@@ -105,6 +105,11 @@ def volume_spikes(spark: SparkSession, tables_dir: str, measurement: str = M, fa
     return ops.volume_spikes(_points(spark, tables_dir), measurement, factor, minimum)
 
 
+def trending_terms(spark: SparkSession, tables_dir: str, measurement: str = M, k: int = 10) -> DataFrame:
+    """What is suddenly talked about, and in what mood."""
+    return ops.trending_terms(_points_for_text(spark, tables_dir), measurement, k)
+
+
 def top_terms_by_label(spark: SparkSession, tables_dir: str, measurement: str = M, k: int = 20) -> DataFrame:
     return ops.top_terms_by_label(_points_for_text(spark, tables_dir), measurement, k=k)
 

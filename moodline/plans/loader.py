@@ -68,6 +68,11 @@ def scored_to_points(scored: DataFrame, key_cols: list[str], measurement: str =
     )
 
 
+def loader_backlog(spark: SparkSession, tables_dir: str, now: str = "2027-01-01T00:00:00Z") -> DataFrame:
+    """Messages that wait for the loader at the end of each hour, to set log retention and alerts."""
+    return loader.backlog(_scored(spark, tables_dir), tables.load_batches(spark, tables_dir), now)
+
+
 def direct_sink_points(
     spark: SparkSession,
     tables_dir: str,

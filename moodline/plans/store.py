@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline import config
 from moodline.operators import search
@@ -22,6 +23,28 @@ def search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return search.read_index(spark, path).select(*search.INDEX_COLUMNS)
 
 
+def ranked_search(
+    spark: SparkSession,
+    tables_dir: str,
+    terms: tuple[str, ...] = ("hawks", "comets", "overtime"),
+    polarity: str | None = config.NEGATIVE,
+    k: int = 10,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """The k posts that match the terms best, found in the word index at ``index_dir`` (by default a new one).
+
+    The texts are then fetched by their k numbers, so the scan skips the files and row groups without them.
+    """
+    path = index_dir or new_folder(spark, "search-index")
+    points = tables.points(spark, tables_dir)
+    if index_dir is None:
+        search.write_index(tables.spread(points), path)
+    best = search.rank_posts(spark, path, list(terms), k, polarity).collect()
+    ranked = spark.createDataFrame(best, "rank INT, write_seq BIGINT, score DOUBLE")
+    found = points.where(F.col("write_seq").isin([r["write_seq"] for r in best]))
+    return found.join(F.broadcast(ranked), "write_seq").select("rank", "write_seq", "point_time", "text", "score")
+
+
 def merge_scored_log(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, measurement: str = config.MEASUREMENT
 ) -> DataFrame:
