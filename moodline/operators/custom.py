@@ -11,13 +11,13 @@ as the built-in scorer.
 
 from __future__ import annotations
 
-import sys
-
+import os
 import re
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,24 +31,42 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Model = Callable[[pd.Series], pd.DataFrame]
 
 
+def _scores(model: Model, texts: pd.Series) -> pd.DataFrame:
+    try:
+        out = model(texts)[["polarity_v", "subjectivity_v"]].astype("float64")
+        out.index = texts.index
+        return out
+    except Exception:
+        if len(texts) > 1:
+            return pd.concat([_scores(model, texts.iloc[i : i + 1]) for i in range(len(texts))])
+        return pd.DataFrame({"polarity_v": 0.0, "subjectivity_v": 0.0}, index=texts.index)
+
+
 def score_with_model(df: DataFrame, text_col: str, model: Model) -> DataFrame:
-    """Add polarity_v, polarity, subjectivity_v, subjectivity from a custom model."""
-
-    def score(texts: pd.Series) -> pd.DataFrame:
-        try:
-            out = model(texts)[["polarity_v", "subjectivity_v"]].astype("float64")
-            out.index = texts.index
-            return out
-        except Exception:
-            if len(texts) > 1:
-                return pd.concat([score(texts.iloc[i : i + 1]) for i in range(len(texts))])
-            return pd.DataFrame({"polarity_v": 0.0, "subjectivity_v": 0.0}, index=texts.index)
-
-    @F.pandas_udf("polarity_v double, subjectivity_v double")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        return score(texts.fillna("")).fillna(0.0)
-
-    scored = df.withColumn("__s", run(F.col(text_col)))
+    """Add polarity_v, polarity, subjectivity_v, subjectivity from a custom model, which is sent with each task."""
+    return _score(df, text_col, lambda: model)
+
+
+def score_with_stored_model(df: DataFrame, text_col: str, path: str, load: Callable[[str], Model]) -> DataFrame:
+    """Like ``score_with_model``, for a model too large to be sent with each task.
+
+    The file or folder at ``path`` is copied to every executor once. Each
+    task calls ``load`` with the local path before its first batch.
+    """
+    df.sparkSession.sparkContext.addFile(path, recursive=os.path.isdir(path.removeprefix("file:")))
+    name = os.path.basename(path.rstrip("/"))
+    return _score(df, text_col, lambda: load(SparkFiles.get(name)))
+
+
+def _score(df: DataFrame, text_col: str, model: Callable[[], Model]) -> DataFrame:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        loaded = model()
+        for texts in batches:
+            yield _scores(loaded, texts.fillna("")).fillna(0.0)
+
+    # The kinds are named here, as annotations are text until they are looked up.
+    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    scored = df.withColumn("__s", F.pandas_udf(run, "polarity_v double, subjectivity_v double")(F.col(text_col)))
     return (
         scored.withColumn("polarity_v", F.col("__s.polarity_v"))
         .withColumn("subjectivity_v", F.col("__s.subjectivity_v"))

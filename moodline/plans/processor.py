@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline import config
-from moodline.functions.scoring import Lexicon
-from moodline.operators import processor
+from moodline.functions.scoring import Lexicon, score
+from moodline.operators import learned, processor
 from moodline.operators.rawlog import timed_posts as timed
+from moodline.session import new_folder
 from moodline.sources import tables
 from moodline.sources.topics import decode_raw_posts
 
@@ -69,3 +71,18 @@ def custom_scorer(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
     cleaned = processor.clean_posts(decode_raw_posts(_raw(spark, tables_dir)))
     scored = score_with_model(cleaned, "text", model)
     return scored.select(*KEY, "text", "polarity_v", "polarity", "subjectivity_v", "subjectivity")
+
+
+def train_sentiment_model(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, measurement: str = config.MEASUREMENT
+) -> DataFrame:
+    """Learn polarity from the stored posts, store the model, and label the raw posts with it.
+
+    Labels of the lexicon's rules stand in for those that people would give.
+    The model sees texts and labels only.
+    """
+    path = model_dir or f"{new_folder(spark, 'sentiment-model')}/model"
+    stored = tables.spread(tables.points(spark, tables_dir)).where(F.col("measurement") == measurement)
+    labelled = score(stored.select("write_seq", "text"), "text", load_lexicon(spark, tables_dir), key_cols=["write_seq"])
+    learned.train(labelled, path)
+    return learned.label(clean_posts(spark, tables_dir), path).select(*KEY, "polarity")

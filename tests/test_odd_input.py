@@ -91,6 +91,29 @@ def test_one_failing_text_loses_only_its_own_score(spark):
     assert found == {"fine": 0.5, "bad": 0.0, "good": 0.5}
 
 
+def test_a_stored_model_is_loaded_once_per_task(spark, scratch):
+    """The model counts its loads in a file; the texts come in batches of three."""
+    path, loads = os.path.join(scratch, "model.json"), os.path.join(scratch, "loads")
+    with open(path, "w") as f:
+        json.dump({"good": 1.0, "bad": -1.0}, f)
+
+    def load(local):
+        with open(local) as f, open(loads, "a") as log_:
+            words = json.load(f)
+            log_.write("x")
+        return lambda texts: pd.DataFrame({"polarity_v": texts.map(words), "subjectivity_v": 1.0})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        frame = spark.createDataFrame([("good",), ("bad",), ("new",), (None,)] * 10, "text string").coalesce(1)
+        found = custom.score_with_stored_model(frame, "text", path, load).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r["text"]: r["polarity"] for r in found} == {"good": "Positive", "bad": "Negative", "new": "Neutral", None: "Neutral"}
+    with open(loads) as f:
+        assert f.read() == "x"
+
+
 def test_loader_takes_late_offsets_once(spark, scratch):
     base = os.path.join(scratch, "store")
     sink = LoaderSink(f"{base}/points", f"{base}/rejects", f"{base}/progress")
