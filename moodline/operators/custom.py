@@ -76,6 +76,17 @@ def _score(df: DataFrame, text_col: str, model: Callable[[], Model]) -> DataFram
     )
 
 
+def score_row_by_row(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """Score against a lexicon of any size up to ``config.BROADCAST_MAX_ROWS`` words without a join.
+
+    The words are broadcast once, so each row is scored by itself. A stream
+    can thus be scored before a window without keeping state for it.
+    """
+    entries = LexiconModel.from_frame(lexicon).entries
+    shared = df.sparkSession.sparkContext.broadcast(entries)
+    return _score(df, text_col, lambda: LexiconModel(shared.value))
+
+
 _TOKEN = re.compile(r"[a-z]+(?:'[a-z]+)?")
 
 

@@ -35,7 +35,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     try:
         root = shared_dir(spark)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
             raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moodline-"))
         root = shared_dir(spark)

@@ -9,7 +9,8 @@ Each ``read_*`` function reads what a query has committed so far.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from moodline import config
 from moodline.functions.scoring import Lexicon
 from moodline.functions.timeutil import utc_day
 from moodline.operators import extractor, processor
+from moodline.operators.custom import score_row_by_row
 from moodline.operators.points import of_series
 from moodline.plans.loader import score_feed, scored_to_points
 from moodline.sources.topics import decode_raw_posts
@@ -244,6 +246,27 @@ def _window_agg(points: DataFrame, measurement: str, width: str) -> DataFrame:
     )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on the executors' disks and checkpoint only its changes.
+
+    The session's own settings are put back; a query keeps those it started with.
+    """
+    prefix = "spark.sql.streaming.stateStore"
+    settings = {
+        f"{prefix}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{prefix}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_window_updates(
     points: DataFrame,
     out_dir: str,
@@ -253,14 +276,16 @@ def start_window_updates(
     width: str = "1 minute",
 ) -> StreamingQuery:
     """Per-window sentiment in update mode without a watermark: each trigger
-    emits the windows it changed; no row is ever dropped (state is unbounded)."""
+    emits the windows it changed. No row is ever dropped, so every window stays
+    in the state, which is therefore kept on disk."""
     writer = (
         _window_agg(points, measurement, width)
         .writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(out_dir))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, trigger)
+    with state_on_disk(points.sparkSession):
+        return _start(writer, trigger)
 
 
 def read_window_state(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -307,10 +332,14 @@ def start_late_data_window(
     width: str = "1 minute",
     delay: str = config.WATERMARK_DELAY,
 ) -> StreamingQuery:
-    """Average sentiment per minute over the raw log; rows later than the watermark are dropped."""
+    """Average sentiment per minute over the raw log; rows later than the watermark are dropped.
+
+    A lexicon too large for the scoring expression is broadcast to the tasks,
+    as a join with it would need state of its own before the window.
+    """
     posts = timed_raw_posts(messages, delay)
     cleaned = processor.clean_posts(posts)
-    scored = processor.score_posts(cleaned, lexicon, key_cols=["msg_partition", "msg_offset"])
+    scored = processor.score_posts(cleaned, lexicon) if lexicon.inline else score_row_by_row(cleaned, "text", lexicon.frame)
     agg = (
         scored.groupBy(F.window("ts", width).alias("w"))
         .agg(

@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodline.functions.scoring import Lexicon
@@ -255,9 +256,71 @@ def test_continuous_commands_hand_posts_over_and_resume(spark, scratch, small):
 
     for part in range(2):
         lines.where(F.col("line_id") % 2 == part).write.mode("append").parquet(landing)
-        scored = run("processor", run("extractor", landing, "raw"), "scored")
+        # What the extractor has published already would be a backlog otherwise.
+        scored = run("processor", run("extractor", landing, "raw"), "scored", "--starting-offsets", "earliest")
         store = run("loader", scored, "store")
     got = jobs.read_loaded_points(spark, store).select(*loader.POINT_FIELDS)
     want = feed_to_points(spark, small).select(*loader.POINT_FIELDS)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     run("processor", os.path.join(scratch, "raw"), "unused", "--console", "--checkpoint", os.path.join(scratch, "state-console"))
+
+
+def _land_all(spark, batches, schema, scratch):
+    """One file per micro-batch, in order; returns the folder."""
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing, exist_ok=True)
+    first = len(os.listdir(landing))
+    for i, rows in enumerate(batches, first):
+        _land(spark, rows, schema, os.path.join(scratch, "stage"), f"batch-{i}")
+        os.rename(os.path.join(scratch, "stage", f"batch-{i}.parquet"), os.path.join(landing, f"batch-{i}.parquet"))
+    return landing
+
+
+@pytest.mark.parametrize("fillers", [0, 25_000])
+def test_average_sentiment_of_closed_windows(spark, scratch, fillers):
+    """The last file holds a post for the first minute, which the watermark (00:02:49, from the file before) has passed."""
+    posts = [
+        [("00:00:05", "good"), ("00:00:50", "bad, good"), ("00:00:55", "http://x.y")],
+        [("00:02:00", "great http://x.y"), ("00:02:59", "nothing")],
+        [("00:03:00", "nothing")],
+        [("00:00:30", "good"), ("00:03:30", "bad")],
+    ]
+    batches, offset = [], 0
+    for rows in posts:
+        batches.append([])
+        for time, text in rows:
+            offset += 1
+            batches[-1].append(_msg(offset, json.dumps({"text": text, "created_at": f"2026-01-01T{time}Z"}).encode()))
+    words = [("good", 600, 400), ("bad", -700, 600), ("great", 800, 800)] + [(f"w{i}", 1, 1) for i in range(fillers)]
+    lexicon = Lexicon.load(spark.createDataFrame(words, "word string, polarity int, subjectivity int"))
+    assert lexicon.inline == (fillers == 0)
+    log, out = sources.log_stream(spark, _land_all(spark, batches, LOG_SCHEMA, scratch), 1), os.path.join(scratch, "windows")
+    jobs.start_late_data_window(log, lexicon, out, os.path.join(scratch, "ckpt"), {"availableNow": True}).awaitTermination()
+    found = spark.read.parquet(out).orderBy("window_start").collect()
+    assert [(r["window_start"], r["posts"]) for r in found] == [(datetime(2026, 1, 1, 0, 0), 2), (datetime(2026, 1, 1, 0, 2), 2)]
+    assert [(r["avg_polarity"], r["avg_subjectivity"]) for r in found] == [pytest.approx((0.275, 0.45)), pytest.approx((0.4, 0.4))]
+
+
+def test_window_updates_go_on_from_state_on_disk(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before, noon = spark.conf.get(key, None), datetime(2026, 1, 1, 12, 0)
+    for run in range(2):
+        landing = _land_all(spark, [[_point(2 * run, noon)], [_point(2 * run + 1, noon)]], POINT_SCHEMA, scratch)
+        points, out = sources.points_stream(spark, landing, 1), os.path.join(scratch, "changes")
+        q = jobs.start_window_updates(points, out, os.path.join(scratch, "ckpt"), {"availableNow": True})
+        q.awaitTermination()
+        assert any("rocksdb" in name for op in q.recentProgress[-1]["stateOperators"] for name in op["customMetrics"])
+        assert [(r["window_start"], r["posts"]) for r in jobs.read_window_state(spark, out).collect()] == [(noon, 2 * run + 2)]
+    assert spark.conf.get(key, None) == before
+
+
+def test_a_first_start_leaves_the_backlog_alone(spark, scratch):
+    """Published at seconds 1 to 6; the job starts at second 3, stops, and more messages arrive before it goes on."""
+    checkpoint = os.path.join(scratch, "ckpt")
+    for rows, now in (((1, 2, 3, 4), datetime(2026, 1, 1, 0, 0, 3)), ((5, 6), None)):
+        landing = _land_all(spark, [[_msg(i, b"{}") for i in rows]], LOG_SCHEMA, scratch)
+        new = sources.since_first_start(sources.log_stream(spark, landing), checkpoint, now)
+        out = os.path.join(scratch, "out")
+        q = new.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
+        q.awaitTermination()
+    assert sorted(r["msg_offset"] for r in spark.read.parquet(out).collect()) == [3, 4, 5, 6]
