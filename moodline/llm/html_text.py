@@ -45,6 +45,8 @@ ASIDE = set(
     "pager search contentinfo complementary masthead site-header site-footer site-nav main-nav nav-menu widget-area "
     "cookie-banner cookie-notice related-posts share-buttons social-share comments-area comment-list comment-body".split()
 )
+#: Those that can also name what an article is about.
+TOPICS = set("menu banner promo notice notices alert respond reply replies share sharing social related search".split())
 COMMENTS = set("comment comments disqus respond reply replies comments-area comment-list comment-body".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+(?<=/)>"
@@ -78,8 +80,10 @@ class Element:
         self.link = tag == "a" or parent is not None and parent.link
         self.article = parent is not None and parent.article or tag in ARTICLE and not marked
         self.aside = False
-        #: Words outside of links: all, and those in no marked element further inside.
-        self.words = self.kept = 0
+        #: Set where only a name speaks for an aside, and it could name a topic as well.
+        self.doubtful = False
+        #: Words in links, words outside of links, and those of the latter in no marked element further inside.
+        self.linked = self.words = self.kept = 0
 
 
 def weigh_marks(found: list[Element]) -> None:
@@ -89,12 +93,16 @@ def weigh_marks(found: list[Element]) -> None:
     article or most of the page's words. Comments can be longer than what they
     comment on, so they stay asides unless there is hardly any other text. An
     article inside an aside is the page's article only if it has more words
-    than all that is outside of asides; else it is a teaser.
+    than all that is outside of asides; else it is a teaser. Inside an article,
+    a name that could be a topic needs links that hold at least half the words.
     """
     page = found[0]
     for e in found:
         e.kept = e.words
     for e in reversed(found[1:]):
+        if e.doubtful and e.parent.article and e.linked < e.words:
+            e.marked = False
+        e.parent.linked += e.linked
         e.parent.words += e.words
         e.parent.kept += 0 if e.marked else e.kept
     article = max((e for e in found if e.tag in ARTICLE and not e.marked), key=lambda e: e.kept, default=page)
@@ -137,7 +145,9 @@ def elements(html: str, asides: frozenset[str] = frozenset()) -> Iterator[tuple[
         end, tag, attributes, text = m.group(2, 3, 4, 5)
         if text is not None:
             parts.append(("", text, open_[-1]))
-            if not open_[-1].link:
+            if open_[-1].link:
+                open_[-1].linked += len(text.split())
+            else:
                 open_[-1].words += len(text.split())
         elif tag is not None:
             tag = tag.lower()
@@ -152,6 +162,7 @@ def elements(html: str, asides: frozenset[str] = frozenset()) -> Iterator[tuple[
                     named = bool((names | {tag}) & ASIDE or names & asides)
                     marked = tag not in ("html", "body") and (named or tag == "header" and not open_[-1].article)
                     open_.append(Element(tag, names, open_[-1], marked))
+                    open_[-1].doubtful = marked and tag not in ASIDE | {"header"} and (names & (ASIDE | asides)) <= TOPICS
                     found.append(open_[-1])
             parts.append((tag, "", open_[-1]))
     weigh_marks(found)

@@ -209,6 +209,15 @@ def test_marks_of_asides_spare_the_article(page):
     assert html_text.main_text(f"<html><body>{page.format(text)}</body></html>", html_text.Weights()) == text
 
 
+def test_names_of_topics_inside_an_article():
+    page = (
+        '<article><p>Ants</p><section class="social"><p>Social life of ants</p></section><p id="search">Search for food</p>'
+        '<div class="share"><a href="/t">Tell others</a></div><div class="ad">Buy this</div><div class="related">More: '
+        '<a href="/b">All about bees</a></div><p>The end</p></article>'
+    )
+    assert html_text.main_text(page, html_text.Weights()) == "Ants\nSocial life of ants\nSearch for food\nThe end"
+
+
 @pytest.mark.parametrize(
     "page",
     [
