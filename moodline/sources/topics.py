@@ -50,9 +50,8 @@ def decode_raw_posts(df: DataFrame) -> DataFrame:
     staged = evaluate_once(df, keys, {"__text": message_text(F.col("msg_value"))})
     staged = evaluate_once(staged, keys + ["__text"], {"__pair": F.expr(pair)})
     staged = evaluate_once(staged, keys + ["__text"], {"__obj": F.expr(object_fields_sql(f"({whole})", fields))})
-    written = F.expr(fields_as_written_sql("__text", "__obj", fields))
-    staged = evaluate_once(staged, keys + ["__obj"], {"__written": written})
-    return evaluate_once(staged, keys, {f: F.expr(json_text(f"__obj.{f}", f"__written.{f}")) for f in fields})
+    written = fields_as_written_sql("__text", "__obj", fields)
+    return evaluate_once(staged, keys, {f: F.expr(json_text(f"__obj.{f}", f"({written}).{f}")) for f in fields})
 
 
 def decode_scored_messages(df: DataFrame) -> DataFrame:
@@ -81,8 +80,7 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
     staged = evaluate_once(staged, cols + ["__utf8_ok"], {"__v": F.expr(whole)})
     staged = evaluate_once(staged, cols + ["__utf8_ok", "__v"], {"__obj": F.expr(object_fields_sql("__v", SCORED_FIELDS))})
     text_fields = ["text", "ts", "polarity", "subjectivity"]
-    written = F.expr(fields_as_written_sql("CAST(msg_value AS STRING)", "__obj", text_fields))
-    staged = evaluate_once(staged, cols + ["__utf8_ok", "__v", "__obj"], {"__written": written})
+    written = fields_as_written_sql("CAST(msg_value AS STRING)", "__obj", text_fields)
 
     def state(name: str) -> str:
         v = f"__obj.{name}"
@@ -101,12 +99,12 @@ def decode_scored_messages(df: DataFrame) -> DataFrame:
         "utf8_ok": "__utf8_ok",
         "json_ok": "__v IS NOT NULL",
         "is_object": "__obj IS NOT NULL",
-        "text": json_text("__obj.text", "__written.text"),
-        "ts": json_text("__obj.ts", "__written.ts"),
+        "text": json_text("__obj.text", f"({written}).text"),
+        "ts": json_text("__obj.ts", f"({written}).ts"),
         "polarity_v": json_number("__obj.polarity_v"),
-        "polarity": json_text("__obj.polarity", "__written.polarity"),
+        "polarity": json_text("__obj.polarity", f"({written}).polarity"),
         "subjectivity_v": json_number("__obj.subjectivity_v"),
-        "subjectivity": json_text("__obj.subjectivity", "__written.subjectivity"),
+        "subjectivity": json_text("__obj.subjectivity", f"({written}).subjectivity"),
         "polarity_state": state("polarity_v"),
         "polarity_num": numeric("polarity_v"),
         "subjectivity_state": state("subjectivity_v"),
