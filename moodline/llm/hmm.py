@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import sampled, shipped, shuffled, written
+from .frames import sampled, shipped, written
 
 #: Words other than the frequent ones share a symbol with those of a like ending.
 ENDINGS = 1024
@@ -62,13 +62,15 @@ def frequent_level(counts: DataFrame, most: int) -> int:
     return cut
 
 
-def first_runs(encoded: DataFrame, most: int, seed: int) -> list[np.ndarray]:
-    """A run of tokens from each of about ``most`` training texts, texts and places drawn by a seeded hash."""
-    texts = encoded.where("train")
-    place = F.pmod(shuffled(seed + 1, "row"), F.greatest(F.size("symbols") - RUN, F.lit(0)) + 1)
-    run = F.slice("symbols", place.cast("int") + 1, F.lit(RUN)).alias("run")
-    drawn = texts.where(sampled(most, texts.count(), seed, "row")).select("row", run).collect()
-    return [np.array(r["run"], np.int32) for r in sorted(drawn, key=lambda r: r["row"])]
+def nested_samples(texts: DataFrame, shares: list[int], least: int, seed: int) -> list[DataFrame]:
+    """Random samples of one text in each of ``shares``, every smaller one drawn from the one before it.
+
+    They grow with the table; each has at least about ``least`` texts, if there are as many.
+    """
+    n, found = texts.count(), [texts]
+    for share in shares:
+        found.append(written(found[-1].where(sampled(max(n // share, least), n, seed, "row"))))
+    return found[1:]
 
 
 def encode(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
@@ -202,13 +204,13 @@ def arrays(column: pa.Array) -> list[np.ndarray]:
     return [values[i:j] for i, j in zip(offsets[:-1], offsets[1:])]
 
 
-def baum_welch(encoded: DataFrame, model: HiddenMarkov) -> tuple[HiddenMarkov, np.ndarray]:
-    """One step over all training texts: expected counts are summed in each task, then across tasks.
+def baum_welch(texts: DataFrame, model: HiddenMarkov) -> tuple[HiddenMarkov, np.ndarray]:
+    """One step over the ``symbols`` of all texts: expected counts are summed in each task, then across tasks.
 
     Returns the new model and how often each symbol occurs. What reaches the
     driver has one row for each symbol, whatever the number of texts.
     """
-    shared = shipped(encoded, model)
+    shared = shipped(texts, model)
     n_symbols, n_states = model.emission.shape
     names = [f"s{k}" for k in range(n_states)]
 
@@ -229,8 +231,7 @@ def baum_welch(encoded: DataFrame, model: HiddenMarkov) -> tuple[HiddenMarkov, n
         )
 
     summed = (
-        encoded.where("train")
-        .select("symbols")
+        texts.select("symbols")
         .mapInArrow(worker, ", ".join(["symbol long", "n long", *(f"{c} double" for c in names)]))
         .groupBy("symbol")
         .agg(F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in names))
@@ -247,9 +248,8 @@ def score_texts(
     docs: DataFrame,
     n_states: int = 8,
     most_frequent: int = 1 << 16,
-    first_texts: int = 1000,
-    first_steps: int = 20,
-    steps: int = 2,
+    steps: dict[int, int] = {64: 8, 16: 4, 4: 2, 1: 1},
+    least_texts: int = 1000,
     seed: int = 0,
 ) -> DataFrame:
     """Train on the documents marked ``train`` and give every document its log-probability.
@@ -260,9 +260,14 @@ def score_texts(
     In each hidden state the model draws a symbol: a frequent word (at most
     ``most_frequent`` are told apart) or, for any other word, its ending. A word is then drawn among those of its ending by
     add-one counts over the whole training text, with one place for a word
-    never seen. ``first_steps`` steps on runs of ``first_texts`` texts tell the states
-    apart; ``steps`` steps over all training texts then set the parameters. The
-    counts of the less frequent words never leave the executors.
+    never seen.
+
+    ``steps`` says how many Baum-Welch steps see one in so many training texts
+    (but no fewer than about ``least_texts``): many steps on small samples tell
+    the states apart, few on large ones make them exact. One step over all
+    training texts always comes last. Every sample grows with the table and
+    every step runs in tasks. The counts of the less frequent words never leave
+    the executors.
 
     Returns one row per input row: doc_id, n_tokens, n_known (tokens that
     occur in training texts), train_tokens, base_score (the add-one unigram's
@@ -277,15 +282,13 @@ def score_texts(
     n_symbols, end = len(frequent) + ENDINGS + 1, len(frequent) + ENDINGS
 
     model = HiddenMarkov.blank(n_states, n_symbols, seed)
-    sample = first_runs(encoded, first_texts, seed)
-    for _ in range(first_steps if sample else 0):
-        uses, moves, starts = np.zeros((n_symbols, n_states)), np.zeros((n_states, n_states)), np.zeros(n_states)
-        for group in runs(sample):
-            model.expect(group, uses, moves, starts)
-        model = model.learned(uses, moves, starts)
-    counts = np.zeros(n_symbols, np.int64)
-    for _ in range(steps):
-        model, counts = baum_welch(encoded, model)
+    texts = encoded.where("train").select("row", "symbols")
+    shares = sorted(steps.keys() - {1})
+    for share, sample in reversed([*zip(shares, nested_samples(texts, shares, least_texts, seed))]):
+        for _ in range(steps[share]):
+            model, _ = baum_welch(sample, model)
+    for _ in range(max(1, steps.get(1, 1))):
+        model, counts = baum_welch(texts, model)
 
     others = encoded.select("row", F.explode(F.arrays_zip("words", "counts")).alias("o")).select(
         "row", F.col("o.words").alias("word"), F.col("o.counts").alias("n")

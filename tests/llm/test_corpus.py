@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -248,7 +249,7 @@ def test_hidden_markov_likelihood(docs):
     assert model.forward([symbols, symbols[:1]])[0] == pytest.approx(math.log10(total))
 
     marked = docs.withColumn("train", F.col("doc_id") % 3 != 0)
-    found = hmm.score_texts(marked, n_states=2, most_frequent=20, first_steps=3).collect()
+    found = hmm.score_texts(marked, n_states=2, most_frequent=20, steps={4: 2}, least_texts=5).collect()
     tokens = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in docs.collect()}
     counts = Counter(t for i, own in tokens.items() if i % 3 for t in own)
     n, kinds = sum(counts.values()), len(counts)
@@ -259,6 +260,61 @@ def test_hidden_markov_likelihood(docs):
         assert r["score"] < 0
 
 
+def test_baum_welch_step_equals_the_sum_over_paths(spark):
+    start, move = np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]])
+    model = hmm.HiddenMarkov(start, move, np.array([[0.5, 0.1], [0.2, 0.3], [0.3, 0.6]]))
+    texts = [[0, 1, 2], [2], [1, 1, 0, 2], [0, 2], [2]]
+    uses, moves, starts = np.zeros((3, 2)), np.zeros((2, 2)), np.zeros(2)
+    for text in texts:
+        paths = {}
+        for path in np.ndindex(*[2] * len(text)):
+            p = start[path[0]] * np.prod([move[a, b] for a, b in zip(path, path[1:])])
+            paths[path] = p * np.prod([model.emission[s, k] for s, k in zip(text, path)])
+        for path, p in paths.items():
+            share = p / sum(paths.values())
+            starts[path[0]] += share
+            for symbol, k in zip(text, path):
+                uses[symbol, k] += share
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += share
+    expected = model.learned(uses, moves, starts)
+    found, counts = hmm.baum_welch(spark.createDataFrame([(t,) for t in texts], "symbols array<int>").repartition(3), model)
+    for name in ("start", "move", "emission"):
+        assert np.allclose(getattr(found, name), getattr(expected, name))
+    assert counts.tolist() == [3, 3, 5]
+
+
+def test_score_of_rare_and_unseen_words(docs, empty):
+    """With one state the tokens are drawn independently, so that every score can be worked out."""
+    marked = docs.withColumn("train", F.col("doc_id") % 3 != 0)
+    found = {r["doc_id"]: r["score"] for r in hmm.score_texts(marked, n_states=1, most_frequent=5, steps={4: 1}).collect()}
+    tokens = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in docs.collect()}
+    counts = Counter(t for i, own in tokens.items() if i % 3 for t in own)
+    level = hmm.frequent_level(hmm.word_counts(marked.where("train")), 5)
+    frequent = {w for w, n in counts.items() if w is None or math.floor(8 * math.log2(n)) >= level}
+    assert 2 <= len(frequent) <= 6
+
+    def ending(word):
+        return zlib.crc32(word[-3:]) % hmm.ENDINGS
+
+    symbols = Counter()
+    places = Counter()
+    for w, n in counts.items():
+        symbols[w if w in frequent else ending(w)] += n
+        if w not in frequent:
+            places[ending(w)] += n + 1
+    n, kinds = sum(counts.values()), len(frequent) + hmm.ENDINGS
+
+    def chance(word):
+        symbol = word if word in frequent else ending(word)
+        drawn = (symbols[symbol] + kinds / 10 * (symbols[symbol] + 1) / (n + kinds)) / (n + kinds / 10)
+        return drawn if word in frequent else drawn * (counts[word] + 1) / (places[symbol] + 1)
+
+    for i, own in tokens.items():
+        assert found[i] == pytest.approx(sum(math.log10(chance(t)) for t in own))
+    assert hmm.score_texts(empty.withColumn("train", F.lit(True))).count() == 0
+
+
 def test_languages(spark):
     english, german = "the quick brown fox runs through the wood", "der schnelle braune Fuchs läuft durch den Wald"
     rows = [(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(40)]
