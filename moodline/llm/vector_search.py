@@ -44,18 +44,20 @@ def whole_vectors(vectors: DataFrame, scale: float) -> tuple[DataFrame, int]:
     return kept.mapInArrow(worker, "vec_id long, vector binary"), width
 
 
-def annuli(vectors: DataFrame, width: int, n_pivots: int, least_rows: int, seed: int) -> tuple[DataFrame, pd.DataFrame, np.ndarray]:
+def annuli(
+    vectors: DataFrame, width: int, n_pivots: int, rows_each: int, most_rings: int, seed: int
+) -> tuple[DataFrame, pd.DataFrame, np.ndarray]:
     """Index every vector by its nearest pivot and the distance to it.
 
-    Sorted by both, the vectors are cut into annuli: runs around one pivot
-    with an inner and an outer radius. Equal vectors may fill many annuli.
-    Annuli grow with the table, so that there are at most about 2^15 of them
-    and their radii fit the driver and a broadcast.
+    Sorted by both, the vectors are cut into annuli of at most ``rows_each``
+    rows: runs around one pivot with an inner and an outer radius. Equal
+    vectors may fill many annuli. Neighbouring annuli form rings. Rings grow
+    with the table, so that there are at most about ``most_rings`` of them and
+    their radii fit the driver and a broadcast; those of the annuli stay a table.
     """
-    n = vectors.count()
     chosen = vectors.orderBy(shuffled(seed, "vec_id")).limit(n_pivots)
     pivots = np.unique(matrix(chosen.toPandas()["vector"], width), axis=0)
-    rows_each = max(least_rows, n >> 15)
+    annuli_each = max(1, vectors.count() // (rows_each * most_rings))
     shared = shipped(vectors, pivots)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,27 +70,35 @@ def annuli(vectors: DataFrame, width: int, n_pivots: int, least_rows: int, seed:
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], ["vec_id", "vector", "pivot", "distance", "square"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ring, filled, pivot = TaskContext.get().partitionId() << 32, 0, None
+        annulus = ring = TaskContext.get().partitionId() << 32
+        filled, pivot = 0, None
         for batch in batches:
-            rings = []
+            places = []
             for p in batch.column(2).to_pylist():
-                if p != pivot or filled == rows_each:
-                    ring, filled, pivot = ring + 1, 0, p
+                if p != pivot or filled % rows_each == 0:
+                    annulus += 1
+                    if p != pivot or filled == rows_each * annuli_each:
+                        ring, filled, pivot = annulus, 0, p
                 filled += 1
-                rings.append(ring)
-            yield batch.append_column("annulus", pa.array(rings, pa.int64()))
+                places.append((ring, annulus))
+            rings, numbers = zip(*places) if places else ((), ())
+            yield batch.append_column("ring", pa.array(rings, pa.int64())).append_column("annulus", pa.array(numbers, pa.int64()))
 
     schema = "vec_id long, vector binary, pivot int, distance double, square double"
     index = written(
         vectors.mapInArrow(nearest, schema)
         .repartitionByRange("pivot", "distance", "vec_id")
         .sortWithinPartitions("pivot", "distance", "vec_id")
-        .mapInArrow(cut, f"{schema}, annulus long")
+        .mapInArrow(cut, f"{schema}, ring long, annulus long")
     )
-    radii = index.groupBy("annulus", "pivot").agg(
+    return index, radii(index, "ring").toPandas().sort_values("ring", ignore_index=True), pivots
+
+
+def radii(index: DataFrame, *parts: str) -> DataFrame:
+    """The inner and outer radius of each part of the index, and its largest squared length."""
+    return index.groupBy("pivot", *parts).agg(
         F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.max("square").alias("square")
     )
-    return index, radii.toPandas().sort_values("annulus", ignore_index=True), pivots
 
 
 def best_of(annulus: pd.DataFrame, queries: pd.DataFrame, width: int, k: int) -> pd.DataFrame:
@@ -112,7 +122,8 @@ def search(
     k: int = 20,
     scale: float = 64.0,
     n_pivots: int = 64,
-    least_rows: int = 1024,
+    rows_each: int = 1024,
+    most_rings: int = 1 << 15,
     first: int = 2,
     queries_together: int = 4096,
     seed: int = 0,
@@ -123,50 +134,63 @@ def search(
     vec_id. Components x count as floor(scale * x), so that scores are whole
     numbers. By the triangle inequality a vector of an annulus is no nearer to
     the query than the annulus's radii allow, which bounds its inner product.
-    A query first visits the ``first`` annuli of the highest bounds; its k-th
-    score there ends the search wherever a bound lies below it.
+    A query first visits the ``first`` annuli of the highest bounds in the most
+    promising rings. Its k-th score there is its floor: it then visits just the
+    annuli whose bounds reach it. A task compares at most ``queries_together``
+    queries or so with one annulus at a time, whatever the table's size.
 
     Returns query_id, rank (from 1), vec_id and score; equal scores go to the
     smaller vec_id. A query has fewer rows if there are fewer other vectors.
     Unusable vectors (see ``whole_vectors``) take no part; rows that repeat a
-    vec_id are one vector; other columns are ignored.
+    vec_id are one vector; other columns are ignored. An empty table gives an
+    empty result.
     """
     whole, width = whole_vectors(vectors.where("vec_id is not null").dropDuplicates(["vec_id"]), scale)
     if not width:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    index, radii, pivots = annuli(whole, width, n_pivots, least_rows, seed)
-    shared = shipped(vectors, (radii, pivots))
+    index, rings, pivots = annuli(whole, width, n_pivots, rows_each, most_rings, seed)
+    shared = shipped(vectors, (rings, pivots))
+    finer = durable(radii(index, "ring", "annulus"))
 
-    def visits(queries: DataFrame, later: bool) -> DataFrame:
-        """The annuli each query goes to: the first ones, or later those that can still reach its floor."""
+    def promising(queries: DataFrame, most: int | None) -> DataFrame:
+        """The rings, at most ``most``, that can reach each query's floor, and the query's distance to their pivots."""
 
         def worker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            radii, pivots = shared()
-            ring, inner, outer = (radii[c].to_numpy() for c in ("annulus", "inner", "outer"))
+            rings, pivots = shared()
+            ring, inner, outer, square = (rings[c].to_numpy() for c in ("ring", "inner", "outer", "square"))
             for whole_batch in batches:
                 for at in range(0, whole_batch.num_rows, 128):
                     batch = whole_batch.slice(at, 128)
                     rows = matrix(batch.column(1), width)
-                    to_pivot = distances(rows, pivots)[:, radii["pivot"]]
-                    gap = np.maximum(np.maximum(to_pivot - outer, inner - to_pivot), 0)
-                    # Rounding of distances must not rule anything out.
-                    gap = np.maximum(gap - 1e-6 * (1 + to_pivot), 0)
-                    bound = ((rows * rows).sum(axis=1)[:, None] + radii["square"].to_numpy() - gap**2) / 2
-                    order = np.argsort(-bound, axis=1, kind="stable")
-                    if later:
-                        floors = batch.column(2).to_numpy()[:, None]
-                        bound = np.take_along_axis(bound, order, 1)
-                        q, place = np.nonzero((bound + 1e-6 * np.abs(bound) >= floors) & (np.arange(len(ring)) >= first))
-                    else:
-                        q, place = np.divmod(np.arange(len(rows) * min(first, len(ring))), max(1, min(first, len(ring))))
+                    to_pivot = distances(rows, pivots)[:, rings["pivot"]]
+                    length = (rows * rows).sum(axis=1)
+                    gap = np.maximum(np.maximum(to_pivot - outer, inner - to_pivot) - 1e-6 * (1 + to_pivot), 0)
+                    bound = (length[:, None] + square - gap**2) / 2
+                    reached = bound + 1e-6 * np.abs(bound) >= batch.column(2).to_numpy()[:, None]
+                    if most and most < len(ring):
+                        best = np.argpartition(-bound, most - 1, axis=1)[:, :most]
+                        reached = np.zeros_like(reached)
+                        np.put_along_axis(reached, best, True, axis=1)
+                    q, place = np.nonzero(reached)
                     yield pa.RecordBatch.from_arrays(
-                        [c.take(pa.array(q)) for c in batch.columns] + [pa.array(ring[order[q, place]], pa.int64())],
-                        ["query_id", "vector", "floor", "annulus"],
+                        [*(c.take(pa.array(q)) for c in batch.columns), *map(pa.array, (ring[place], to_pivot[q, place], length[q]))],
+                        ["query_id", "vector", "floor", "ring", "to_pivot", "length"],
                     )
 
-        return queries.select("query_id", "vector", "floor").mapInArrow(
-            worker, "query_id long, vector binary, floor double, annulus long"
-        )
+        schema = "query_id long, vector binary, floor double, ring long, to_pivot double, length double"
+        return queries.select("query_id", "vector", "floor").mapInArrow(worker, schema)
+
+    def visits(queries: DataFrame, most: int | None = None) -> DataFrame:
+        """The annuli each query goes to: ``most`` of the highest bounds, or all that can reach its floor."""
+        # Rounding of distances must not rule anything out.
+        gap = F.expr("greatest(to_pivot - outer, inner - to_pivot, 1e-6 * (1 + to_pivot)) - 1e-6 * (1 + to_pivot)")
+        bounded = promising(queries, most).join(finer, "ring").withColumn("bound", (F.col("length") + F.col("square") - gap * gap) / 2)
+        if most:
+            order = Window.partitionBy("query_id").orderBy(F.desc("bound"), "annulus")
+            found = bounded.withColumn("place", F.row_number().over(order)).where(f"place <= {most}")
+        else:
+            found = bounded.where("bound + 1e-6 * abs(bound) >= floor")
+        return durable(found.select("query_id", "vector", "floor", "annulus"))
 
     def matches(visited: DataFrame) -> DataFrame:
         """Meet each annulus with its visitors, in groups of bounded size on both sides."""
@@ -174,22 +198,15 @@ def search(
         visitors = visited.join(groups, "annulus").withColumn("group", F.pmod(F.xxhash64("query_id"), "groups")).drop("groups")
         members = index.select("annulus", "vec_id", "vector").join(groups, "annulus")
         members = members.withColumn("group", F.explode(F.expr("sequence(0L, groups - 1L)"))).drop("groups")
-        return (
+        found = (
             members.groupBy("annulus", "group")
             .cogroup(visitors.groupBy("annulus", "group"))
             .applyInPandas(lambda a, q: best_of(a, q, width, k), "query_id long, vec_id long, score long")
         )
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}")
 
     queries = index.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", F.lit(float("-inf")).alias("floor"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = written(matches(durable(visits(queries, later=False))).withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}"))
-    floors = best.where(f"rank = {k}").select("query_id", F.col("score").cast("double").alias("reached"))
+    floors = matches(visits(queries, first)).where(f"rank = {k}").select("query_id", F.col("score").cast("double").alias("reached"))
     raised = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("reached", "floor"))
-    more = matches(durable(visits(raised, later=True)))
-    return (
-        best.drop("rank")
-        .unionByName(more)
-        .withColumn("rank", F.row_number().over(order))
-        .where(f"rank <= {k}")
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    return matches(visits(raised)).select("query_id", "rank", "vec_id", "score")

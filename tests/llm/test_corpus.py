@@ -166,11 +166,12 @@ def test_bpe_equals_tiktoken(docs):
     assert {r["doc_id"]: r["text"] for r in bpe.decode(encoded, path).collect()} == texts
 
 
-def test_vector_search(spark):
+@pytest.mark.parametrize("limits", [{}, {"most_rings": 3, "queries_together": 2}])
+def test_vector_search(spark, limits):
     rng = np.random.default_rng(2)
     vectors = [rng.normal(size=6).tolist() for _ in range(300)] + [[0.5] * 6] * 60 + [None, [1.0, None], [float("nan")] * 6]
     frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
-    found = vector_search.search(frame, "vec_id % 20 = 0", k=7, least_rows=16, n_pivots=5).collect()
+    found = vector_search.search(frame, "vec_id % 20 = 0", k=7, rows_each=16, n_pivots=5, **limits).collect()
     whole = {i: np.floor(64 * np.array(v)) for i, v in enumerate(vectors[:360])}
     expected = set()
     for q in range(0, 360, 20):
@@ -180,6 +181,16 @@ def test_vector_search(spark):
     assert vector_search.search(frame.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+def test_annuli_keep_their_size(spark):
+    """More vectors give more annuli, not larger ones, and no more rings; repeated vectors change nothing."""
+    rows = [(i, [float(i % 50), 1.0] if i % 3 else [7.0, 7.0]) for i in range(2000)]
+    whole, width = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 1.0)
+    index, rings, pivots = vector_search.annuli(whole, width, n_pivots=4, rows_each=10, most_rings=8, seed=0)
+    sizes = [r["count"] for r in index.groupBy("annulus").count().collect()]
+    assert max(sizes) == 10 and len(sizes) >= 200 and len(rings) <= 8 + len(pivots) + index.rdd.getNumPartitions() + 8
+    assert index.groupBy("annulus").agg(F.countDistinct("ring", "pivot").alias("n")).where("n > 1").count() == 0
+
+
 def test_main_text(spark):
     article = "<article><h1>A title</h1><p>One &amp; two<br>three <b>four</b>.<p>Five\n six<ul><li>seven</li></ul></article>"
     page = f'<html><head><title>A title</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy this</div>{article}<div id="comments"><p>Nice one</p></div><footer>Us</footer>'
