@@ -103,17 +103,22 @@ def radii(index: DataFrame, *parts: str) -> DataFrame:
 
 def best_of(annulus: pd.DataFrame, queries: pd.DataFrame, width: int, k: int) -> pd.DataFrame:
     """Each query's k best vectors of one annulus that reach the query's floor, ties to smaller ids."""
-    found = []
-    if len(annulus) and len(queries):
-        annulus = annulus.sort_values("vec_id", ignore_index=True)
-        ids = annulus["vec_id"].to_numpy()
-        scores = matrix(queries["vector"], width) @ matrix(annulus["vector"], width).T
-        for query, floor, row in zip(queries["query_id"], queries["floor"], scores):
-            row[ids == query] = -np.inf
-            some = np.flatnonzero(row >= max(floor, -1e300))
-            top = some[np.argsort(-row[some], kind="stable")[:k]]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[top], "score": row[top].astype(np.int64)}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    if annulus.empty or queries.empty:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    annulus = annulus.sort_values("vec_id", ignore_index=True)
+    ids, asked = annulus["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+    scores = matrix(queries["vector"], width) @ matrix(annulus["vector"], width).T
+    scores[asked[:, None] == ids] = -np.inf
+    least = np.maximum(queries["floor"].to_numpy(), -1e300)
+    if len(ids) > k:
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+    q, at = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((at, -scores[q, at], q))
+    q, at = q[order], at[order]
+    # Ties at the k-th score can leave a query more than k.
+    top = np.arange(len(q)) - np.searchsorted(q, q) < k
+    q, at = q[top], at[top]
+    return pd.DataFrame({"query_id": asked[q], "vec_id": ids[at], "score": scores[q, at].astype(np.int64)})
 
 
 def search(
@@ -150,7 +155,7 @@ def search(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     index, rings, pivots = annuli(whole, width, n_pivots, rows_each, most_rings, seed)
     shared = shipped(vectors, (rings, pivots))
-    finer = durable(radii(index, "ring", "annulus"))
+    finer = written(radii(index, "ring", "annulus").drop("pivot"))
 
     def promising(queries: DataFrame, most: int | None) -> DataFrame:
         """The rings, at most ``most``, that can reach each query's floor, and the query's distance to their pivots."""
