@@ -250,6 +250,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by one
     space), decoded_sha256 (of the decoded bytes). Rules as for ``encode``.
+    An empty table gives an empty result.
     """
 
     def digests(ids: list[int], vocabulary: Vocabulary) -> tuple[int, str, str]:

@@ -274,6 +274,7 @@ def score_texts(
     log10-probability) and score (the model's). A null text has the end alone,
     a null ``train`` means no; repeated rows are scored one by one, other
     columns are ignored. Without training texts all words are unseen.
+    An empty table gives an empty result.
     """
     counted = word_counts(docs.where("train"))
     cut = frequent_level(counted, most_frequent)

@@ -259,6 +259,7 @@ def extract(pages: DataFrame, weights: Weights) -> DataFrame:
 
     A null or empty page has an empty text. Repeated rows are extracted one by
     one, other columns are ignored.
+    An empty table gives an empty result.
     """
     shared = shipped(pages, weights)
 

@@ -127,6 +127,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the text holds, with their shares). A text that is null or has no letter
     is ``und`` with score 0. Repeated rows are predicted one by one, other
     columns are ignored.
+    An empty table gives an empty result.
     """
     shared = shipped(docs, model)
     schema = "doc_id long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"

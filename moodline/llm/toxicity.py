@@ -163,5 +163,6 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty or null, has ratio 0 and the score that goes with it. Repeated rows
     are scored one by one, other columns are ignored. A model without toxic
     examples gives 0 throughout.
+    An empty table gives an empty result.
     """
     return ratios(docs, model).select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -350,6 +350,15 @@ def test_toxicity(spark):
     assert toxicity.toxicity(docs, none).agg(F.max("score")).first()[0] == 0
 
 
+def test_empty_tables_give_empty_results(spark, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert html_text.extract(pages, html_text.learn(pages)).count() == 0
+    assert bpe.round_trip(empty, path).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.toxicity(empty, toxicity.learn(empty, labels)).count() == 0
+
+
 def test_samples_repeat_and_have_about_the_stated_size(spark):
     rows = spark.range(20_000)
     drawn = [{r["id"] for r in rows.where(frames.sampled(1000, 20_000, seed, "id")).collect()} for seed in (0, 0, 1)]
