@@ -32,6 +32,22 @@ def test_spliced_counts(counters, file, parts, chunk, overlap):
     assert counter([text, "x", text]) == [count(file, text), 1, count(file, text)]
 
 
+def test_words_are_encoded_once(counters, monkeypatch):
+    counter, encoded = counters["byte_bpe_50k"], []
+    whole = counter.count
+    monkeypatch.setattr(counter.known, "make", lambda words: encoded.extend(words) or whole(words))
+    texts = ["quokka  wombat\n", "wombat quokka quokka wombat", "quokka " * 500]
+    assert counter(texts) == [count("byte_bpe_50k", t) for t in texts]
+    assert len(encoded) == len(set(encoded)) <= 6
+
+
+def test_words_end_at_every_kind_of_white_space(counters, monkeypatch):
+    monkeypatch.setattr(token_counts, "TOGETHER", 64)
+    odd = [chr(i) for i in range(0x3100) if not chr(i).isalnum()]
+    texts = [t for c in odd for t in (f"a{c}b", f"!{c}!", f"a {c} {c}{c}b{c}", f"1{c}  '{c}s\n {c}")] + ["".join(odd), " a\n" * 99]
+    assert counters["byte_bpe_50k"](texts) == [count("byte_bpe_50k", t) for t in texts]
+
+
 def test_count_tokens(spark):
     texts = [None, "", " ", "one two", "one two", "a <|endoftext|> b", "word " * 2000, "é" * 30_000, "x y, " * 40_000]
     rows = [(None if i == 3 else i, t, "x") for i, t in enumerate(texts)]
