@@ -83,6 +83,21 @@ def test_loader_sink_is_idempotent_and_skips_redelivered_offsets(spark, scratch)
     assert tuple(stats) == (3, 1)
 
 
+def test_loader_compares_only_batches_that_may_hold_copies(spark, scratch, monkeypatch):
+    """Made-up messages; the fourth batch goes back in one log partition, and the last sink starts anew."""
+    compared, near = [], LoaderSink._loaded_near
+    monkeypatch.setattr(LoaderSink, "_loaded_near", lambda self, batch, i: compared.append(i) or near(self, batch, i))
+    folders = [os.path.join(scratch, n) for n in ("points", "rejects", "progress")]
+    sink = LoaderSink(*folders, load_time="2027-01-01T00:00:00Z")
+    batches = [[(5, 0), (6, 0)], [(7, 0), (1, 1)], [(2, 1), (9, 0)], [(8, 0), (9, 0), (3, 1)], [(10, 0)], [(10, 0), (11, 0)]]
+    for i, batch in enumerate(batches):
+        sink = LoaderSink(*folders, load_time="2027-01-01T00:00:00Z") if i == 4 else sink
+        sink(spark.createDataFrame([_msg(offset, b"{}", partition) for offset, partition in batch], LOG_SCHEMA), i)
+    assert compared == [3, 5]
+    loaded = [tuple(r) for r in spark.read.parquet(folders[0]).select("msg_offset", "msg_partition").collect()]
+    assert sorted(loaded) == sorted({m for batch in batches for m in batch})
+
+
 def test_processor_restart_neither_loses_nor_repeats(spark, scratch, small):
 
     raw = spark.read.parquet(f"{small}/raw_topic.parquet").orderBy("msg_partition", "msg_offset")
